@@ -8,9 +8,10 @@ seventh of all rows) costs one row per task in the shuffle. Zero fill is
 implicit (a value seen in one period only gets 0 for the other); a fixed
 domain is a broadcast literal table of its few values.
 
-Positions order the output (code-point order of the key, or domain order),
-computed over the already-aggregated rows, whose count is the number of
-distinct values.
+Inputs are rows that already carry their period bounds (`cur_start`,
+`prev_start`). `keys` names extra grouping columns, such as a report id when
+many reports are computed in one pass; positions are numbered within each
+key, over the already-aggregated rows (one per distinct value).
 """
 
 from __future__ import annotations
@@ -23,17 +24,14 @@ from ..schema import CLOSED, COUNTRIES, period_labels
 from . import periods
 
 
-def _closing_rows(sliced: DataFrame, bounds: DataFrame, key: str) -> DataFrame:
+def _closing_rows(rows: DataFrame, key: str, keys=()) -> DataFrame:
     close = F.col("close_date")
-    return (
-        periods.with_bounds(sliced, bounds)
-        .where(F.col(key).isNotNull() & (close >= F.col("prev_start")))
-        .select(
-            F.col(key).alias("key"),
-            periods.in_current(close).alias("_cur"),
-            periods.in_previous(close).alias("_prev"),
-            "fee_kEUR",
-        )
+    return rows.where(F.col(key).isNotNull() & (close >= F.col("prev_start"))).select(
+        *keys,
+        F.col(key).alias("key"),
+        periods.in_current(close).alias("_cur"),
+        periods.in_previous(close).alias("_prev"),
+        "fee_kEUR",
     )
 
 
@@ -42,16 +40,16 @@ def _labels(timeframe: str):
     return [F.lit(cur).alias("cur_label"), F.lit(prev).alias("prev_label")]
 
 
-def _code_point_position(df: DataFrame, key: str = "key") -> DataFrame:
-    # Over aggregated rows: one row per distinct value of the dimension.
-    return df.withColumn("position", F.row_number().over(Window.orderBy(F.col(key))).cast("int"))
+def _code_point_position(df: DataFrame, key: str = "key", keys=()) -> DataFrame:
+    w = Window.partitionBy(*keys).orderBy(F.col(key))
+    return df.withColumn("position", F.row_number().over(w).cast("int"))
 
 
-def period_counts(sliced: DataFrame, bounds: DataFrame, key: str) -> DataFrame:
-    """`(key, cur_count, prev_count)` for values seen in either period."""
+def period_counts(rows: DataFrame, key: str, keys=()) -> DataFrame:
+    """`(keys..., key, cur_count, prev_count)` for values seen in either period."""
     return (
-        _closing_rows(sliced, bounds, key)
-        .groupBy("key")
+        _closing_rows(rows, key, keys)
+        .groupBy(*keys, "key")
         .agg(
             F.count_if("_cur").cast("bigint").alias("cur_count"),
             F.count_if("_prev").cast("bigint").alias("prev_count"),
@@ -60,11 +58,11 @@ def period_counts(sliced: DataFrame, bounds: DataFrame, key: str) -> DataFrame:
 
 
 def period_compare(
-    sliced: DataFrame,
-    bounds: DataFrame,
+    rows: DataFrame,
     dimension: str = "practice",
     domain: list[str] | tuple[str, ...] | None = None,
     timeframe: str = "month",
+    keys=(),
 ) -> DataFrame:
     """Row counts per dimension value in both periods, zero-filled.
 
@@ -72,39 +70,39 @@ def period_compare(
     domain: exactly its values in its order, other values dropped; no rows
     when neither period has any non-null value.
     """
-    counts = period_counts(sliced, bounds, dimension)
-    cols = ["key", "position", "cur_count", "prev_count", *_labels(timeframe)]
+    keys = list(keys)
+    counts = period_counts(rows, dimension, keys)
+    cols = [*keys, "key", "position", "cur_count", "prev_count", *_labels(timeframe)]
     if domain is None:
-        return _code_point_position(counts).select(*cols)
-    spark = sliced.sparkSession
+        return _code_point_position(counts, keys=keys).select(*cols)
+    spark = rows.sparkSession
     dom = spark.createDataFrame([(v, i + 1) for i, v in enumerate(domain)], "key string, position int")
-    seen = counts.agg(F.count(F.lit(1)).alias("_values"))
-    return (
-        F.broadcast(dom)
-        .crossJoin(F.broadcast(seen))
-        .where(F.col("_values") > 0)
-        .join(counts, "key", "left")
-        .select(
-            "key",
-            "position",
-            F.coalesce("cur_count", F.lit(0)).cast("bigint").alias("cur_count"),
-            F.coalesce("prev_count", F.lit(0)).cast("bigint").alias("prev_count"),
-            *_labels(timeframe),
-        )
+    # One row per key that saw any value; each gets the whole (tiny) domain.
+    seen = counts.groupBy(*keys).agg(F.count(F.lit(1)).alias("_values"))
+    framed = seen.crossJoin(F.broadcast(dom)) if keys else F.broadcast(seen).crossJoin(F.broadcast(dom))
+    return framed.join(counts, [*keys, "key"], "left").select(
+        *keys,
+        "key",
+        "position",
+        F.coalesce("cur_count", F.lit(0)).cast("bigint").alias("cur_count"),
+        F.coalesce("prev_count", F.lit(0)).cast("bigint").alias("prev_count"),
+        *_labels(timeframe),
     )
 
 
-def revenue_by_country(sliced: DataFrame, bounds: DataFrame, timeframe: str = "month") -> DataFrame:
+def revenue_by_country(rows: DataFrame, timeframe: str = "month", keys=()) -> DataFrame:
     """Exact fee sums per country in both periods, zero-filled, by code."""
+    keys = list(keys)
     sums = (
-        _closing_rows(sliced, bounds, "country")
-        .groupBy("key")
+        _closing_rows(rows, "country", keys)
+        .groupBy(*keys, "key")
         .agg(
             F.sum(F.when(F.col("_cur"), F.col("fee_kEUR"))).alias("_c"),
             F.sum(F.when(F.col("_prev"), F.col("fee_kEUR"))).alias("_p"),
         )
     )
-    return _code_point_position(sums).select(
+    return _code_point_position(sums, keys=keys).select(
+        *keys,
         F.col("key").alias("country"),
         "position",
         F.coalesce("_c", F.lit(0)).cast("double").alias("cur_revenue"),
@@ -135,11 +133,13 @@ def country_lookup(engagements: DataFrame) -> DataFrame:
     return with_country_names(codes).select("country", "iso3", "country_name")
 
 
-def revenue_by_country_geo(sliced: DataFrame, bounds: DataFrame, timeframe: str = "month") -> DataFrame:
+def revenue_by_country_geo(rows: DataFrame, timeframe: str = "month", keys=()) -> DataFrame:
     """Revenue by country rounded half-to-even, with change and map names."""
-    r = revenue_by_country(sliced, bounds, timeframe)
+    keys = list(keys)
+    r = revenue_by_country(rows, timeframe, keys)
     cur, prev = round_whole(F.col("cur_revenue")), round_whole(F.col("prev_revenue"))
     return with_country_names(r).select(
+        *keys,
         "country",
         "position",
         "iso3",
@@ -152,32 +152,31 @@ def revenue_by_country_geo(sliced: DataFrame, bounds: DataFrame, timeframe: str
     )
 
 
-def revenue_by_country_sparse(sliced: DataFrame, bounds: DataFrame) -> DataFrame:
+def revenue_by_country_sparse(rows: DataFrame) -> DataFrame:
     """Fee sums per (period, country) only where rows exist."""
     return (
-        periods.with_bounds(sliced, bounds)
-        .select(periods.period_of(F.col("close_date")).alias("period"), "country", "fee_kEUR")
+        rows.select(periods.period_of(F.col("close_date")).alias("period"), "country", "fee_kEUR")
         .where(F.col("period").isNotNull() & F.col("country").isNotNull())
         .groupBy("period", "country")
         .agg(F.coalesce(F.sum("fee_kEUR"), F.lit(0)).cast("double").alias("revenue"))
     )
 
 
-def period_frequency(sliced: DataFrame, bounds: DataFrame, dimensions=("level", "client_size", "lead_partner")) -> DataFrame:
+def period_frequency(rows: DataFrame, dimensions=("level", "client_size", "lead_partner")) -> DataFrame:
     """Counts of every observed value per dimension and period, ranked.
 
     The dimensions are unpivoted into one `(dimension, value)` column pair so
     the three counts are one aggregation; the rank runs over the aggregated
     rows of each (dimension, period).
     """
-    rows = periods.with_bounds(sliced, bounds).select(
+    unpivoted = rows.select(
         periods.period_of(F.col("close_date")).alias("period"),
         F.explode(
             F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).alias("value")) for d in dimensions])
         ).alias("_d"),
     )
     counts = (
-        rows.where(F.col("period").isNotNull() & F.col("_d.value").isNotNull())
+        unpivoted.where(F.col("period").isNotNull() & F.col("_d.value").isNotNull())
         .groupBy(F.col("_d.dimension").alias("dimension"), "period", F.col("_d.value").alias("value"))
         .agg(F.count(F.lit(1)).cast("bigint").alias("n"))
     )
@@ -188,27 +187,24 @@ def period_frequency(sliced: DataFrame, bounds: DataFrame, dimensions=("level",
 def active_engagements(sliced: DataFrame) -> DataFrame:
     """Rows with no close date whose status is not exactly 'Closed' (a null
     status or an undated cancellation counts as active)."""
-    return sliced.where(F.col("close_date").isNull() & ~F.col("status").eqNullSafe(CLOSED)).select(
-        "engagement_id", "status", "row_seq"
-    )
+    return sliced.where(F.col("close_date").isNull() & ~F.col("status").eqNullSafe(CLOSED))
 
 
-def status_breakdown(sliced: DataFrame) -> DataFrame:
+def status_breakdown(sliced: DataFrame, keys=()) -> DataFrame:
     """Count, share and rank per non-null status among active rows."""
+    keys = list(keys)
     counts = (
         active_engagements(sliced)
         .where(F.col("status").isNotNull())
-        .groupBy("status")
+        .groupBy(*keys, "status")
         .agg(F.count(F.lit(1)).cast("bigint").alias("n"))
     )
-    total = counts.agg(F.sum("n").alias("_total"))
-    w = Window.orderBy(F.desc("n"), F.col("status"))
-    return (
-        counts.crossJoin(F.broadcast(total))
-        .select(
-            "status",
-            "n",
-            (F.col("n").cast("double") / F.col("_total").cast("double")).alias("share"),
-            F.row_number().over(w).cast("int").alias("rank"),
-        )
+    w_total = Window.partitionBy(*keys)
+    w_rank = Window.partitionBy(*keys).orderBy(F.desc("n"), F.col("status"))
+    return counts.select(
+        *keys,
+        "status",
+        "n",
+        (F.col("n").cast("double") / F.sum("n").over(w_total).cast("double")).alias("share"),
+        F.row_number().over(w_rank).cast("int").alias("rank"),
     )

@@ -1,22 +1,24 @@
 """Cohort milestones, the conversion funnel and stage durations.
 
 The cohort is the sliced engagements with a close date in the current period,
-whatever their status. Its milestones come from a semi join on the
-engagement id (null-safe), so a cohort id listed twice does not repeat
-milestone rows, and milestone dates are not filtered.
+whatever their status. Its milestones are the clean milestone rows whose
+engagement id equals a cohort id (null-safe), each row once even if the id
+repeats in the cohort, whatever the milestones' own dates.
 
 Milestones hold one long-running programme with about a tenth of all rows.
-Every aggregation below is keyed by engagement or stage and runs a partial
-aggregate in each task before the shuffle, so that programme collapses to a
-handful of rows per task instead of landing in one reducer. The semi join
-itself is planned by adaptive execution: a broadcast of the cohort ids when
-they prove small, otherwise a sort-merge join whose skewed partitions are
-split.
+So the funnel and the stage durations do not join raw milestone rows to the
+cohort: they first reduce the milestones to one row of facts per engagement
+(per stage: candidate sum and count, first dated row) with an aggregation
+that runs partially in every task, which collapses that programme to a few
+rows per task. Only then are the facts joined to the distinct cohort ids,
+so the join moves one row per engagement. Because the facts are sums,
+counts and "first row" minima, they combine exactly over any set of
+engagements, and the same plan computes one report or many (`keys`).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.labels import round_binary, round_whole
@@ -24,14 +26,15 @@ from ..schema import STAGES
 from . import periods
 
 
-def cohort(sliced: DataFrame, bounds: DataFrame) -> DataFrame:
-    """Sliced rows closing in the current period, any status."""
-    cap = F.col("cap_date") if "cap_date" in bounds.columns else None
-    return (
-        periods.with_bounds(sliced, bounds)
-        .where(periods.in_current(F.col("close_date"), cap))
-        .drop("anchor_date", "cur_start", "prev_start", "cap_date")
-    )
+def cohort(rows: DataFrame) -> DataFrame:
+    """Rows (with bounds) closing in the current period, any status."""
+    cap = F.col("cap_date") if "cap_date" in rows.columns else None
+    return rows.where(periods.in_current(F.col("close_date"), cap))
+
+
+def cohort_ids(cohort_rows: DataFrame, keys=()) -> DataFrame:
+    """Distinct (keys..., engagement_id) of the cohort, null id included."""
+    return cohort_rows.select(*keys, "engagement_id").distinct()
 
 
 def cohort_milestones(milestones: DataFrame, cohort_rows: DataFrame) -> DataFrame:
@@ -40,21 +43,71 @@ def cohort_milestones(milestones: DataFrame, cohort_rows: DataFrame) -> DataFram
     return milestones.join(ids, milestones["engagement_id"].eqNullSafe(ids["_cohort_id"]), "left_semi")
 
 
-def _stage_table(spark, stages=STAGES) -> DataFrame:
-    return spark.createDataFrame([(s, i + 1) for i, s in enumerate(stages)], "stage string, position int")
+def _stage_col(stage: str) -> str:
+    return stage.lower()
+
+
+def _first(stage: str, require_date: bool) -> Column:
+    cond = F.col("milestone") == stage
+    if require_date:
+        cond = cond & F.col("milestone_date").isNotNull()
+    return F.min(F.when(cond, F.struct("row_seq", "milestone_date")))
 
 
-def funnel_stage_means(cohort_ms: DataFrame, stages=STAGES) -> DataFrame:
+def milestone_facts(milestones: DataFrame, stages=STAGES) -> DataFrame:
+    """One row per engagement id (null included) of combinable facts:
+
+    * `n_<stage>` / `s_<stage>`: count and sum of non-null candidate counts;
+    * `d_<stage>`: first row in export order with a date, as (row_seq, date);
+    * `f_<stage>`: first row in export order, dated or not;
+    * `dated`: whether any row has milestone text and a date.
+    """
+    aggs = []
+    for s in stages:
+        c = _stage_col(s)
+        counted = (F.col("milestone") == s) & F.col("candidate_count").isNotNull()
+        aggs += [
+            F.count_if(counted).alias(f"n_{c}"),
+            F.sum(F.when(counted, F.col("candidate_count"))).alias(f"s_{c}"),
+            _first(s, True).alias(f"d_{c}"),
+            _first(s, False).alias(f"f_{c}"),
+        ]
+    aggs.append(F.max(F.col("milestone").isNotNull() & F.col("milestone_date").isNotNull()).alias("dated"))
+    return milestones.groupBy("engagement_id").agg(*aggs)
+
+
+def cohort_facts(ids: DataFrame, facts: DataFrame, how: str = "inner") -> DataFrame:
+    """Facts of each cohort id (null-safe join on the id); with `how='left'`
+    ids without any milestone keep a row of null facts."""
+    f = facts.withColumnRenamed("engagement_id", "_fid")
+    return ids.join(f, ids["engagement_id"].eqNullSafe(f["_fid"]), how).drop("_fid")
+
+
+def funnel_stage_means(cfacts: DataFrame, keys=(), stages=STAGES) -> DataFrame:
     """Mean candidate count per known stage, rounded to one decimal the way
-    Python rounds the binary double (0.15 gives 0.1)."""
-    agg = (
-        cohort_ms.where(F.col("milestone").isin(list(stages)) & F.col("candidate_count").isNotNull())
-        .groupBy(F.col("milestone").alias("stage"))
-        .agg(F.sum("candidate_count").alias("_s"), F.count(F.lit(1)).alias("_n"))
+    Python rounds the binary double (0.15 gives 0.1). Stages without counts
+    have no row."""
+    keys = list(keys)
+    sums = cfacts.groupBy(*keys).agg(
+        *[F.sum(f"n_{_stage_col(s)}").alias(f"n_{_stage_col(s)}") for s in stages],
+        *[F.sum(f"s_{_stage_col(s)}").alias(f"s_{_stage_col(s)}") for s in stages],
+    )
+    arr = F.array(
+        *[
+            F.struct(
+                F.lit(s).alias("stage"),
+                F.lit(i + 1).alias("position"),
+                F.col(f"n_{_stage_col(s)}").alias("_n"),
+                F.col(f"s_{_stage_col(s)}").alias("_s"),
+            )
+            for i, s in enumerate(stages)
+        ]
     )
     return (
-        agg.join(F.broadcast(_stage_table(cohort_ms.sparkSession, stages)), "stage")
+        sums.select(*keys, F.inline(arr))
+        .where(F.col("_n") > 0)
         .select(
+            *keys,
             "stage",
             "position",
             round_binary(F.col("_s").cast("double") / F.col("_n").cast("double"), 1).alias("mean_candidates"),
@@ -62,12 +115,14 @@ def funnel_stage_means(cohort_ms: DataFrame, stages=STAGES) -> DataFrame:
     )
 
 
-def funnel_conversion(means: DataFrame) -> DataFrame:
+def funnel_conversion(means: DataFrame, keys=()) -> DataFrame:
     """Each rounded stage mean as a whole percent of the first present stage
-    (a base of 0 counts as 1)."""
-    base = means.agg(F.min_by("mean_candidates", "position").alias("_base"))
-    b = F.when(F.col("_base") == 0, F.lit(1.0)).otherwise(F.col("_base"))
-    return means.crossJoin(F.broadcast(base)).select(
+    (a base of 0 counts as 1). Runs over at most five rows per key."""
+    keys = list(keys)
+    base = F.first("mean_candidates").over(Window.partitionBy(*keys).orderBy("position"))
+    b = F.when(base == 0, F.lit(1.0)).otherwise(base)
+    return means.select(
+        *keys,
         "stage",
         "position",
         "mean_candidates",
@@ -83,38 +138,27 @@ def funnel_totals(cohort_ms: DataFrame, base_stage: str = STAGES[0]) -> DataFram
         .groupBy(F.col("milestone").alias("stage"))
         .agg(F.coalesce(F.sum("candidate_count"), F.lit(0)).cast("bigint").alias("total"))
     )
-    base = totals.agg(F.max(F.when(F.col("stage") == base_stage, F.col("total"))).alias("_base"))
-    w = Window.orderBy(F.desc("total"), F.col("stage"))
+    base = F.max(F.when(F.col("stage") == base_stage, F.col("total"))).over(Window.partitionBy())
     pct = F.when(
-        F.col("_base").isNotNull() & (F.col("_base") != 0),
-        round_whole(F.col("total").cast("double") / F.col("_base").cast("double") * 100).cast("bigint"),
-    )
-    return totals.crossJoin(F.broadcast(base)).select(
-        "stage", "total", pct.alias("percent"), F.row_number().over(w).cast("int").alias("rank")
+        base.isNotNull() & (base != 0),
+        round_whole(F.col("total").cast("double") / base.cast("double") * 100).cast("bigint"),
     )
+    w = Window.orderBy(F.desc("total"), F.col("stage"))
+    return totals.select("stage", "total", pct.alias("percent"), F.row_number().over(w).cast("int").alias("rank"))
 
 
-def _stage_col(stage: str) -> str:
-    return stage.lower()
-
-
-def milestone_pivot(cohort_ms: DataFrame, stages=STAGES) -> DataFrame:
-    """One row per engagement with the first dated row of each stage.
+def milestone_pivot(cfacts: DataFrame, keys=(), stages=STAGES) -> DataFrame:
+    """One row per cohort engagement with the first dated row of each stage.
 
-    "First" is export order (`row_seq`), not the earliest date. Each stage is a
-    `min(struct(row_seq, date))` over that stage's dated rows, so the pivot is
-    a single partial-then-final aggregation per engagement.
+    "First" is export order (`row_seq`), not the earliest date. Engagements
+    without any dated milestone row (or with a null id) have no row.
     """
-    dated = cohort_ms.where(
-        F.col("engagement_id").isNotNull() & F.col("milestone").isNotNull() & F.col("milestone_date").isNotNull()
+    keys = list(keys)
+    return cfacts.where(F.col("engagement_id").isNotNull() & F.col("dated")).select(
+        *keys,
+        "engagement_id",
+        *[F.col(f"d_{_stage_col(s)}")["milestone_date"].alias(_stage_col(s)) for s in stages],
     )
-    aggs = [
-        F.min(F.when(F.col("milestone") == s, F.struct("row_seq", "milestone_date")))["milestone_date"].alias(
-            _stage_col(s)
-        )
-        for s in stages
-    ]
-    return dated.groupBy("engagement_id").agg(*aggs)
 
 
 def transitions(stages=STAGES) -> list[tuple[int, str, str, str]]:
@@ -122,7 +166,7 @@ def transitions(stages=STAGES) -> list[tuple[int, str, str, str]]:
     return [(i + 1, f"{a} -> {b}", a, b) for i, (a, b) in enumerate(zip(stages, stages[1:]))]
 
 
-def stage_gaps(pivot: DataFrame, stages=STAGES) -> DataFrame:
+def stage_gaps(pivot: DataFrame, keys=(), stages=STAGES) -> DataFrame:
     """Days between adjacent stages per engagement; null if either is missing,
     so a gap never bridges a skipped stage; negative gaps are kept."""
     arr = F.array(
@@ -135,63 +179,45 @@ def stage_gaps(pivot: DataFrame, stages=STAGES) -> DataFrame:
             for pos, label, a, b in transitions(stages)
         ]
     )
-    return pivot.select("engagement_id", F.inline(arr))
+    return pivot.select(*keys, "engagement_id", F.inline(arr))
 
 
-def stage_avg_duration(gaps: DataFrame) -> DataFrame:
+def stage_avg_duration(gaps: DataFrame, keys=()) -> DataFrame:
     """Floor of the mean gap per transition; transitions without data dropped."""
+    keys = list(keys)
     return (
         gaps.where(F.col("days").isNotNull())
-        .groupBy("transition", "position")
+        .groupBy(*keys, "transition", "position")
         .agg((F.sum("days").cast("double") / F.count(F.lit(1)).cast("double")).alias("_mean"))
-        .select("transition", "position", F.floor("_mean").cast("bigint").alias("avg_days"))
+        .select(*keys, "transition", "position", F.floor("_mean").cast("bigint").alias("avg_days"))
     )
 
 
-def stage_avg_duration_strict(cohort_rows: DataFrame, cohort_ms: DataFrame, stages=STAGES) -> DataFrame:
+def stage_avg_duration_strict(cohort_rows: DataFrame, facts: DataFrame, stages=STAGES) -> DataFrame:
     """Stage durations weighted once per cohort row, from the first row of each
     stage even when its date is null; fails if a cohort row lacks a stage.
 
-    First rows per (engagement, stage) come from one aggregation of the cohort
-    milestones; cohort rows join them on the engagement id, so a cohort id
-    listed twice weighs twice.
+    Cohort rows (not distinct ids) left-join the per-engagement facts, so a
+    cohort id listed twice weighs twice and an id without milestones fails.
     """
-    firsts = (
-        cohort_ms.where(F.col("milestone").isin(list(stages)))
-        .groupBy("engagement_id")
-        .agg(
-            *[
-                F.min(F.when(F.col("milestone") == s, F.struct("row_seq", "milestone_date"))).alias(_stage_col(s))
-                for s in stages
-            ]
-        )
-    )
-    ids = cohort_rows.select(F.col("engagement_id").alias("_cid"))
-    joined = ids.join(firsts, ids["_cid"].eqNullSafe(firsts["engagement_id"]), "left")
-    missing = F.array_compact(
-        F.array(*[F.when(F.col(_stage_col(s)).isNull(), F.lit(s)) for s in stages])
-    )
+    joined = cohort_facts(cohort_rows.select("engagement_id"), facts, how="left")
+    missing = F.array_compact(F.array(*[F.when(F.col(f"f_{_stage_col(s)}").isNull(), F.lit(s)) for s in stages]))
     failure = F.raise_error(
         F.concat(
             F.lit("engagement "),
-            F.coalesce(F.col("_cid"), F.lit("null")),
+            F.coalesce(F.col("engagement_id"), F.lit("null")),
             F.lit(" has no milestone row for stage "),
             F.array_join(missing, ", "),
         )
     )
     # Each stage date carries the check, so no plan can drop it unevaluated.
     checked = joined.select(
+        "engagement_id",
         *[
             F.when(F.size(missing) > 0, failure.cast("date"))
-            .otherwise(F.col(_stage_col(s))["milestone_date"])
+            .otherwise(F.col(f"f_{_stage_col(s)}")["milestone_date"])
             .alias(_stage_col(s))
             for s in stages
-        ]
-    )
-    gaps = stage_gaps(checked.withColumn("engagement_id", F.lit(None).cast("string")), stages)
-    return (
-        gaps.where(F.col("days").isNotNull())
-        .groupBy("transition", "position")
-        .agg((F.sum("days").cast("double") / F.count(F.lit(1)).cast("double")).alias("_mean"))
-        .select("transition", "position", F.floor("_mean").cast("bigint").alias("avg_days"))
+        ],
     )
+    return stage_avg_duration(stage_gaps(checked, (), stages))

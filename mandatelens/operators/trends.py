@@ -3,8 +3,8 @@
 Revenue is summed per bucket (a Monday-Sunday week labelled by its Sunday, or
 a calendar month labelled by its first or last day) with a partial aggregate
 per task. The calendar of buckets from the first to the last observed bucket
-is generated from one aggregated row with `sequence`, so its size is the
-number of buckets in the span, not the number of rows, and the sums are
+is generated from one aggregated row per key with `sequence`, so its size is
+the number of buckets in the span, not the number of rows, and the sums are
 joined onto it to fill empty buckets with zero.
 """
 
@@ -21,42 +21,33 @@ def week_end(d: Column) -> Column:
     return F.next_day(F.date_sub(d, 1), "Sun")
 
 
-def _filled(rows: DataFrame, bucket: Column, step: str, label: str, drop_zero_total: bool) -> DataFrame:
-    sums = rows.groupBy(bucket.alias("_b")).agg(F.sum(F.coalesce("fee_kEUR", F.lit(0))).alias("_rev"))
-    span = sums.agg(F.min("_b").alias("_lo"), F.max("_b").alias("_hi"), F.sum("_rev").alias("_total"))
+def _filled(rows: DataFrame, bucket: Column, step: str, label: str, drop_zero_total: bool, keys=()) -> DataFrame:
+    keys = list(keys)
+    sums = rows.groupBy(*keys, bucket.alias("_b")).agg(F.sum(F.coalesce("fee_kEUR", F.lit(0))).alias("_rev"))
+    span = sums.groupBy(*keys).agg(F.min("_b").alias("_lo"), F.max("_b").alias("_hi"), F.sum("_rev").alias("_total"))
     if drop_zero_total:
         span = span.where(F.col("_total") != 0)
-    calendar = span.select(F.explode(F.sequence("_lo", "_hi", F.expr(f"INTERVAL {step}"))).alias("_b"))
-    return calendar.join(sums, "_b", "left").select(
-        F.col("_b").alias(label), F.coalesce("_rev", F.lit(0)).cast("double").alias("revenue")
+    calendar = span.select(*keys, F.explode(F.sequence("_lo", "_hi", F.expr(f"INTERVAL {step}"))).alias("_b"))
+    return calendar.join(sums, [*keys, "_b"], "left").select(
+        *keys, F.col("_b").alias(label), F.coalesce("_rev", F.lit(0)).cast("double").alias("revenue")
     )
 
 
-def revenue_trend_weekly(sliced: DataFrame, bounds: DataFrame) -> DataFrame:
+def revenue_trend_weekly(rows: DataFrame, keys=()) -> DataFrame:
     """Weekly cohort revenue labelled by Sunday; nothing if the total is 0."""
-    rows = cohort(sliced, bounds)
-    return _filled(rows, week_end(F.col("close_date")), "7 DAYS", "week_end", True)
+    return _filled(cohort(rows), week_end(F.col("close_date")), "7 DAYS", "week_end", True, keys)
 
 
-def revenue_trend_monthly(sliced: DataFrame, bounds: DataFrame) -> DataFrame:
+def revenue_trend_monthly(rows: DataFrame, keys=()) -> DataFrame:
     """Monthly cohort revenue labelled by the first day; nothing if total is 0."""
-    rows = cohort(sliced, bounds)
-    return _filled(rows, F.trunc(F.col("close_date"), "month"), "1 MONTH", "month_start", True)
+    return _filled(cohort(rows), F.trunc(F.col("close_date"), "month"), "1 MONTH", "month_start", True, keys)
 
 
-def revenue_trend_month_end(sliced: DataFrame, bounds: DataFrame) -> DataFrame:
+def revenue_trend_month_end(rows: DataFrame, keys=()) -> DataFrame:
     """Monthly cohort revenue labelled by the last day, even at a zero total.
 
     Months are generated from their first days and relabelled afterwards, since
     a month step from a last day drifts (02-29 + 1 month is 03-29).
     """
-    rows = cohort(sliced, bounds)
-    out = _filled(rows, F.trunc(F.col("close_date"), "month"), "1 MONTH", "month_start", False)
-    return out.select(F.last_day("month_start").alias("month_end"), "revenue")
-
-
-def revenue_trend(sliced: DataFrame, bounds: DataFrame, timeframe: str) -> DataFrame:
-    """The report's trend: weekly for 'month', monthly for every other timeframe."""
-    if timeframe == "month":
-        return revenue_trend_weekly(sliced, bounds)
-    return revenue_trend_monthly(sliced, bounds)
+    out = _filled(cohort(rows), F.trunc(F.col("close_date"), "month"), "1 MONTH", "month_start", False, keys)
+    return out.select(*keys, F.last_day("month_start").alias("month_end"), "revenue")

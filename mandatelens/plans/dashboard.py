@@ -173,11 +173,16 @@ def kpi_scorecard_coarse(spark: SparkSession, data_dir: str, timeframe="month",
 # --------------------------------------------------------------- breakdowns
 
 
+def _rows(ds: Dataset, timeframe, region, practice) -> DataFrame:
+    """Sliced clean engagements carrying the bounds of a timeframe."""
+    return periods.with_bounds(_sliced(ds, region, practice), ds.bounds(timeframe))
+
+
 def period_compare(
     spark: SparkSession, data_dir: str, dimension="practice", domain=None, timeframe="month", region=None, practice=None
 ) -> DataFrame:
     ds = load_dataset(spark, data_dir)
-    return breakdowns.period_compare(_sliced(ds, region, practice), ds.bounds(timeframe), dimension, domain, timeframe)
+    return breakdowns.period_compare(_rows(ds, timeframe, region, practice), dimension, domain, timeframe)
 
 
 def level_distribution(spark: SparkSession, data_dir: str, timeframe="month", region=None, practice=None) -> DataFrame:
@@ -194,12 +199,12 @@ def lead_partner_counts(spark: SparkSession, data_dir: str, timeframe="month", r
 
 def revenue_by_country(spark: SparkSession, data_dir: str, timeframe="month", region=None, practice=None) -> DataFrame:
     ds = load_dataset(spark, data_dir)
-    return breakdowns.revenue_by_country(_sliced(ds, region, practice), ds.bounds(timeframe), timeframe)
+    return breakdowns.revenue_by_country(_rows(ds, timeframe, region, practice), timeframe)
 
 
 def revenue_by_country_geo(spark: SparkSession, data_dir: str, timeframe="month", region=None, practice=None) -> DataFrame:
     ds = load_dataset(spark, data_dir)
-    return breakdowns.revenue_by_country_geo(_sliced(ds, region, practice), ds.bounds(timeframe), timeframe)
+    return breakdowns.revenue_by_country_geo(_rows(ds, timeframe, region, practice), timeframe)
 
 
 def country_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,16 +213,17 @@ def country_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_by_country_sparse(spark: SparkSession, data_dir: str, timeframe="month", region=None, practice=None) -> DataFrame:
     ds = load_dataset(spark, data_dir)
-    return breakdowns.revenue_by_country_sparse(_sliced(ds, region, practice), ds.bounds(timeframe))
+    return breakdowns.revenue_by_country_sparse(_rows(ds, timeframe, region, practice))
 
 
 def period_frequency(spark: SparkSession, data_dir: str, timeframe="month", region=None, practice=None) -> DataFrame:
     ds = load_dataset(spark, data_dir)
-    return breakdowns.period_frequency(_sliced(ds, region, practice), ds.bounds(timeframe))
+    return breakdowns.period_frequency(_rows(ds, timeframe, region, practice))
 
 
 def active_engagements(spark: SparkSession, data_dir: str, region=None, practice=None) -> DataFrame:
-    return breakdowns.active_engagements(_sliced(load_dataset(spark, data_dir), region, practice))
+    sliced = _sliced(load_dataset(spark, data_dir), region, practice)
+    return breakdowns.active_engagements(sliced).select("engagement_id", "status", "row_seq")
 
 
 def status_breakdown(spark: SparkSession, data_dir: str, region=None, practice=None) -> DataFrame:
@@ -227,17 +233,18 @@ def status_breakdown(spark: SparkSession, data_dir: str, region=None, practice=N
 # ------------------------------------------------------------ funnel, stages
 
 
-def _cohort_ms(ds: Dataset, timeframe, region, practice):
-    c = stages.cohort(_sliced(ds, region, practice), ds.bounds(timeframe))
-    return c, stages.cohort_milestones(ds.milestones, c)
+def _cohort_facts(ds: Dataset, timeframe, region, practice) -> DataFrame:
+    c = stages.cohort(_rows(ds, timeframe, region, practice))
+    return stages.cohort_facts(stages.cohort_ids(c), stages.milestone_facts(ds.milestones))
 
 
 def cohort_milestones(spark: SparkSession, data_dir: str, timeframe="month", region=None, practice=None) -> DataFrame:
-    return _cohort_ms(load_dataset(spark, data_dir), timeframe, region, practice)[1]
+    ds = load_dataset(spark, data_dir)
+    return stages.cohort_milestones(ds.milestones, stages.cohort(_rows(ds, timeframe, region, practice)))
 
 
 def funnel_stage_means(spark: SparkSession, data_dir: str, timeframe="month", region=None, practice=None) -> DataFrame:
-    return stages.funnel_stage_means(cohort_milestones(spark, data_dir, timeframe, region, practice))
+    return stages.funnel_stage_means(_cohort_facts(load_dataset(spark, data_dir), timeframe, region, practice))
 
 
 def funnel_conversion(spark: SparkSession, data_dir: str, timeframe="month", region=None, practice=None) -> DataFrame:
@@ -249,7 +256,7 @@ def funnel_totals(spark: SparkSession, data_dir: str, timeframe="month", region=
 
 
 def milestone_pivot(spark: SparkSession, data_dir: str, timeframe="month", region=None, practice=None) -> DataFrame:
-    return stages.milestone_pivot(cohort_milestones(spark, data_dir, timeframe, region, practice))
+    return stages.milestone_pivot(_cohort_facts(load_dataset(spark, data_dir), timeframe, region, practice))
 
 
 def stage_gaps(spark: SparkSession, data_dir: str, timeframe="month", region=None, practice=None) -> DataFrame:
@@ -261,24 +268,21 @@ def stage_avg_duration(spark: SparkSession, data_dir: str, timeframe="month", re
 
 
 def stage_avg_duration_strict(spark: SparkSession, data_dir: str, timeframe="month", region=None, practice=None) -> DataFrame:
-    c, ms = _cohort_ms(load_dataset(spark, data_dir), timeframe, region, practice)
-    return stages.stage_avg_duration_strict(c, ms)
+    ds = load_dataset(spark, data_dir)
+    c = stages.cohort(_rows(ds, timeframe, region, practice))
+    return stages.stage_avg_duration_strict(c, stages.milestone_facts(ds.milestones))
 
 
 # ------------------------------------------------------------------- trends
 
 
 def revenue_trend_weekly(spark: SparkSession, data_dir: str, timeframe="month", region=None, practice=None) -> DataFrame:
-    ds = load_dataset(spark, data_dir)
-    return trends.revenue_trend_weekly(_sliced(ds, region, practice), ds.bounds(timeframe))
+    return trends.revenue_trend_weekly(_rows(load_dataset(spark, data_dir), timeframe, region, practice))
 
 
 def revenue_trend_monthly(spark: SparkSession, data_dir: str, timeframe="quarter", region=None, practice=None) -> DataFrame:
-    ds = load_dataset(spark, data_dir)
-    return trends.revenue_trend_monthly(_sliced(ds, region, practice), ds.bounds(timeframe))
+    return trends.revenue_trend_monthly(_rows(load_dataset(spark, data_dir), timeframe, region, practice))
 
 
 def revenue_trend_month_end(spark: SparkSession, data_dir: str, timeframe="quarter", region=None, practice=None) -> DataFrame:
-    ds = load_dataset(spark, data_dir)
-    return trends.revenue_trend_month_end(_sliced(ds, region, practice), ds.bounds(timeframe))
-
+    return trends.revenue_trend_month_end(_rows(load_dataset(spark, data_dir), timeframe, region, practice))
