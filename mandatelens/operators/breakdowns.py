@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.labels import round_whole
-from ..schema import CLOSED, COUNTRIES, period_labels
+from ..schema import CLOSED, COUNTRIES, PERIOD_LABELS, period_labels
 from . import periods
 
 
@@ -35,9 +35,18 @@ def _closing_rows(rows: DataFrame, key: str, keys=()) -> DataFrame:
     )
 
 
-def _labels(timeframe: str):
-    cur, prev = period_labels(timeframe)
-    return [F.lit(cur).alias("cur_label"), F.lit(prev).alias("prev_label")]
+def _labels(timeframe):
+    """Legend labels of a timeframe given as text, or as a column when many
+    reports of different timeframes are computed together."""
+    if isinstance(timeframe, str):
+        cur, prev = period_labels(timeframe)
+        return [F.lit(cur).alias("cur_label"), F.lit(prev).alias("prev_label")]
+    cur = prev = None
+    for tf, (c, p) in PERIOD_LABELS.items():
+        cur = (F.when if cur is None else cur.when)(timeframe == tf, F.lit(c))
+        prev = (F.when if prev is None else prev.when)(timeframe == tf, F.lit(p))
+    default_cur, default_prev = period_labels("month")
+    return [cur.otherwise(F.lit(default_cur)).alias("cur_label"), prev.otherwise(F.lit(default_prev)).alias("prev_label")]
 
 
 def _code_point_position(df: DataFrame, key: str = "key", keys=()) -> DataFrame:

@@ -49,6 +49,17 @@ def bounds_columns(anchor: Column, timeframe: str) -> list[Column]:
     ]
 
 
+def bounds_for_timeframe_column(anchor: Column, timeframe: Column) -> list[Column]:
+    """`cur_start` and `prev_start` for a timeframe held in a column; null for
+    an unknown timeframe."""
+    cur = prev = None
+    for tf in TIMEFRAMES:
+        c, p = step_back(anchor, tf, 0), step_back(anchor, tf, 1)
+        cur = (F.when if cur is None else cur.when)(timeframe == tf, c)
+        prev = (F.when if prev is None else prev.when)(timeframe == tf, p)
+    return [cur.alias("cur_start"), prev.alias("prev_start")]
+
+
 def timeframe_bounds(anchor: DataFrame, timeframe: str) -> DataFrame:
     """One row `(anchor_date, cur_start, prev_start)` for a timeframe."""
     return anchor.select("anchor_date", *bounds_columns(F.col("anchor_date"), timeframe))
