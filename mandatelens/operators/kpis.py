@@ -32,7 +32,7 @@ KPI_COLUMNS = ("revenue", "opened", "closed", "cancelled", "avg_days", "completi
 KPI_POSITIVE_IS_GOOD = (True, True, True, False, False, True)
 
 
-def _period_aggs(capped: bool) -> list[Column]:
+def period_aggregates(capped: bool) -> list[Column]:
     cap = F.col("cap_date") if capped else None
     close, start, status = F.col("close_date"), F.col("start_date"), F.col("status")
     days = F.datediff(close, start).cast("bigint")
@@ -56,7 +56,7 @@ def _period_aggs(capped: bool) -> list[Column]:
 
 def kpi_aggregates(rows_with_bounds: DataFrame, group_cols=(), capped: bool = False) -> DataFrame:
     """Raw sums and counts of both periods, optionally per group."""
-    return rows_with_bounds.groupBy(*group_cols).agg(*_period_aggs(capped))
+    return rows_with_bounds.groupBy(*group_cols).agg(*period_aggregates(capped))
 
 
 def kpi_values(aggs: DataFrame, keep=()) -> DataFrame:
