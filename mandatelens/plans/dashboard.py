@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..operators import breakdowns, kpis, periods, quality, stages, trends
+from ..operators import breakdowns, forecast, kpis, periods, quality, stages, trends
 from ..schema import CLIENT_SIZES, LEVELS, TIMEFRAMES
 from ..sources import exports
 from .dataset import Dataset, load_dataset
@@ -286,3 +286,17 @@ def revenue_trend_monthly(spark: SparkSession, data_dir: str, timeframe="quarter
 
 def revenue_trend_month_end(spark: SparkSession, data_dir: str, timeframe="quarter", region=None, practice=None) -> DataFrame:
     return trends.revenue_trend_month_end(_rows(load_dataset(spark, data_dir), timeframe, region, practice))
+
+
+# ------------------------------------------------------ quantiles, forecast
+
+
+def time_to_close_quantiles(spark: SparkSession, data_dir: str, timeframe="month", region=None, practice=None) -> DataFrame:
+    return forecast.time_to_close_quantiles(_rows(load_dataset(spark, data_dir), timeframe, region, practice))
+
+
+def revenue_forecast(spark: SparkSession, data_dir: str, horizon: int = 3, region=None, practice=None) -> DataFrame:
+    """Monthly revenue of the next `horizon` months after the last closing
+    month, from trend and seasonality of the clean closings."""
+    sliced = _sliced(load_dataset(spark, data_dir), region, practice)
+    return forecast.forecast_revenue(forecast.monthly_revenue(sliced), horizon)

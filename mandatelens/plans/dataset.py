@@ -62,3 +62,60 @@ def load_dataset(spark: SparkSession, data_dir: str, strict_dates: bool = False)
     ms = exports.type_milestones(exports.read_table(spark, data_dir, "milestones"), strict_dates=strict_dates)
     return build_dataset(eng, ms)
 
+
+
+STARTUP_TABLES = ("engagements", "milestones", "quality_findings", "anchor")
+
+
+def write_startup(ds: Dataset, out_dir: str, run_id: str | None = None) -> str:
+    """Write clean engagements and milestones, the findings and the anchor
+    under a new run folder, then publish them as the current start-up
+    output. An earlier run's files are left in place and stop being current
+    as soon as the new commit records are appended."""
+    from ..sources import commits
+
+    run = f"{out_dir.rstrip('/')}/startup/run={run_id or commits.new_run_id()}"
+    ds.engagements.write.parquet(f"{run}/engagements")
+    ds.milestones.write.parquet(f"{run}/milestones")
+    ds.findings.write.parquet(f"{run}/quality_findings")
+    ds.anchor.coalesce(1).write.parquet(f"{run}/anchor")
+    spark = ds.spark
+    records = spark.createDataFrame(
+        [(f"startup/{t}", None, f"{run}/{t}", None) for t in STARTUP_TABLES],
+        "item string, batch_id string, path string, detail string",
+    )
+    commits.publish(records, out_dir)
+    return run
+
+
+def read_startup(spark: SparkSession, out_dir: str) -> Dataset:
+    """The current published start-up output as a Dataset of stored tables,
+    for jobs that should not re-derive the clean tables from the exports."""
+    from pyspark.sql import functions as F
+
+    from ..sources import commits
+
+    latest = {r["item"]: r["path"] for r in commits.latest(spark, out_dir).where(F.col("item").startswith("startup/")).collect()}
+    missing = [t for t in STARTUP_TABLES if f"startup/{t}" not in latest]
+    if missing:
+        raise FileNotFoundError(f"no published start-up output in {out_dir} (missing {missing})")
+    read = {t: spark.read.parquet(latest[f"startup/{t}"]) for t in STARTUP_TABLES}
+    return Dataset(
+        raw_engagements=read["engagements"],
+        raw_milestones=read["milestones"],
+        findings=read["quality_findings"],
+        flagged=read["quality_findings"].where(F.col("rule") == "status_mismatch").select("engagement_id").distinct(),
+        engagements=read["engagements"],
+        milestones=read["milestones"],
+        anchor=read["anchor"],
+    )
+
+
+def startup_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the start-up job on the exports of `data_dir` and return the
+    published clean engagements."""
+    from ..session import work_dir
+
+    out_dir = out_dir or work_dir(spark, "startup")
+    write_startup(load_dataset(spark, data_dir), out_dir)
+    return read_startup(spark, out_dir).engagements
