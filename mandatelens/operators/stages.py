@@ -83,6 +83,23 @@ def cohort_facts(ids: DataFrame, facts: DataFrame, how: str = "inner") -> DataFr
     return ids.join(f, ids["engagement_id"].eqNullSafe(f["_fid"]), how).drop("_fid")
 
 
+def means_from_sums(sums: DataFrame, keys=(), stages=STAGES) -> DataFrame:
+    """`(keys..., stage, _n, _s)` candidate counts and sums per stage to the
+    rounded means of the known stages that have counts, in stage order."""
+    keys = list(keys)
+    order = sums.sparkSession.createDataFrame([(s, i + 1) for i, s in enumerate(stages)], "stage string, position int")
+    return (
+        sums.where(F.col("_n") > 0)
+        .join(F.broadcast(order), "stage")
+        .select(
+            *keys,
+            "stage",
+            "position",
+            round_binary(F.col("_s").cast("double") / F.col("_n").cast("double"), 1).alias("mean_candidates"),
+        )
+    )
+
+
 def funnel_stage_means(cfacts: DataFrame, keys=(), stages=STAGES) -> DataFrame:
     """Mean candidate count per known stage, rounded to one decimal the way
     Python rounds the binary double (0.15 gives 0.1). Stages without counts
@@ -103,16 +120,7 @@ def funnel_stage_means(cfacts: DataFrame, keys=(), stages=STAGES) -> DataFrame:
             for i, s in enumerate(stages)
         ]
     )
-    return (
-        sums.select(*keys, F.inline(arr))
-        .where(F.col("_n") > 0)
-        .select(
-            *keys,
-            "stage",
-            "position",
-            round_binary(F.col("_s").cast("double") / F.col("_n").cast("double"), 1).alias("mean_candidates"),
-        )
-    )
+    return means_from_sums(sums.select(*keys, F.inline(arr)).drop("position"), keys, stages)
 
 
 def funnel_conversion(means: DataFrame, keys=()) -> DataFrame:

@@ -27,6 +27,7 @@ def local_session(cores: int = 8, app: str = "mandatelens", extra: dict | None =
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(cores))
         .config("spark.driver.memory", "8g")
     )
