@@ -1,15 +1,26 @@
-"""Every job with reference SQL returns the same rows as that SQL."""
+"""Every job with reference SQL returns the same rows as that SQL, on the
+small tables and on the copy with nulls, repeated rows and repeated keys."""
+
+import os
 
 import pytest
 
 from compare import assert_same
-from mandatelens.plans import dashboard
+from conftest import data_root
+from mandatelens.plans import changes, dashboard
+from mandatelens.plans.changes_sql import changes_reference_sql
 from mandatelens.plans.dashboard_sql import dashboard_reference_sql
 
-CASES = sorted(dashboard_reference_sql().items())
+JOBS = {**{k: getattr(dashboard, k) for k in dashboard_reference_sql()}, "engagement_upsert": None}
+SQL = {**dashboard_reference_sql(), **changes_reference_sql()}
+CASES = [(name, folder) for folder in ("sf0.001", "odd") for name in sorted(SQL)]
 
 
-@pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference_sql(spark, sf_mid, name, sql):
-    df = getattr(dashboard, name)(spark, sf_mid)
-    assert_same(df, sql, sf_mid)
+@pytest.mark.parametrize("name,folder", CASES, ids=[f"{f}-{n}" for n, f in CASES])
+def test_job_matches_reference_sql(spark, tmp_path, name, folder):
+    data_dir = os.path.join(data_root(), folder)
+    if name == "engagement_upsert":
+        df = changes.engagement_upsert(spark, data_dir, str(tmp_path / "state"))
+    else:
+        df = JOBS[name](spark, data_dir)
+    assert_same(df, SQL[name], data_dir)
