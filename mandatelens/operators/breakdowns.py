@@ -87,7 +87,7 @@ def period_compare(
     spark = rows.sparkSession
     dom = spark.createDataFrame([(v, i + 1) for i, v in enumerate(domain)], "key string, position int")
     # One row per key that saw any value; each gets the whole (tiny) domain.
-    seen = counts.groupBy(*keys).agg(F.count(F.lit(1)).alias("_values"))
+    seen = counts.groupBy(*keys).agg(F.count(F.lit(1)).alias("_values")).where(F.col("_values") > 0)
     framed = seen.crossJoin(F.broadcast(dom)) if keys else F.broadcast(seen).crossJoin(F.broadcast(dom))
     return framed.join(counts, [*keys, "key"], "left").select(
         *keys,
