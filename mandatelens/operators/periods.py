@@ -66,15 +66,10 @@ def timeframe_bounds(anchor: DataFrame, timeframe: str) -> DataFrame:
 
 
 def all_timeframe_bounds(anchor: DataFrame, timeframes=tuple(TIMEFRAMES)) -> DataFrame:
-    """One row per timeframe with its bounds."""
-    parts = [
-        anchor.select(F.lit(tf).alias("timeframe"), "anchor_date", *bounds_columns(F.col("anchor_date"), tf))
-        for tf in timeframes
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """One row per timeframe with its bounds, from one anchor row."""
+    a = F.col("anchor_date")
+    rows = F.array(*[F.struct(F.lit(tf).alias("timeframe"), *bounds_columns(a, tf)) for tf in timeframes])
+    return anchor.select("anchor_date", F.inline(rows)).select("timeframe", "anchor_date", "cur_start", "prev_start")
 
 
 def literal_bounds(spark: SparkSession, as_of: dt.date, timeframe: str) -> DataFrame:

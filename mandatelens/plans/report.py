@@ -25,6 +25,7 @@ from ..functions.labels import slug, slug_text
 from ..operators import breakdowns, kpis, periods, stages, trends
 from ..schema import CLIENT_SIZES, LEVELS, TIMEFRAMES
 from ..sources import commits
+from ..session import checkpointed
 from .dataset import Dataset, load_dataset
 
 KEYS = ["report_name", "timeframe"]
@@ -97,20 +98,22 @@ def single_spec(spark: SparkSession, timeframe: str, region: str | None, practic
     )
 
 
-def report_rows(engagements: DataFrame, anchor: DataFrame, specs: DataFrame) -> DataFrame:
-    """Clean engagement rows copied once per report whose slice holds them,
-    with `report_name`, `timeframe`, `cur_start` and `prev_start`."""
-    bounded = specs.crossJoin(F.broadcast(anchor)).select(
+def report_bounds(anchor: DataFrame, specs: DataFrame) -> DataFrame:
+    """Specs with their period bounds and slice filters (one row per report)."""
+    return specs.crossJoin(F.broadcast(anchor)).select(
         "report_name",
         "timeframe",
         F.col("region").alias("_region"),
         F.col("practice").alias("_practice"),
         *periods.bounds_for_timeframe_column(F.col("anchor_date"), F.col("timeframe")),
     )
-    # Only rows that are still active or dated on or after the earliest
-    # previous-period start of any report are ever used.
+
+
+def useful_rows(engagements: DataFrame, bounded: DataFrame) -> DataFrame:
+    """Rows any report can use: still active, or dated on or after the
+    earliest previous-period start of any report."""
     earliest = bounded.agg(F.min("prev_start").alias("_earliest"))
-    useful = (
+    return (
         engagements.crossJoin(F.broadcast(earliest))
         .where(
             F.col("close_date").isNull()
@@ -119,28 +122,54 @@ def report_rows(engagements: DataFrame, anchor: DataFrame, specs: DataFrame) ->
         )
         .drop("_earliest")
     )
+
+
+def expand_to_reports(useful: DataFrame, bounded: DataFrame) -> DataFrame:
+    """Rows copied once per report whose slice holds them.
+
+    Only the slice patterns that some report uses are joined; finding them
+    reads at most four boolean pairs from the spec table."""
     has_r, has_p = F.col("_region").isNotNull(), F.col("_practice").isNotNull()
-    both = bounded.where(has_r & has_p)
-    only_r = bounded.where(has_r & ~has_p)
-    only_p = bounded.where(~has_r & has_p)
-    neither = bounded.where(~has_r & ~has_p)  # at most one per timeframe
-    parts = [
-        useful.join(both, (useful["region"] == both["_region"]) & (useful["practice"] == both["_practice"])),
-        useful.join(only_r, useful["region"] == only_r["_region"]),
-        useful.join(only_p, useful["practice"] == only_p["_practice"]),
-        useful.crossJoin(F.broadcast(neither)),
-    ]
+    patterns = {(r["r"], r["p"]) for r in bounded.select(has_r.alias("r"), has_p.alias("p")).distinct().collect()}
+    parts = []
+    if (True, True) in patterns:
+        both = bounded.where(has_r & has_p)
+        parts.append(useful.join(both, (useful["region"] == both["_region"]) & (useful["practice"] == both["_practice"])))
+    if (True, False) in patterns:
+        only_r = bounded.where(has_r & ~has_p)
+        parts.append(useful.join(only_r, useful["region"] == only_r["_region"]))
+    if (False, True) in patterns:
+        only_p = bounded.where(~has_r & has_p)
+        parts.append(useful.join(only_p, useful["practice"] == only_p["_practice"]))
+    if (False, False) in patterns:
+        # At most one unsliced report per timeframe: a broadcast of <= 4 rows.
+        parts.append(useful.crossJoin(F.broadcast(bounded.where(~has_r & ~has_p))))
+    if not parts:
+        return useful.join(bounded, F.lit(False)).drop("_region", "_practice")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.drop("_region", "_practice")
 
 
+def report_rows(engagements: DataFrame, anchor: DataFrame, specs: DataFrame) -> DataFrame:
+    """Clean engagement rows copied once per report whose slice holds them,
+    with `report_name`, `timeframe`, `cur_start` and `prev_start`."""
+    bounded = report_bounds(anchor, specs)
+    return expand_to_reports(useful_rows(engagements, bounded), bounded)
+
+
 def report_sections(ds: Dataset, specs: DataFrame) -> dict[str, DataFrame]:
     """Every section of every report in `specs`, keyed by report name."""
     # Every section reads the copied rows, so they are computed once and
-    # written to the checkpoint folder (reliable storage, lineage cut).
-    rows = report_rows(ds.engagements, ds.anchor, specs).checkpoint()
+    # written to the checkpoint folder (reliable storage, lineage cut); the
+    # bounds and the usable rows feed every slice pattern, so they are kept
+    # while the copies are made.
+    bounded = report_bounds(ds.anchor, specs).persist()
+    useful = useful_rows(ds.engagements, bounded).persist()
+    rows = checkpointed(expand_to_reports(useful, bounded))
+    useful.unpersist()
+    bounded.unpersist()
     tf = F.col("timeframe")
     spec_keys = specs.select(*KEYS)
 
@@ -157,7 +186,7 @@ def report_sections(ds: Dataset, specs: DataFrame) -> dict[str, DataFrame]:
     ids = stages.cohort_ids(stages.cohort(rows), KEYS)
     # Facts only of engagements in some cohort, reduced before the join.
     cohort_ms = stages.cohort_milestones(ds.milestones, ids.select("engagement_id").distinct())
-    facts = stages.milestone_facts(cohort_ms).checkpoint()
+    facts = checkpointed(stages.milestone_facts(cohort_ms))
     cfacts = stages.cohort_facts(ids, facts)
     means = stages.funnel_stage_means(cfacts, KEYS)
     gaps = stages.stage_gaps(stages.milestone_pivot(cfacts, KEYS), KEYS)
@@ -261,9 +290,11 @@ def _export(ds: Dataset, specs: DataFrame, report_date: dt.date, out_dir: str, b
     """Write headers and sections of all specs under one new run folder and
     publish one commit record per report. Returns the run folder."""
     run = f"{out_dir.rstrip('/')}/_runs/run={commits.new_run_id()}"
-    report_header(specs, report_date).write.partitionBy("report_name").parquet(f"{run}/header")
+    report_header(specs, report_date).repartition("report_name").write.partitionBy("report_name").parquet(f"{run}/header")
     long = bundle_long(report_sections(ds, specs)).drop("timeframe")
-    long.write.partitionBy("report_name", "section").parquet(f"{run}/sections")
+    # One task per (report, section) writes that folder: one file each, not
+    # one small file per task and folder.
+    long.repartition("report_name", "section").write.partitionBy("report_name", "section").parquet(f"{run}/sections")
     records = specs.select(
         F.col("report_name").alias("item"),
         F.lit(batch_id).alias("batch_id"),

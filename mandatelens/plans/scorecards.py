@@ -84,12 +84,6 @@ def monthly_kpi_history(spark: SparkSession, data_dir: str, region=None, practic
     return cards.select("as_of", *RAW_CARD_COLUMNS)
 
 
-def _choices(engagements: DataFrame, dim: str) -> DataFrame:
-    values = engagements.where(F.col(dim).isNotNull()).select(F.col(dim).alias(dim)).distinct()
-    alls = engagements.sparkSession.createDataFrame([("all",)], f"{dim} string")
-    return values.unionByName(alls)
-
-
 def kpi_scorecard_all_slices(spark: SparkSession, data_dir: str, timeframes=REPORT_TIMEFRAMES) -> DataFrame:
     """The six cards for every timeframe, region choice and practice choice
     ('all' included), zeros for empty slices."""
@@ -108,9 +102,13 @@ def kpi_scorecard_all_slices(spark: SparkSession, data_dir: str, timeframes=REPO
         F.col("_r").isNotNull() & F.col("_p").isNotNull()
     ).drop("region", "practice", "_gr", "_gp").withColumnRenamed("_r", "region").withColumnRenamed("_p", "practice")
     tfs = spark.createDataFrame([(t,) for t in timeframes], "timeframe string")
-    # The output is the full grid of selector choices, which is what the
-    # precomputed cards must cover: both sides are distinct-value lists.
-    grid = tfs.crossJoin(_choices(ds.engagements, "region")).crossJoin(_choices(ds.engagements, "practice"))
+    # Selector choices are the values of the roll-up cells themselves (no
+    # further pass over the rows). The output is the full grid of choices,
+    # which is what the precomputed cards must cover; both sides are
+    # distinct-value lists of one dimension.
+    regions = cells.where(F.col("practice") == "all").select("region").distinct()
+    practices = cells.where(F.col("region") == "all").select("practice").distinct()
+    grid = tfs.crossJoin(regions).crossJoin(practices)
     keys = ["timeframe", "region", "practice"]
     aggs = grid.join(cells, keys, "left")
     cards = kpis.kpi_cards(kpis.kpi_values(aggs, keep=keys), keep=keys, labels=False)

@@ -6,7 +6,8 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for. Adaptive execution re-plans joins at run
 # time (broadcast when a side proves small, split skewed partitions) and sizes
@@ -74,3 +75,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """`df` written to the checkpoint folder, lineage cut.
+
+    The plan is persisted first so writing the checkpoint does not compute it
+    a second time; the persisted copy is released once the files exist, and
+    a lost executor then re-reads the checkpoint files instead of recomputing.
+    """
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return out
