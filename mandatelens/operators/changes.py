@@ -113,7 +113,7 @@ def upsert(typed_engagements: DataFrame, typed_updates: DataFrame) -> DataFrame:
     return current_rows(state)
 
 
-def status_history(typed_engagements: DataFrame, typed_updates: DataFrame) -> DataFrame:
+def status_history(typed_engagements: DataFrame, typed_updates: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     """Dated versions of status, close date, fee and lead partner per id.
 
     Events of an id are its export line (version 0, if it has one) followed by
@@ -122,6 +122,13 @@ def status_history(typed_engagements: DataFrame, typed_updates: DataFrame) -> Da
     opens a version exactly when the previous event was a delete, there is
     no previous event, or its values differ from the previous event's. Each
     version closes at the next opening or delete of the same id.
+
+    The ordered scan per id is done in two levels so that an id with a huge
+    change history is not one task: windows run per (id, time bucket of
+    `bucket_seconds`), and the few facts that cross buckets (the previous
+    bucket's last event, the number of versions opened before a bucket, the
+    next bucket's first boundary) come from windows over one summary row per
+    (id, bucket).
     """
     base = base_rows(typed_engagements).select(
         "engagement_id",
@@ -129,6 +136,7 @@ def status_history(typed_engagements: DataFrame, typed_updates: DataFrame) -> Da
         *CHANGED_COLUMNS,
         F.lit(None).cast("timestamp").alias("ts"),
         F.lit(None).cast("bigint").alias("seq"),
+        F.lit(-1).cast("bigint").alias("bucket"),
     )
     events = typed_updates.dropDuplicates(["row_seq"]).select(
         "engagement_id",
@@ -136,30 +144,58 @@ def status_history(typed_engagements: DataFrame, typed_updates: DataFrame) -> Da
         *CHANGED_COLUMNS,
         F.col("extracted_at").alias("ts"),
         F.col("row_seq").alias("seq"),
+        F.floor(F.unix_micros("extracted_at") / F.lit(bucket_seconds * 1_000_000)).cast("bigint").alias("bucket"),
     )
     ev = base.unionByName(events)
-    w = Window.partitionBy("engagement_id").orderBy(F.col("ts").asc_nulls_first(), F.col("seq").asc_nulls_first())
-    prev_kind = F.lag("kind").over(w)
+    order = [F.col("ts").asc_nulls_first(), F.col("seq").asc_nulls_first()]
+    w_in = Window.partitionBy("engagement_id", "bucket").orderBy(*order)
+    w_across = Window.partitionBy("engagement_id").orderBy("bucket")
+    state = F.struct(F.col("kind").alias("kind"), *[F.col(n).alias(n) for n in CHANGED_COLUMNS])
+
+    # Previous event: inside the bucket, else the last event of the bucket before.
+    last_of_bucket = ev.groupBy("engagement_id", "bucket").agg(
+        F.max_by(state, F.struct(F.col("ts"), F.col("seq"))).alias("_last")
+    )
+    carried = last_of_bucket.select(
+        "engagement_id", "bucket", F.lag("_last").over(w_across).alias("_carried")
+    )
+    prev = F.coalesce(F.lag(state).over(w_in), F.col("_carried"))
+    with_prev = ev.join(carried, ["engagement_id", "bucket"]).withColumn("_prev", prev)
     same = None
     for n in CHANGED_COLUMNS:
-        eq = F.col(n).eqNullSafe(F.lag(n).over(w))
+        eq = F.col(n).eqNullSafe(F.col(f"_prev.{n}"))
         same = eq if same is None else (same & eq)
+    prev_kind = F.col("_prev.kind")
     opens = (F.col("kind") == "base") | (
         (F.col("kind") == "upsert") & (prev_kind.isNull() | (prev_kind == "delete") | ~same)
     )
-    marked = ev.withColumn("_opens", opens)
-    boundaries = marked.where(F.col("_opens") | (F.col("kind") == "delete"))
-    wb = Window.partitionBy("engagement_id").orderBy(F.col("ts").asc_nulls_first(), F.col("seq").asc_nulls_first())
-    versions = boundaries.select(
+    boundaries = with_prev.withColumn("_opens", opens).where(F.col("_opens") | (F.col("kind") == "delete"))
+
+    # Version numbers and closing times: inside the bucket, then carried over.
+    local = boundaries.select(
         "*",
-        (F.sum(F.col("_opens").cast("int")).over(wb) - 1).alias("version"),
-        F.lead("ts").over(wb).alias("valid_to"),
-    ).where("_opens")
+        F.sum(F.col("_opens").cast("int")).over(w_in).alias("_local_opens"),
+        F.lead("ts").over(w_in).alias("_local_next"),
+    )
+    per_bucket = boundaries.groupBy("engagement_id", "bucket").agg(
+        F.min_by("ts", F.struct(F.col("ts"), F.col("seq"))).alias("_first_ts"),
+        F.sum(F.col("_opens").cast("int")).alias("_n_opens"),
+    )
+    carried_counts = per_bucket.select(
+        "engagement_id",
+        "bucket",
+        F.lead("_first_ts").over(w_across).alias("_next_bucket_ts"),
+        F.coalesce(
+            F.sum("_n_opens").over(w_across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_opened_before"),
+    )
+    versions = local.join(carried_counts, ["engagement_id", "bucket"]).where("_opens")
+    valid_to = F.coalesce(F.col("_local_next"), F.col("_next_bucket_ts"))
     return versions.select(
         "engagement_id",
-        F.col("version").cast("int"),
+        (F.col("_opened_before") + F.col("_local_opens") - 1).cast("int").alias("version"),
         *CHANGED_COLUMNS,
         F.col("ts").alias("valid_from"),
-        "valid_to",
-        F.col("valid_to").isNull().alias("is_current"),
+        valid_to.alias("valid_to"),
+        valid_to.isNull().alias("is_current"),
     )

@@ -77,3 +77,10 @@ def test_history_versions(spark):
     current = {(r.engagement_id, r.status, str(r.fee_kEUR)) for r in hist.where("is_current").collect()}
     up = {(r.engagement_id, r.status, str(r.fee_kEUR)) for r in changes.upsert(_eng(spark), _upd(spark, FEED)).collect()}
     assert current == up
+
+
+def test_history_is_the_same_for_any_bucket_width(spark):
+    eng, upd = _eng(spark), _upd(spark, FEED)
+    wide = sorted(map(tuple, changes.status_history(eng, upd, bucket_seconds=10**9).collect()), key=repr)
+    for width in (1, 3600, 86400):
+        assert sorted(map(tuple, changes.status_history(eng, upd, bucket_seconds=width).collect()), key=repr) == wide
