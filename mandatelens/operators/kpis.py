@@ -12,11 +12,11 @@ close and the completion rate test the status.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.labels import grouped_int, round_binary, round_whole, signed_delta
-from ..schema import CANCELLED, CLOSED
+from ..schema import CANCELLED, CLOSED, FEE_TYPE
 from . import periods
 
 KPI_TITLES = (
@@ -63,7 +63,8 @@ def kpi_values(aggs: DataFrame, keep=()) -> DataFrame:
     """Per period: revenue, counts, mean days (null if none) and rate."""
     cols = [F.col(c) for c in keep]
     for p in ("cur", "prev"):
-        closed, cancelled = F.col(f"closed_{p}"), F.col(f"cancelled_{p}")
+        closed = F.coalesce(F.col(f"closed_{p}"), F.lit(0))
+        cancelled = F.coalesce(F.col(f"cancelled_{p}"), F.lit(0))
         cols += [
             F.coalesce(F.col(f"revenue_{p}"), F.lit(0)).cast("double").alias(f"revenue_{p}"),
             F.coalesce(F.col(f"opened_{p}"), F.lit(0)).cast("double").alias(f"opened_{p}"),
@@ -137,8 +138,11 @@ def kpi_scorecard(sliced: DataFrame, bounds: DataFrame) -> DataFrame:
 
 def kpi_single(sliced: DataFrame, bounds: DataFrame, name: str) -> DataFrame:
     """One KPI as `(cur_value, prev_value, delta)`; always one row."""
-    aggs = kpi_aggregates(periods.with_bounds(sliced, bounds))
-    v = kpi_values(aggs)
+    return single_from_values(kpi_values(kpi_aggregates(periods.with_bounds(sliced, bounds))), name)
+
+
+def single_from_values(v: DataFrame, name: str) -> DataFrame:
+    """One KPI from `kpi_values` output."""
     if name == "avg_days":
         cur = F.coalesce(F.col("mean_days_cur"), F.lit(0.0))
         prev = F.coalesce(F.col("mean_days_prev"), F.lit(0.0))
@@ -176,7 +180,11 @@ COARSE_TITLES = (
 
 def kpi_scorecard_coarse(sliced: DataFrame, bounds: DataFrame) -> DataFrame:
     """The cards with whole revenue, floored days and two-decimal rates."""
-    v = kpi_values(kpi_aggregates(periods.with_bounds(sliced, bounds)))
+    return coarse_cards(kpi_values(kpi_aggregates(periods.with_bounds(sliced, bounds))))
+
+
+def coarse_cards(v: DataFrame) -> DataFrame:
+    """Coarse cards from `kpi_values` output."""
     cur_days, prev_days = F.col("mean_days_cur"), F.col("mean_days_prev")
     rows = [
         (round_whole(F.col("revenue_cur")), F.col("revenue_cur") - F.col("revenue_prev")),
@@ -196,3 +204,108 @@ def kpi_scorecard_coarse(sliced: DataFrame, bounds: DataFrame) -> DataFrame:
         ]
     )
     return v.select(F.inline(arr))
+
+
+# ------------------------------------------------------------ the daily cube
+
+FEE_SUM_TYPE = FEE_TYPE
+#
+# Every KPI is a sum over rows whose close date or start date falls in a
+# period, split by status. So the rows can be reduced once, before any bound
+# is known, to one row per (date kind, date, status class, region,
+# practice): its size is bounded by the calendar and the categories, not by
+# the number of engagements. The anchor, the bounds and the KPIs of any
+# slice, timeframe or as-of date are then computed on that small table.
+
+CUBE_KEYS = ("kind", "d", "status_class", "region", "practice")
+
+
+def kpi_cube(engagements: DataFrame) -> DataFrame:
+    """Daily sums of clean engagement rows.
+
+    kind 'close': rows by close date, with fee sum, row count and, for
+    'Closed' rows with a start date, the sum and count of days to close;
+    kind 'start': rows by start date, with the row count.
+    """
+    status = F.col("status")
+    status_class = (
+        F.when(status == CLOSED, F.lit(CLOSED)).when(status == CANCELLED, F.lit(CANCELLED)).otherwise(F.lit("other"))
+    )
+    timed = (status == CLOSED) & F.col("start_date").isNotNull()
+    facts = F.array(
+        F.struct(
+            F.lit("close").alias("kind"),
+            F.col("close_date").alias("d"),
+            F.col("fee_kEUR").alias("fee"),
+            F.when(timed, F.datediff("close_date", "start_date")).cast("bigint").alias("days"),
+        ),
+        F.struct(
+            F.lit("start").alias("kind"),
+            F.col("start_date").alias("d"),
+            F.lit(None).cast(FEE_SUM_TYPE).alias("fee"),
+            F.lit(None).cast("bigint").alias("days"),
+        ),
+    )
+    return (
+        engagements.select(status_class.alias("status_class"), "region", "practice", F.inline(facts))
+        .where(F.col("d").isNotNull())
+        .groupBy(*CUBE_KEYS)
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum("fee").alias("fee"),
+            F.sum("days").alias("days_sum"),
+            F.count("days").alias("days_n"),
+        )
+    )
+
+
+def cube_anchor(cube: DataFrame) -> DataFrame:
+    """One row: the latest start or close date (same as over the rows)."""
+    return cube.agg(F.max("d").alias("anchor_date"))
+
+
+def cube_with_bounds(cube: DataFrame, timeframe: str) -> DataFrame:
+    """Cube rows carrying the anchor (latest date of the whole cube) and the
+    bounds of a timeframe, in the same plan as the cube: the anchor is a
+    maximum over the cube's rows, whose number is bounded by the calendar
+    and the categories, so the engagement rows are read once."""
+    anchor = F.max("d").over(Window.partitionBy())
+    return cube.withColumn("anchor_date", anchor).select("*", *periods.bounds_columns(F.col("anchor_date"), timeframe))
+
+
+def cube_slice(cube: DataFrame, region=None, practice=None) -> DataFrame:
+    from .periods import slice_filter
+
+    return slice_filter(cube, region, practice)
+
+
+def cube_period_aggregates(capped: bool = False) -> list[Column]:
+    """The columns of `period_aggregates`, summed from cube rows."""
+    cap = F.col("cap_date") if capped else None
+    d, kind, cls = F.col("d"), F.col("kind"), F.col("status_class")
+    out = []
+    for p, in_p in (
+        ("cur", lambda c: periods.in_current(c, cap)),
+        ("prev", periods.in_previous),
+    ):
+        closing = (kind == "close") & in_p(d)
+        out += [
+            F.sum(F.when(closing, F.col("fee"))).alias(f"revenue_{p}"),
+            F.sum(F.when((kind == "start") & in_p(d), F.col("n"))).alias(f"opened_{p}"),
+            F.sum(F.when(closing & (cls == CLOSED), F.col("n"))).alias(f"closed_{p}"),
+            F.sum(F.when(closing & (cls == CANCELLED), F.col("n"))).alias(f"cancelled_{p}"),
+            F.sum(F.when(closing, F.col("days_sum"))).alias(f"days_sum_{p}"),
+            F.sum(F.when(closing, F.col("days_n"))).alias(f"days_n_{p}"),
+        ]
+    return out
+
+
+def cube_kpi_aggregates(cube_with_bounds: DataFrame, group_cols=(), capped: bool = False) -> DataFrame:
+    return cube_with_bounds.groupBy(*group_cols).agg(*cube_period_aggregates(capped))
+
+
+def cube_scorecard(cube: DataFrame, bounds: DataFrame, region=None, practice=None, labels: bool = True) -> DataFrame:
+    """The six cards of a slice from the cube (always six rows)."""
+    rows = periods.with_bounds(cube_slice(cube, region, practice), bounds)
+    aggs = cube_kpi_aggregates(rows, capped="cap_date" in bounds.columns)
+    return kpi_cards(kpi_values(aggs), labels=labels)

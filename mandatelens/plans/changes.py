@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import changes, kpis, periods
+from ..operators import changes, kpis
 from ..session import work_dir
 from ..sources import commits, exports
 from .dataset import build_dataset
@@ -105,5 +105,6 @@ def kpi_scorecard_after_updates(spark: SparkSession, data_dir: str, timeframe="m
     current = changes.upsert(eng, upd).drop("updated_at")
     # Milestones play no part in the cards; the lazy table is never scanned.
     ds = build_dataset(current, exports.type_milestones(exports.read_table(spark, data_dir, "milestones")))
-    sliced = periods.slice_filter(ds.engagements, region, practice)
-    return kpis.kpi_scorecard(sliced, ds.bounds(timeframe)).select("position", "title", "cur_value", "prev_value", "delta")
+    rows = kpis.cube_slice(kpis.cube_with_bounds(kpis.kpi_cube(ds.engagements), timeframe), region, practice)
+    values = kpis.kpi_values(kpis.cube_kpi_aggregates(rows))
+    return kpis.kpi_cards(values, labels=False)

@@ -133,10 +133,25 @@ def period_split(spark: SparkSession, data_dir: str, timeframe="month", region=N
     return periods.period_split(_sliced(ds, region, practice), ds.bounds(timeframe))
 
 
+def kpi_inputs(ds: Dataset, timeframe: str, region=None, practice=None):
+    """The daily cube of the clean rows and its slice, carrying the bounds.
+
+    The anchor is taken over the whole cube before slicing, and the KPIs
+    read the same cube, so the engagement rows are reduced in one pass.
+    """
+    cube = kpis.kpi_cube(ds.engagements)
+    rows = kpis.cube_slice(kpis.cube_with_bounds(cube, timeframe), region, practice)
+    return cube, rows
+
+
+def _kpi_values(ds: Dataset, timeframe, region, practice) -> DataFrame:
+    _, rows = kpi_inputs(ds, timeframe, region, practice)
+    return kpis.kpi_values(kpis.cube_kpi_aggregates(rows))
+
+
 def _kpi(name):
     def job(spark: SparkSession, data_dir: str, timeframe="month", region=None, practice=None) -> DataFrame:
-        ds = load_dataset(spark, data_dir)
-        return kpis.kpi_single(_sliced(ds, region, practice), ds.bounds(timeframe), name)
+        return kpis.single_from_values(_kpi_values(load_dataset(spark, data_dir), timeframe, region, practice), name)
 
     job.__name__ = f"kpi_{name}"
     job.__doc__ = f"The {name} KPI of a slice: current, previous and change."
@@ -152,8 +167,8 @@ kpi_completion_rate = _kpi("completion")
 
 
 def kpi_scorecard(spark: SparkSession, data_dir: str, timeframe="month", region=None, practice=None) -> DataFrame:
-    ds = load_dataset(spark, data_dir)
-    return kpis.kpi_scorecard(_sliced(ds, region, practice), ds.bounds(timeframe))
+    """The six KPI cards of a slice against the previous period."""
+    return kpis.kpi_cards(_kpi_values(load_dataset(spark, data_dir), timeframe, region, practice), labels=True)
 
 
 def flagship_quarter_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,8 +181,7 @@ def kpi_trend(spark: SparkSession, data_dir: str, timeframe="month", region=None
 
 
 def kpi_scorecard_coarse(spark: SparkSession, data_dir: str, timeframe="month", region=None, practice=None) -> DataFrame:
-    ds = load_dataset(spark, data_dir)
-    return kpis.kpi_scorecard_coarse(_sliced(ds, region, practice), ds.bounds(timeframe))
+    return kpis.coarse_cards(_kpi_values(load_dataset(spark, data_dir), timeframe, region, practice))
 
 
 # --------------------------------------------------------------- breakdowns

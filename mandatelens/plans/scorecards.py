@@ -2,18 +2,19 @@
 end, and for every slice choice.
 
 None of these loops over parameters on the driver. The as-of history gives
-each engagement row the few month ends whose trailing periods can contain
+each daily cube row the few month ends whose trailing periods can contain
 its dates (at most three per date, plus the anchor) and aggregates by as-of
 date, so the work is a bounded fan-out of rows instead of one pass per
 month. The all-slices cards aggregate every (region, practice) cell and its
-roll-ups with grouping sets in one pass.
+roll-ups with grouping sets in one pass. All three work on the daily cube
+of `operators.kpis`, so the engagement rows are read once.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import kpis, periods
@@ -27,16 +28,16 @@ def kpi_scorecard_as_of(
     spark: SparkSession, data_dir: str, as_of: dt.date | None = None, timeframe="month", region=None, practice=None
 ) -> DataFrame:
     """KPI cards as they stood on `as_of` (default: the anchor): bounds count
-    back from that date and the current period ends on it."""
-    ds = load_dataset(spark, data_dir)
+    back from that date and the current period ends on it. A literal date
+    gives literal bounds."""
+    cube = kpis.kpi_cube(load_dataset(spark, data_dir).engagements)
     if as_of is None:
-        bounds = ds.anchor.select(
-            "anchor_date", *periods.bounds_columns(F.col("anchor_date"), timeframe), F.col("anchor_date").alias("cap_date")
-        )
+        rows = kpis.cube_with_bounds(cube, timeframe).withColumn("cap_date", F.col("anchor_date"))
     else:
-        bounds = periods.literal_bounds(spark, as_of, timeframe)
-    sliced = periods.slice_filter(ds.engagements, region, practice)
-    return kpis.kpi_scorecard(sliced, bounds).select(*RAW_CARD_COLUMNS)
+        rows = periods.with_bounds(cube, periods.literal_bounds(spark, as_of, timeframe))
+    sliced = kpis.cube_slice(rows, region, practice)
+    aggs = kpis.cube_kpi_aggregates(sliced, capped=True)
+    return kpis.kpi_cards(kpis.kpi_values(aggs), labels=False).select(*RAW_CARD_COLUMNS)
 
 
 def _month_ends_around(d: Column) -> list[Column]:
@@ -47,9 +48,14 @@ def _month_ends_around(d: Column) -> list[Column]:
 
 def monthly_kpi_history(spark: SparkSession, data_dir: str, region=None, practice=None) -> DataFrame:
     """Monthly KPI cards as of every month end from the first start month to
-    the month before the anchor's month, then as of the anchor."""
-    ds = load_dataset(spark, data_dir)
-    span = ds.engagements.agg(F.min("start_date").alias("_first")).crossJoin(F.broadcast(ds.anchor))
+    the month before the anchor's month, then as of the anchor.
+
+    Works on the daily cube: each cube row goes only to the month ends whose
+    periods can contain its date (at most three) and to the anchor."""
+    cube = kpis.kpi_cube(load_dataset(spark, data_dir).engagements)
+    span = cube.agg(
+        F.min(F.when(F.col("kind") == "start", F.col("d"))).alias("_first"), F.max("d").alias("anchor_date")
+    )
     last_full = F.last_day(F.add_months(F.col("anchor_date"), -1))
     calendar = span.select(
         F.explode(
@@ -67,32 +73,29 @@ def monthly_kpi_history(spark: SparkSession, data_dir: str, region=None, practic
         F.add_months(F.col("as_of"), -2).alias("prev_start"),
         F.col("as_of").alias("cap_date"),
     ]
-    sliced = periods.slice_filter(ds.engagements, region, practice)
-    candidates = F.array_distinct(
-        F.array_compact(
-            F.array(*_month_ends_around(F.col("close_date")), *_month_ends_around(F.col("start_date")), F.col("anchor_date"))
-        )
-    )
+    with_anchor = kpis.cube_slice(cube.withColumn("_anchor", F.max("d").over(Window.partitionBy())), region, practice)
+    candidates = F.array_distinct(F.array(*_month_ends_around(F.col("d")), F.col("_anchor")))
     fanned = (
-        sliced.crossJoin(F.broadcast(ds.anchor))
-        .select("*", F.explode(candidates).alias("as_of"))
+        with_anchor.select("*", F.explode(candidates).alias("as_of"))
         .join(F.broadcast(calendar), "as_of", "left_semi")
         .select("*", *bounds_cols)
     )
-    aggs = calendar.join(kpis.kpi_aggregates(fanned, ["as_of"], capped=True), "as_of", "left")
+    aggs = calendar.join(kpis.cube_kpi_aggregates(fanned, ["as_of"], capped=True), "as_of", "left")
     cards = kpis.kpi_cards(kpis.kpi_values(aggs, keep=["as_of"]), keep=["as_of"], labels=False)
     return cards.select("as_of", *RAW_CARD_COLUMNS)
 
 
 def kpi_scorecard_all_slices(spark: SparkSession, data_dir: str, timeframes=REPORT_TIMEFRAMES) -> DataFrame:
     """The six cards for every timeframe, region choice and practice choice
-    ('all' included), zeros for empty slices."""
-    ds = load_dataset(spark, data_dir)
-    bounds = periods.all_timeframe_bounds(ds.anchor, tuple(timeframes))
-    rows = ds.engagements.crossJoin(F.broadcast(bounds))  # one copy per timeframe
+    ('all' included), zeros for empty slices, from one pass over the cube."""
+    cube = kpis.kpi_cube(load_dataset(spark, data_dir).engagements)
+    anchored = cube.withColumn("_anchor", F.max("d").over(Window.partitionBy()))
+    # One copy of each (small) cube row per timeframe, with its bounds.
+    per_tf = F.array(*[F.struct(F.lit(tf).alias("timeframe"), *periods.bounds_columns(F.col("_anchor"), tf)) for tf in timeframes])
+    rows = anchored.select("*", F.inline(per_tf))
     sets = [["timeframe", "region", "practice"], ["timeframe", "region"], ["timeframe", "practice"], ["timeframe"]]
     grouped = rows.groupingSets(sets, "timeframe", "region", "practice").agg(
-        *kpis.period_aggregates(False), F.grouping("region").alias("_gr"), F.grouping("practice").alias("_gp")
+        *kpis.cube_period_aggregates(False), F.grouping("region").alias("_gr"), F.grouping("practice").alias("_gp")
     )
     # Roll-up levels become 'all'; a genuine null region or practice is not a
     # selector choice, so those cells are dropped.
