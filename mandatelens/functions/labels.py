@@ -41,6 +41,14 @@ def signed_delta(delta: Column, magnitude: Column, suffix: str) -> Column:
     return F.concat(sign, grouped_int(F.abs(magnitude)), F.lit(suffix))
 
 
+def signed_delta_one_decimal(delta: Column, magnitude: Column, suffix: str) -> Column:
+    """Like `signed_delta` with one decimal, a trailing '.0' dropped and
+    space-grouped thousands: 1234.56 -> '+1 234.6', 2.0 -> '+2'."""
+    sign = F.when(delta >= 0, F.lit("+")).otherwise(F.lit("-"))
+    body = F.call_function("format_number", F.abs(magnitude).cast("double"), F.lit("#,##0.#"))
+    return F.concat(sign, F.translate(body, ",", " "), F.lit(suffix))
+
+
 def slug(value: Column) -> Column:
     """File-name part of a slice value: lower case, spaces as '-', and 'all'
     when the value is missing or empty."""

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.labels import grouped_int, round_binary, round_whole, signed_delta
+from ..functions.labels import grouped_int, round_binary, round_whole, signed_delta, signed_delta_one_decimal
 from ..schema import CANCELLED, CLOSED, FEE_TYPE
 from . import periods
 
@@ -78,7 +78,7 @@ def kpi_values(aggs: DataFrame, keep=()) -> DataFrame:
     return aggs.select(*cols)
 
 
-def _cards_array(values_keep=()) -> Column:
+def _cards_array() -> Column:
     structs = []
     for i, (title, name, good) in enumerate(zip(KPI_TITLES, KPI_COLUMNS, KPI_POSITIVE_IS_GOOD)):
         if name == "avg_days":
@@ -110,23 +110,29 @@ def _value_label() -> Column:
     )
 
 
-def _delta_label() -> Column:
+def _delta_label(one_decimal: bool = False) -> Column:
     d, kind = F.col("delta"), F.col("_kind")
+    fmt = signed_delta_one_decimal if one_decimal else signed_delta
     return (
-        F.when(kind == "revenue", signed_delta(d, d, " kEUR"))
-        .when(kind == "avg_days", signed_delta(d, d, " d"))
-        .when(kind == "completion", signed_delta(d, d * 100, " pp"))
-        .otherwise(signed_delta(d, d, ""))
+        F.when(kind == "revenue", fmt(d, d, " kEUR"))
+        .when(kind == "avg_days", fmt(d, d, " d"))
+        .when(kind == "completion", fmt(d, d * 100, " pp"))
+        .otherwise(fmt(d, d, ""))
     )
 
 
-def kpi_cards(values: DataFrame, keep=(), labels: bool = True) -> DataFrame:
-    """Six ordered cards per input row, with display labels."""
+def kpi_cards(values: DataFrame, keep=(), labels: bool = True, one_decimal_deltas: bool = False) -> DataFrame:
+    """Six ordered cards per input row, with display labels. Changes are
+    labelled in whole units, or with one decimal on request."""
     keep = list(keep)
     cards = values.select(*keep, F.inline(_cards_array()))
     cols = keep + ["position", "title", "cur_value", "prev_value", "delta"]
     if labels:
-        cols += ["positive_is_good", _value_label().alias("value_label"), _delta_label().alias("delta_label")]
+        cols += [
+            "positive_is_good",
+            _value_label().alias("value_label"),
+            _delta_label(one_decimal_deltas).alias("delta_label"),
+        ]
     return cards.select(*cols)
 
 
@@ -259,11 +265,6 @@ def kpi_cube(engagements: DataFrame) -> DataFrame:
     )
 
 
-def cube_anchor(cube: DataFrame) -> DataFrame:
-    """One row: the latest start or close date (same as over the rows)."""
-    return cube.agg(F.max("d").alias("anchor_date"))
-
-
 def cube_with_bounds(cube: DataFrame, timeframe: str) -> DataFrame:
     """Cube rows carrying the anchor (latest date of the whole cube) and the
     bounds of a timeframe, in the same plan as the cube: the anchor is a
@@ -274,9 +275,8 @@ def cube_with_bounds(cube: DataFrame, timeframe: str) -> DataFrame:
 
 
 def cube_slice(cube: DataFrame, region=None, practice=None) -> DataFrame:
-    from .periods import slice_filter
-
-    return slice_filter(cube, region, practice)
+    """Cube rows of one region and practice (same rule as `slice_filter`)."""
+    return periods.slice_filter(cube, region, practice)
 
 
 def cube_period_aggregates(capped: bool = False) -> list[Column]:

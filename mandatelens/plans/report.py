@@ -45,9 +45,6 @@ SECTIONS = (
 )
 SECTION_NAMES = tuple(s for s, _, _ in SECTIONS)
 
-BUNDLE_SCHEMA = "section string, item string, key string, metric string, value double, label string"
-
-
 def _slice_value(c: Column) -> Column:
     """A slice parameter, or null when it turns the filter off."""
     return F.when(c.isNull() | (c == "") | (c == "all"), F.lit(None).cast("string")).otherwise(c)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mandatelens.functions.cells import lenient_date, null_tokens
-from mandatelens.functions.labels import grouped_int, round_binary, signed_delta, slug, slug_text
+from mandatelens.functions.labels import grouped_int, round_binary, signed_delta, signed_delta_one_decimal, slug, slug_text
 from mandatelens.operators import periods
 
 
@@ -71,3 +71,8 @@ def test_bounds_from_month_ends(spark):
     }
     with pytest.raises(ValueError):
         periods.check_timeframe("annual")
+
+
+@pytest.mark.parametrize("x,want", [(1234.56, "+1 234.6"), (2.0, "+2"), (-0.04, "-0"), (-12.25, "-12.2"), (0.15, "+0.1")])
+def test_one_decimal_delta(spark, x, want):
+    assert one(spark, lambda c: signed_delta_one_decimal(c, c, ""), x, "double") == want
