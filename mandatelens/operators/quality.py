@@ -78,6 +78,11 @@ def rule_findings(typed: DataFrame, rule: str, rules: list[QualityRule] | None =
     return typed.where(r.predicate).select("engagement_id", "row_seq")
 
 
+def findings_of(findings: DataFrame, rule: str) -> DataFrame:
+    """Findings of one rule: `(engagement_id, row_seq)`."""
+    return findings.where(F.col("rule") == rule).select("engagement_id", "row_seq")
+
+
 def flagged_ids(typed: DataFrame, rules: list[QualityRule] | None = None) -> DataFrame:
     """Distinct engagement ids (null included) of rows breaking an excluding rule.
 

@@ -40,15 +40,15 @@ def quality_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dq_status_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.rule_findings(load_dataset(spark, data_dir).raw_engagements, "status_mismatch")
+    return quality.findings_of(load_dataset(spark, data_dir).findings, "status_mismatch")
 
 
 def dq_missing_close_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.rule_findings(load_dataset(spark, data_dir).raw_engagements, "missing_close_date")
+    return quality.findings_of(load_dataset(spark, data_dir).findings, "missing_close_date")
 
 
 def dq_missing_lead(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.rule_findings(load_dataset(spark, data_dir).raw_engagements, "missing_lead")
+    return quality.findings_of(load_dataset(spark, data_dir).findings, "missing_lead")
 
 
 def exclude_flagged_engagements(spark: SparkSession, data_dir: str) -> DataFrame:

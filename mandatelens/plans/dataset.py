@@ -57,14 +57,22 @@ def build_dataset(
 
 
 def load_dataset(spark: SparkSession, data_dir: str, strict_dates: bool = False) -> Dataset:
-    """Dataset over the parquet exports `engagements` and `milestones` of a folder."""
+    """Dataset over the parquet exports `engagements` and `milestones` of a
+    folder, or over the published output of the start-up job when `data_dir`
+    holds one (typed tables: no re-typing, and date filters apply to real
+    date columns)."""
+    from ..session import path_exists
+    from ..sources import commits
+
+    if not strict_dates and path_exists(spark, commits.commit_dir(data_dir)):
+        return read_startup(spark, data_dir)
     eng = exports.type_engagements(exports.read_table(spark, data_dir, "engagements"), strict_dates=strict_dates)
     ms = exports.type_milestones(exports.read_table(spark, data_dir, "milestones"), strict_dates=strict_dates)
     return build_dataset(eng, ms)
 
 
 
-STARTUP_TABLES = ("engagements", "milestones", "quality_findings", "anchor")
+STARTUP_TABLES = ("raw_engagements", "raw_milestones", "engagements", "milestones", "quality_findings", "anchor")
 
 
 def write_startup(ds: Dataset, out_dir: str, run_id: str | None = None) -> str:
@@ -75,6 +83,8 @@ def write_startup(ds: Dataset, out_dir: str, run_id: str | None = None) -> str:
     from ..sources import commits
 
     run = f"{out_dir.rstrip('/')}/startup/run={run_id or commits.new_run_id()}"
+    ds.raw_engagements.write.parquet(f"{run}/raw_engagements")
+    ds.raw_milestones.write.parquet(f"{run}/raw_milestones")
     ds.engagements.write.parquet(f"{run}/engagements")
     ds.milestones.write.parquet(f"{run}/milestones")
     ds.findings.write.parquet(f"{run}/quality_findings")
@@ -101,8 +111,8 @@ def read_startup(spark: SparkSession, out_dir: str) -> Dataset:
         raise FileNotFoundError(f"no published start-up output in {out_dir} (missing {missing})")
     read = {t: spark.read.parquet(latest[f"startup/{t}"]) for t in STARTUP_TABLES}
     return Dataset(
-        raw_engagements=read["engagements"],
-        raw_milestones=read["milestones"],
+        raw_engagements=read["raw_engagements"],
+        raw_milestones=read["raw_milestones"],
         findings=read["quality_findings"],
         flagged=read["quality_findings"].where(F.col("rule") == "status_mismatch").select("engagement_id").distinct(),
         engagements=read["engagements"],

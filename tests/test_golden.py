@@ -111,3 +111,12 @@ def test_bundle_holds_every_section(spark, golden):
     kpis = {(r.key, r.metric): (r.value, r.label) for r in b.where("section = 'kpis'").collect()}
     assert kpis[("1", "value_label")] == (None, "360 kEUR")
     assert kpis[("1", "cur_value")] == (360.5, None)
+
+
+def test_jobs_read_the_published_startup_output(spark, golden, tmp_path):
+    from mandatelens.plans import dataset
+
+    out = str(tmp_path / "startup")
+    dataset.startup_job(spark, golden, out)
+    for job in (D.kpi_scorecard, D.dq_missing_lead, D.anchor_date_raw, D.funnel_conversion, D.revenue_trend_weekly):
+        assert sorted(map(repr, job(spark, out).collect())) == sorted(map(repr, job(spark, golden).collect())), job.__name__
