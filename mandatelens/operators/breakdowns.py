@@ -24,7 +24,7 @@ from ..schema import CLOSED, COUNTRIES, PERIOD_LABELS, period_labels
 from . import periods
 
 
-def _closing_rows(rows: DataFrame, key: str, keys=()) -> DataFrame:
+def _closing_rows(rows: DataFrame, key: str, keys=(), weight: str | None = None) -> DataFrame:
     close = F.col("close_date")
     return rows.where(F.col(key).isNotNull() & (close >= F.col("prev_start"))).select(
         *keys,
@@ -32,6 +32,7 @@ def _closing_rows(rows: DataFrame, key: str, keys=()) -> DataFrame:
         periods.in_current(close).alias("_cur"),
         periods.in_previous(close).alias("_prev"),
         "fee_kEUR",
+        _weight(weight).alias("_w"),
     )
 
 
@@ -54,14 +55,21 @@ def _code_point_position(df: DataFrame, key: str = "key", keys=()) -> DataFrame:
     return df.withColumn("position", F.row_number().over(w).cast("int"))
 
 
-def period_counts(rows: DataFrame, key: str, keys=()) -> DataFrame:
-    """`(keys..., key, cur_count, prev_count)` for values seen in either period."""
+def _weight(weight: str | None):
+    return F.col(weight) if weight else F.lit(1)
+
+
+def period_counts(rows: DataFrame, key: str, keys=(), weight: str | None = None) -> DataFrame:
+    """`(keys..., key, cur_count, prev_count)` for values seen in either period.
+
+    `weight` names a column of row counts when the input is already
+    aggregated (one row standing for that many engagement rows)."""
     return (
-        _closing_rows(rows, key, keys)
+        _closing_rows(rows, key, keys, weight)
         .groupBy(*keys, "key")
         .agg(
-            F.count_if("_cur").cast("bigint").alias("cur_count"),
-            F.count_if("_prev").cast("bigint").alias("prev_count"),
+            F.coalesce(F.sum(F.when(F.col("_cur"), F.col("_w"))), F.lit(0)).cast("bigint").alias("cur_count"),
+            F.coalesce(F.sum(F.when(F.col("_prev"), F.col("_w"))), F.lit(0)).cast("bigint").alias("prev_count"),
         )
     )
 
@@ -72,6 +80,7 @@ def period_compare(
     domain: list[str] | tuple[str, ...] | None = None,
     timeframe: str = "month",
     keys=(),
+    weight: str | None = None,
 ) -> DataFrame:
     """Row counts per dimension value in both periods, zero-filled.
 
@@ -80,7 +89,7 @@ def period_compare(
     when neither period has any non-null value.
     """
     keys = list(keys)
-    counts = period_counts(rows, dimension, keys)
+    counts = period_counts(rows, dimension, keys, weight)
     cols = [*keys, "key", "position", "cur_count", "prev_count", *_labels(timeframe)]
     if domain is None:
         return _code_point_position(counts, keys=keys).select(*cols)
@@ -199,14 +208,14 @@ def active_engagements(sliced: DataFrame) -> DataFrame:
     return sliced.where(F.col("close_date").isNull() & ~F.col("status").eqNullSafe(CLOSED))
 
 
-def status_breakdown(sliced: DataFrame, keys=()) -> DataFrame:
+def status_breakdown(sliced: DataFrame, keys=(), weight: str | None = None) -> DataFrame:
     """Count, share and rank per non-null status among active rows."""
     keys = list(keys)
     counts = (
         active_engagements(sliced)
         .where(F.col("status").isNotNull())
         .groupBy(*keys, "status")
-        .agg(F.count(F.lit(1)).cast("bigint").alias("n"))
+        .agg(F.sum(_weight(weight)).cast("bigint").alias("n"))
     )
     w_total = Window.partitionBy(*keys)
     w_rank = Window.partitionBy(*keys).orderBy(F.desc("n"), F.col("status"))

@@ -1,16 +1,19 @@
 """The report: one long table per (timeframe, region, practice), its export,
 request validation and the batch export of all requested reports.
 
-Reports are computed many at a time. A table of report specs
-`(report_name, timeframe, region, practice)` is joined to the clean
-engagements, so each engagement row is copied once per report whose slice
-contains it, carrying that report's period bounds; every section is then an
-aggregation keyed by `report_name`. One report is the special case of a
-one-row spec table. The join is split by which slice filters a spec uses
-(region and practice, region only, practice only, none), so each part is an
-equi-join; only the unsliced specs, at most one per timeframe, are attached
-to every row, as a broadcast of at most four rows. Rows that no period of
-any requested timeframe can use are dropped before the copy.
+Reports are computed many at a time. The clean engagements are first reduced
+in one pass to report facts: per section (country, level, client size,
+partner, active status, KPI closings and openings, cohort ids), one row per
+(key, date, region, practice) with counts and sums. A table of report specs
+`(report_name, timeframe, region, practice)` is joined to these facts, so
+each fact is copied once per report whose slice contains it, carrying that
+report's period bounds; every section is then an aggregation keyed by
+`report_name`. One report is the special case of a one-row spec table. The
+join is split by which slice filters a spec uses (region and practice,
+region only, practice only, none), so each part is an equi-join; only the
+unsliced specs, at most one per timeframe, are attached to every fact, as a
+broadcast of at most four rows. Facts that no period of any requested
+timeframe can use are dropped before the copy.
 """
 
 from __future__ import annotations
@@ -23,7 +26,7 @@ from pyspark.sql import types as T
 
 from ..functions.labels import slug, slug_text
 from ..operators import breakdowns, kpis, periods, stages, trends
-from ..schema import CLIENT_SIZES, LEVELS, TIMEFRAMES
+from ..schema import CANCELLED, CLIENT_SIZES, CLOSED, FEE_TYPE, LEVELS, TIMEFRAMES
 from ..sources import commits
 from ..session import checkpointed
 from .dataset import Dataset, load_dataset
@@ -106,17 +109,64 @@ def report_bounds(anchor: DataFrame, specs: DataFrame) -> DataFrame:
     )
 
 
-def useful_rows(engagements: DataFrame, bounded: DataFrame) -> DataFrame:
-    """Rows any report can use: still active, or dated on or after the
-    earliest previous-period start of any report."""
-    earliest = bounded.agg(F.min("prev_start").alias("_earliest"))
+def report_facts(engagements: DataFrame) -> DataFrame:
+    """Clean rows reduced, in one pass, to what the report sections need:
+    one row per (section, key, date, region, practice) with the row count
+    `n`, fee sum, and days-to-close sum and count.
+
+    Sections: `country`, `level`, `client_size`, `lead_partner` (by close
+    date), `status` (active rows, no date), `kpi_close` (by close date and
+    status class), `kpi_start` (by start date) and `cohort` (engagement id by
+    close date, for the funnel and stage durations). Apart from `cohort`,
+    the size is bounded by days x values x regions x practices, whatever the
+    number of rows.
+    """
+    status, close = F.col("status"), F.col("close_date")
+    status_class = (
+        F.when(status == CLOSED, F.lit(CLOSED)).when(status == CANCELLED, F.lit(CANCELLED)).otherwise(F.lit("other"))
+    )
+    timed = (status == CLOSED) & F.col("start_date").isNotNull()
+    days = F.when(timed, F.datediff(close, F.col("start_date"))).cast("bigint")
+    no_fee = F.lit(None).cast(FEE_TYPE)
+    no_days = F.lit(None).cast("bigint")
+    active = close.isNull() & ~status.eqNullSafe(CLOSED)
+
+    def fact(section, key, d, fee=no_fee, day=no_days, keep=F.lit(True)):
+        return F.when(
+            keep,
+            F.struct(F.lit(section).alias("section"), key.cast("string").alias("key"), d.alias("d"), fee.alias("fee"), day.alias("days")),
+        )
+
+    facts = F.array(
+        fact("country", F.col("country"), close, fee=F.col("fee_kEUR"), keep=close.isNotNull() & F.col("country").isNotNull()),
+        fact("level", F.col("level"), close, keep=close.isNotNull() & F.col("level").isNotNull()),
+        fact("client_size", F.col("client_size"), close, keep=close.isNotNull() & F.col("client_size").isNotNull()),
+        fact("lead_partner", F.col("lead_partner"), close, keep=close.isNotNull() & F.col("lead_partner").isNotNull()),
+        fact("status", status, F.lit(None).cast("date"), keep=active & status.isNotNull()),
+        fact("kpi_close", status_class, close, fee=F.col("fee_kEUR"), day=days, keep=close.isNotNull()),
+        fact("kpi_start", F.lit(None), F.col("start_date"), keep=F.col("start_date").isNotNull()),
+        fact("cohort", F.col("engagement_id"), close, keep=close.isNotNull()),
+    )
     return (
-        engagements.crossJoin(F.broadcast(earliest))
-        .where(
-            F.col("close_date").isNull()
-            | (F.col("close_date") >= F.col("_earliest"))
-            | (F.col("start_date") >= F.col("_earliest"))
+        engagements.select("region", "practice", F.explode(F.array_compact(facts)).alias("f"))
+        .select("region", "practice", "f.*")
+        .groupBy("section", "key", "d", "region", "practice")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum("fee").alias("fee"),
+            F.sum("days").alias("days_sum"),
+            F.count("days").alias("days_n"),
         )
+    )
+
+
+def useful_rows(facts: DataFrame, bounded: DataFrame) -> DataFrame:
+    """Facts any report can use: undated (active status) or dated on or
+    after the earliest previous-period start of any report."""
+    earliest = bounded.agg(F.min("prev_start").alias("_earliest"))
+    return (
+        facts.crossJoin(F.broadcast(earliest))
+        .where(F.col("d").isNull() | (F.col("d") >= F.col("_earliest")))
         .drop("_earliest")
     )
 
@@ -150,27 +200,50 @@ def expand_to_reports(useful: DataFrame, bounded: DataFrame) -> DataFrame:
 
 
 def report_rows(engagements: DataFrame, anchor: DataFrame, specs: DataFrame) -> DataFrame:
-    """Clean engagement rows copied once per report whose slice holds them,
-    with `report_name`, `timeframe`, `cur_start` and `prev_start`."""
+    """Report facts copied once per report whose slice holds them, with
+    `report_name`, `timeframe`, `cur_start` and `prev_start`."""
     bounded = report_bounds(anchor, specs)
-    return expand_to_reports(useful_rows(engagements, bounded), bounded)
+    return expand_to_reports(useful_rows(report_facts(engagements), bounded), bounded)
+
+
+def _part(rows: DataFrame, section: str, key_as: str, date_as: str = "close_date") -> DataFrame:
+    return rows.where(F.col("section") == section).select(
+        *KEYS,
+        "cur_start",
+        "prev_start",
+        F.col("key").alias(key_as),
+        F.col("d").alias(date_as),
+        F.col("fee").alias("fee_kEUR"),
+        "n",
+        "days_sum",
+        "days_n",
+    )
 
 
 def report_sections(ds: Dataset, specs: DataFrame) -> dict[str, DataFrame]:
     """Every section of every report in `specs`, keyed by report name."""
-    # Every section reads the copied rows, so they are computed once and
-    # written to the checkpoint folder (reliable storage, lineage cut); the
-    # bounds and the usable rows feed every slice pattern, so they are kept
-    # while the copies are made.
-    bounded = report_bounds(ds.anchor, specs).persist()
-    useful = useful_rows(ds.engagements, bounded).persist()
-    rows = checkpointed(expand_to_reports(useful, bounded))
-    useful.unpersist()
-    bounded.unpersist()
+    # The facts are reduced once and kept in the checkpoint folder (reliable
+    # storage, lineage cut): the anchor and every section read them.
+    facts = checkpointed(report_facts(ds.engagements))
+    anchor = facts.where(F.col("section").isin("kpi_close", "kpi_start")).agg(F.max("d").alias("anchor_date"))
+    bounded = checkpointed(report_bounds(anchor, specs))
+    rows = checkpointed(expand_to_reports(useful_rows(facts, bounded), bounded))
     tf = F.col("timeframe")
     spec_keys = specs.select(*KEYS)
 
-    aggs = spec_keys.join(kpis.kpi_aggregates(rows, KEYS), KEYS, "left")
+    cube = rows.where(F.col("section").isin("kpi_close", "kpi_start")).select(
+        *KEYS,
+        "cur_start",
+        "prev_start",
+        F.when(F.col("section") == "kpi_close", F.lit("close")).otherwise(F.lit("start")).alias("kind"),
+        F.col("key").alias("status_class"),
+        "d",
+        "n",
+        "fee",
+        "days_sum",
+        "days_n",
+    )
+    aggs = spec_keys.join(kpis.cube_kpi_aggregates(cube, KEYS), KEYS, "left")
     cards = kpis.kpi_cards(kpis.kpi_values(aggs, keep=KEYS), keep=KEYS, labels=True)
     up = F.col("delta") >= 0
     cards = cards.withColumn("direction", F.when(up, F.lit("up")).otherwise(F.lit("down"))).withColumn(
@@ -180,27 +253,33 @@ def report_sections(ds: Dataset, specs: DataFrame) -> dict[str, DataFrame]:
         .otherwise(F.lit("negative")),
     )
 
-    ids = stages.cohort_ids(stages.cohort(rows), KEYS)
+    cohort_rows = _part(rows, "cohort", "engagement_id")
+    ids = stages.cohort_ids(stages.cohort(cohort_rows), KEYS)
     # Facts only of engagements in some cohort, reduced before the join.
     cohort_ms = stages.cohort_milestones(ds.milestones, ids.select("engagement_id").distinct())
-    facts = checkpointed(stages.milestone_facts(cohort_ms))
-    cfacts = stages.cohort_facts(ids, facts)
+    milestone_facts = checkpointed(stages.milestone_facts(cohort_ms))
+    cfacts = stages.cohort_facts(ids, milestone_facts)
     means = stages.funnel_stage_means(cfacts, KEYS)
     gaps = stages.stage_gaps(stages.milestone_pivot(cfacts, KEYS), KEYS)
 
-    weekly = trends.revenue_trend_weekly(rows.where(tf == "month"), KEYS).withColumnRenamed("week_end", "bucket")
-    monthly = trends.revenue_trend_monthly(rows.where(tf != "month"), KEYS).withColumnRenamed("month_start", "bucket")
+    revenue = _part(rows, "kpi_close", "status_class")
+    weekly = trends.revenue_trend_weekly(revenue.where(tf == "month"), KEYS).withColumnRenamed("week_end", "bucket")
+    monthly = trends.revenue_trend_monthly(revenue.where(tf != "month"), KEYS).withColumnRenamed("month_start", "bucket")
 
     return {
         "kpis": cards,
-        "revenue_by_country": breakdowns.revenue_by_country_geo(rows, tf, KEYS),
+        "revenue_by_country": breakdowns.revenue_by_country_geo(_part(rows, "country", "country"), tf, KEYS),
         "funnel": stages.funnel_conversion(means, KEYS),
-        "status": breakdowns.status_breakdown(rows, KEYS),
+        "status": breakdowns.status_breakdown(_part(rows, "status", "status"), KEYS, weight="n"),
         "revenue_trend": weekly.unionByName(monthly),
         "stage_durations": stages.stage_avg_duration(gaps, KEYS),
-        "level": breakdowns.period_compare(rows, "level", LEVELS, tf, KEYS),
-        "client_size": breakdowns.period_compare(rows, "client_size", CLIENT_SIZES, tf, KEYS),
-        "lead_partner": breakdowns.period_compare(rows, "lead_partner", None, tf, KEYS),
+        "level": breakdowns.period_compare(_part(rows, "level", "level"), "level", LEVELS, tf, KEYS, weight="n"),
+        "client_size": breakdowns.period_compare(
+            _part(rows, "client_size", "client_size"), "client_size", CLIENT_SIZES, tf, KEYS, weight="n"
+        ),
+        "lead_partner": breakdowns.period_compare(
+            _part(rows, "lead_partner", "lead_partner"), "lead_partner", None, tf, KEYS, weight="n"
+        ),
     }
 
 
