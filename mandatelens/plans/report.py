@@ -160,6 +160,18 @@ def report_facts(engagements: DataFrame) -> DataFrame:
     )
 
 
+def recent_rows(engagements: DataFrame, bounded: DataFrame) -> DataFrame:
+    """Clean rows that can matter to some report: still active, or closed or
+    started on or after the earliest previous-period start."""
+    earliest = bounded.agg(F.min("prev_start").alias("_earliest"))
+    e = F.col("_earliest")
+    return (
+        engagements.crossJoin(F.broadcast(earliest))
+        .where(F.col("close_date").isNull() | (F.col("close_date") >= e) | (F.col("start_date") >= e))
+        .drop("_earliest")
+    )
+
+
 def useful_rows(facts: DataFrame, bounded: DataFrame) -> DataFrame:
     """Facts any report can use: undated (active status) or dated on or
     after the earliest previous-period start of any report."""
@@ -203,7 +215,8 @@ def report_rows(engagements: DataFrame, anchor: DataFrame, specs: DataFrame) ->
     """Report facts copied once per report whose slice holds them, with
     `report_name`, `timeframe`, `cur_start` and `prev_start`."""
     bounded = report_bounds(anchor, specs)
-    return expand_to_reports(useful_rows(report_facts(engagements), bounded), bounded)
+    facts = report_facts(recent_rows(engagements, bounded))
+    return expand_to_reports(useful_rows(facts, bounded), bounded)
 
 
 def _part(rows: DataFrame, section: str, key_as: str, date_as: str = "close_date") -> DataFrame:
@@ -222,12 +235,12 @@ def _part(rows: DataFrame, section: str, key_as: str, date_as: str = "close_date
 
 def report_sections(ds: Dataset, specs: DataFrame) -> dict[str, DataFrame]:
     """Every section of every report in `specs`, keyed by report name."""
-    # The facts are reduced once and kept in the checkpoint folder (reliable
-    # storage, lineage cut): the anchor and every section read them.
-    facts = checkpointed(report_facts(ds.engagements))
-    anchor = facts.where(F.col("section").isin("kpi_close", "kpi_start")).agg(F.max("d").alias("anchor_date"))
-    bounded = checkpointed(report_bounds(anchor, specs))
-    rows = checkpointed(expand_to_reports(useful_rows(facts, bounded), bounded))
+    # Only rows some period can use are reduced to facts, once, and the facts
+    # and their copies per report are written to the checkpoint folder
+    # (shared storage, lineage cut) because every section reads them.
+    bounded = report_bounds(ds.anchor, specs)
+    facts = checkpointed(report_facts(recent_rows(ds.engagements, bounded)), "report-facts")
+    rows = checkpointed(expand_to_reports(useful_rows(facts, bounded), bounded), "report-rows")
     tf = F.col("timeframe")
     spec_keys = specs.select(*KEYS)
 
@@ -257,7 +270,7 @@ def report_sections(ds: Dataset, specs: DataFrame) -> dict[str, DataFrame]:
     ids = stages.cohort_ids(stages.cohort(cohort_rows), KEYS)
     # Facts only of engagements in some cohort, reduced before the join.
     cohort_ms = stages.cohort_milestones(ds.milestones, ids.select("engagement_id").distinct())
-    milestone_facts = checkpointed(stages.milestone_facts(cohort_ms))
+    milestone_facts = checkpointed(stages.milestone_facts(cohort_ms), "milestone-facts")
     cfacts = stages.cohort_facts(ids, milestone_facts)
     means = stages.funnel_stage_means(cfacts, KEYS)
     gaps = stages.stage_gaps(stages.milestone_pivot(cfacts, KEYS), KEYS)

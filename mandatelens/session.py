@@ -6,7 +6,6 @@ import os
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for. Adaptive execution re-plans joins at run
@@ -77,14 +76,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """`df` written to the checkpoint folder, lineage cut.
-
-    The plan is persisted first so writing the checkpoint does not compute it
-    a second time; the persisted copy is released once the files exist, and
-    a lost executor then re-reads the checkpoint files instead of recomputing.
-    """
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out = kept.checkpoint(eager=True)
-    kept.unpersist()
-    return out
+def checkpointed(df: DataFrame, name: str = "stage") -> DataFrame:
+    """`df` written as a parquet table in a new folder under the shared
+    checkpoint folder and read back: the lineage is cut, a lost executor
+    re-reads the files instead of recomputing, and the files give adaptive
+    execution real sizes for its join choices."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
