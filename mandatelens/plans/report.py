@@ -28,7 +28,7 @@ from ..functions.labels import slug, slug_text
 from ..operators import breakdowns, kpis, periods, stages, trends
 from ..schema import CANCELLED, CLIENT_SIZES, CLOSED, FEE_TYPE, LEVELS, TIMEFRAMES
 from ..sources import commits
-from ..session import checkpointed
+from ..session import checkpointed, path_exists
 from .dataset import Dataset, load_dataset
 
 KEYS = ["report_name", "timeframe"]
@@ -460,13 +460,9 @@ def batch_report_export(
     out_dir = out_dir or work_dir(spark, "reports")
     requests = read_table(spark, data_dir, "report_requests")
     checked = validate_requests(requests)
-    (
-        checked.where(~F.col("valid"))
-        .join(requests, "request_id")
-        .withColumn("batch_id", F.lit(batch_id))
-        .write.mode("append")
-        .parquet(f"{out_dir.rstrip('/')}/_rejected")
-    )
+    quarantine = f"{out_dir.rstrip('/')}/_rejected/batch_id={batch_id}"
+    if not path_exists(spark, quarantine):  # a resumed batch keeps its first quarantine
+        checked.where(~F.col("valid")).join(requests, "request_id").write.parquet(quarantine)
     ds = load_dataset(spark, data_dir)
     done = commits.commits(spark, out_dir).where(F.col("batch_id") == batch_id).select(F.col("item").alias("report_name"))
     todo = specs_from_requests(requests).join(done, "report_name", "left_anti")

@@ -110,6 +110,9 @@ def test_batch_exports_each_report_once_and_resumes(spark, small, tmp_path):
     assert published.count() == len(names)
     assert {r.item for r in published.collect()} == names
     assert all(r.report_name is None for r in first if r.status == "rejected")
+    rejected = spark.read.parquet(f"{out}/_rejected").where("batch_id = 'b1'").count()
+    assert rejected == sum(1 for r in first if r.status == "rejected")
     again = R.batch_report_export(spark, small, out_dir=out, batch_id="b1").collect()
+    assert spark.read.parquet(f"{out}/_rejected").where("batch_id = 'b1'").count() == rejected
     assert commits.commits(spark, out).where("batch_id = 'b1'").count() == len(names)  # nothing redone
     assert rows_of(first) == rows_of(again)
