@@ -21,6 +21,22 @@ RECOMMENDED_CONF = {
 }
 
 
+def cluster_settings(total_cores: int) -> dict[str, str]:
+    """Settings for a large cluster: start with about three shuffle
+    partitions per core and let adaptive execution coalesce them towards
+    256 MB, read files in 512 MB splits, and split partitions that are five
+    times the median and above 512 MB in skewed joins."""
+    return {
+        **RECOMMENDED_CONF,
+        "spark.sql.shuffle.partitions": str(max(8, 3 * total_cores)),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+        "spark.sql.files.maxPartitionBytes": "512m",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    }
+
+
 def local_session(cores: int = 8, app: str = "mandatelens", extra: dict | None = None) -> SparkSession:
     """A local session for development and tests (no web UI)."""
     b = (
