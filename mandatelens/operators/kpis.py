@@ -142,11 +142,6 @@ def kpi_scorecard(sliced: DataFrame, bounds: DataFrame) -> DataFrame:
     return kpi_cards(kpi_values(aggs), labels=True)
 
 
-def kpi_single(sliced: DataFrame, bounds: DataFrame, name: str) -> DataFrame:
-    """One KPI as `(cur_value, prev_value, delta)`; always one row."""
-    return single_from_values(kpi_values(kpi_aggregates(periods.with_bounds(sliced, bounds))), name)
-
-
 def single_from_values(v: DataFrame, name: str) -> DataFrame:
     """One KPI from `kpi_values` output."""
     if name == "avg_days":
@@ -302,10 +297,3 @@ def cube_period_aggregates(capped: bool = False) -> list[Column]:
 
 def cube_kpi_aggregates(cube_with_bounds: DataFrame, group_cols=(), capped: bool = False) -> DataFrame:
     return cube_with_bounds.groupBy(*group_cols).agg(*cube_period_aggregates(capped))
-
-
-def cube_scorecard(cube: DataFrame, bounds: DataFrame, region=None, practice=None, labels: bool = True) -> DataFrame:
-    """The six cards of a slice from the cube (always six rows)."""
-    rows = periods.with_bounds(cube_slice(cube, region, practice), bounds)
-    aggs = cube_kpi_aggregates(rows, capped="cap_date" in bounds.columns)
-    return kpi_cards(kpi_values(aggs), labels=labels)

@@ -71,13 +71,6 @@ def quality_findings(typed: DataFrame, rules: list[QualityRule] | None = None) -
     )
 
 
-def rule_findings(typed: DataFrame, rule: str, rules: list[QualityRule] | None = None) -> DataFrame:
-    """Raw rows that break one rule: `(engagement_id, row_seq)`."""
-    rules = rules or default_rules()
-    (r,) = [x for x in rules if x.name == rule]
-    return typed.where(r.predicate).select("engagement_id", "row_seq")
-
-
 def findings_of(findings: DataFrame, rule: str) -> DataFrame:
     """Findings of one rule: `(engagement_id, row_seq)`."""
     return findings.where(F.col("rule") == rule).select("engagement_id", "row_seq")

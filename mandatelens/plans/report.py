@@ -211,14 +211,6 @@ def expand_to_reports(useful: DataFrame, bounded: DataFrame) -> DataFrame:
     return out.drop("_region", "_practice")
 
 
-def report_rows(engagements: DataFrame, anchor: DataFrame, specs: DataFrame) -> DataFrame:
-    """Report facts copied once per report whose slice holds them, with
-    `report_name`, `timeframe`, `cur_start` and `prev_start`."""
-    bounded = report_bounds(anchor, specs)
-    facts = report_facts(recent_rows(engagements, bounded))
-    return expand_to_reports(useful_rows(facts, bounded), bounded)
-
-
 def _part(rows: DataFrame, section: str, key_as: str, date_as: str = "close_date") -> DataFrame:
     return rows.where(F.col("section") == section).select(
         *KEYS,

@@ -86,11 +86,6 @@ def type_updates(raw: DataFrame, tokens=MISSING_TOKENS) -> DataFrame:
     )
 
 
-def null_engagement_tokens(raw: DataFrame, tokens=MISSING_TOKENS) -> DataFrame:
-    """Untyped engagements with missing-value tokens turned into nulls."""
-    return raw.select(*[_text(c, tokens) for c in ENGAGEMENT_TEXT_COLUMNS], F.col("row_seq").cast("bigint"))
-
-
 # ---------------------------------------------------------------- CSV files
 
 CSV_OPTIONS = {
