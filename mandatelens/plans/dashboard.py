@@ -309,8 +309,14 @@ def time_to_close_quantiles(spark: SparkSession, data_dir: str, timeframe="month
     return forecast.time_to_close_quantiles(_rows(load_dataset(spark, data_dir), timeframe, region, practice))
 
 
-def revenue_forecast(spark: SparkSession, data_dir: str, horizon: int = 3, region=None, practice=None) -> DataFrame:
+def revenue_forecast(
+    spark: SparkSession, data_dir: str, horizon: int = 3, region=None, practice=None, by: str | None = None
+) -> DataFrame:
     """Monthly revenue of the next `horizon` months after the last closing
-    month, from trend and seasonality of the clean closings."""
+    month, from trend and seasonality of the clean closings; one series per
+    value of `by` ('region' or 'practice') when given."""
     sliced = _sliced(load_dataset(spark, data_dir), region, practice)
-    return forecast.forecast_revenue(forecast.monthly_revenue(sliced), horizon)
+    keys = [by] if by else []
+    if by:
+        sliced = sliced.where(F.col(by).isNotNull())
+    return forecast.forecast_revenue(forecast.monthly_revenue(sliced, keys), horizon, keys=keys)

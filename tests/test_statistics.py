@@ -44,3 +44,14 @@ def test_forecast_holds_out_well(spark):
     errors = [r.abs_pct_error for r in forecast.backtest(hist, 6).collect()]
     assert len(errors) == 6
     assert sum(errors) / len(errors) < 0.25
+
+
+def test_forecast_per_region(spark):
+    from mandatelens.plans import dashboard
+
+    d = os.path.join(data_root(), "sf0.01")
+    rows = dashboard.revenue_forecast(spark, d, horizon=2, by="region").collect()
+    regions = {r.region for r in load_dataset(spark, d).engagements.where("region is not null").select("region").distinct().collect()}
+    assert {r.region for r in rows} == regions
+    assert len(rows) == 2 * len(regions)
+    assert all(r.forecast_revenue >= 0 for r in rows)
