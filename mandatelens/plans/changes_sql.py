@@ -4,7 +4,7 @@ over the raw exports registered as views `engagements` and
 
 from __future__ import annotations
 
-from .dashboard_sql import TYPED_EXPORTS, _date, _tok
+from .dashboard_sql import TYPED_EXPORTS, _date, _scorecard, _tok
 
 TYPED_UPDATES = f"""upd_typed AS (
   SELECT engagement_id, {_tok('status')} AS status, {_date('close_date')} AS close_date,
@@ -33,5 +33,25 @@ FROM base b FULL OUTER JOIN last l ON b.engagement_id = l.engagement_id
 WHERE l.change_type IS DISTINCT FROM 'delete'"""
 
 
+def _after_updates(timeframe: str = "month") -> str:
+    """The month scorecard over the upserted rows, with the start-up
+    exclusion and anchor applied to them."""
+    head, select = ENGAGEMENT_UPSERT_SQL.split("SELECT coalesce(b.engagement_id", 1)
+    chain = head.strip()[len("WITH "):].rstrip()
+    cards = _scorecard(timeframe).split(TYPED_EXPORTS + ",", 1)[1]
+    cards = cards.replace("FROM anchor", "FROM anchor2").replace("FROM eng_clean e", "FROM eng_clean2 e")
+    return f"""WITH {chain},
+upserted AS (SELECT coalesce(b.engagement_id{select}),
+flagged2 AS (SELECT DISTINCT engagement_id FROM upserted WHERE status = 'Open' AND close_date IS NOT NULL),
+eng_clean2 AS (SELECT * FROM upserted u WHERE NOT EXISTS (
+  SELECT 1 FROM flagged2 f WHERE f.engagement_id IS NOT DISTINCT FROM u.engagement_id)),
+anchor2 AS (SELECT greatest(max(start_date), max(close_date)) AS anchor_date FROM eng_clean2),{cards}"""
+
+
+KPI_SCORECARD_AFTER_UPDATES_SQL = (
+    "SELECT position, title, cur_value, prev_value, delta FROM (" + _after_updates() + ")"
+)
+
+
 def changes_reference_sql() -> dict[str, str]:
-    return {"engagement_upsert": ENGAGEMENT_UPSERT_SQL}
+    return {"engagement_upsert": ENGAGEMENT_UPSERT_SQL, "kpi_scorecard_after_updates": KPI_SCORECARD_AFTER_UPDATES_SQL}

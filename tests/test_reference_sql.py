@@ -11,7 +11,11 @@ from mandatelens.plans import changes, dashboard
 from mandatelens.plans.changes_sql import changes_reference_sql
 from mandatelens.plans.dashboard_sql import dashboard_reference_sql
 
-JOBS = {**{k: getattr(dashboard, k) for k in dashboard_reference_sql()}, "engagement_upsert": None}
+JOBS = {
+    **{k: getattr(dashboard, k) for k in dashboard_reference_sql()},
+    "engagement_upsert": None,
+    "kpi_scorecard_after_updates": changes.kpi_scorecard_after_updates,
+}
 SQL = {**dashboard_reference_sql(), **changes_reference_sql()}
 CASES = [(name, folder) for folder in ("sf0.001", "odd") for name in sorted(SQL)]
 
