@@ -7,16 +7,18 @@ import pytest
 
 from compare import assert_same
 from conftest import data_root
-from mandatelens.plans import changes, dashboard
+from mandatelens.plans import changes, dashboard, scorecards
 from mandatelens.plans.changes_sql import changes_reference_sql
 from mandatelens.plans.dashboard_sql import dashboard_reference_sql
+from mandatelens.plans.scorecards_sql import scorecards_reference_sql
 
 JOBS = {
     **{k: getattr(dashboard, k) for k in dashboard_reference_sql()},
     "engagement_upsert": None,
     "kpi_scorecard_after_updates": changes.kpi_scorecard_after_updates,
+    "kpi_scorecard_as_of": scorecards.kpi_scorecard_as_of,
 }
-SQL = {**dashboard_reference_sql(), **changes_reference_sql()}
+SQL = {**dashboard_reference_sql(), **changes_reference_sql(), **scorecards_reference_sql()}
 CASES = [(name, folder) for folder in ("sf0.001", "odd") for name in sorted(SQL)]
 
 
