@@ -3,7 +3,7 @@
 
 from __future__ import annotations
 
-from .dashboard_sql import KPI_SCORECARD_SQL
+from .dashboard_sql import KPI_SCORECARD_SQL, TYPED_EXPORTS, _kpi_values
 
 # As of the anchor, the capped current period holds the same rows as the
 # uncapped one (no clean row is dated after the anchor), so the cards are
@@ -11,5 +11,42 @@ from .dashboard_sql import KPI_SCORECARD_SQL
 KPI_SCORECARD_AS_OF_SQL = f"SELECT position, title, cur_value, prev_value, delta FROM ({KPI_SCORECARD_SQL})"
 
 
+def _all_slices() -> str:
+    # The per-period sums of the one-slice scorecard, grouped per cell of the
+    # grid of timeframes x region choices x practice choices.
+    sums = _kpi_values().split("agg AS (SELECT", 1)[1].split("FROM rows)", 1)[0]
+    values = _kpi_values().split("v AS (SELECT *,", 1)[1].split("FROM agg)", 1)[0]
+    cards = [
+        ("1", "Revenue", "revenue_cur", "revenue_prev"),
+        ("2", "Engagements opened", "opened_cur", "opened_prev"),
+        ("3", "Engagements closed", "closed_cur", "closed_prev"),
+        ("4", "Engagements cancelled", "cancelled_cur", "cancelled_prev"),
+        ("5", "Avg. time to close", "days_cur", "days_prev"),
+        ("6", "Completion rate", "rate_cur", "rate_prev"),
+    ]
+    union = "\nUNION ALL ".join(
+        f"SELECT timeframe, region, practice, {pos} AS position, '{title}' AS title, {c} AS cur_value, {p} AS prev_value, {c} - {p} AS delta FROM v"
+        for pos, title, c, p in cards
+    )
+    return f"""WITH {TYPED_EXPORTS},
+tfs(timeframe, m1, m2) AS (VALUES ('month', 1, 2), ('quarter', 3, 6), ('year', 12, 24)),
+b AS (SELECT t.timeframe, (a.anchor_date - to_months(t.m1))::DATE AS cur_start,
+             (a.anchor_date - to_months(t.m2))::DATE AS prev_start FROM anchor a, tfs t),
+cr AS (SELECT DISTINCT region AS g_region FROM eng_clean WHERE region IS NOT NULL UNION SELECT 'all'),
+cp AS (SELECT DISTINCT practice AS g_practice FROM eng_clean WHERE practice IS NOT NULL UNION SELECT 'all'),
+grid AS (SELECT * FROM b, cr, cp),
+rows AS (SELECT g.timeframe, g.g_region, g.g_practice, g.cur_start, g.prev_start,
+                e.status, e.start_date, e.close_date, e.fee_kEUR
+         FROM grid g LEFT JOIN eng_clean e
+           ON (g.g_region = 'all' OR e.region = g.g_region) AND (g.g_practice = 'all' OR e.practice = g.g_practice)),
+agg AS (SELECT timeframe, g_region AS region, g_practice AS practice, {sums}
+        FROM rows GROUP BY timeframe, g_region, g_practice),
+v AS (SELECT *, {values} FROM agg)
+{union}"""
+
+
+KPI_SCORECARD_ALL_SLICES_SQL = _all_slices()
+
+
 def scorecards_reference_sql() -> dict[str, str]:
-    return {"kpi_scorecard_as_of": KPI_SCORECARD_AS_OF_SQL}
+    return {"kpi_scorecard_as_of": KPI_SCORECARD_AS_OF_SQL, "kpi_scorecard_all_slices": KPI_SCORECARD_ALL_SLICES_SQL}
