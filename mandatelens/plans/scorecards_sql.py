@@ -48,5 +48,46 @@ v AS (SELECT *, {values} FROM agg)
 KPI_SCORECARD_ALL_SLICES_SQL = _all_slices()
 
 
+def _monthly_history() -> str:
+    # Brute force: every as-of date against every clean row, with the
+    # current period capped at the as-of date.
+    sums = _kpi_values().split("agg AS (SELECT", 1)[1].split("FROM rows)", 1)[0]
+    sums = sums.replace("close_date >= cur_start", "close_date >= cur_start AND close_date <= as_of")
+    sums = sums.replace("start_date >= cur_start", "start_date >= cur_start AND start_date <= as_of")
+    values = _kpi_values().split("v AS (SELECT *,", 1)[1].split("FROM agg)", 1)[0]
+    cards = [
+        ("1", "Revenue", "revenue_cur", "revenue_prev"),
+        ("2", "Engagements opened", "opened_cur", "opened_prev"),
+        ("3", "Engagements closed", "closed_cur", "closed_prev"),
+        ("4", "Engagements cancelled", "cancelled_cur", "cancelled_prev"),
+        ("5", "Avg. time to close", "days_cur", "days_prev"),
+        ("6", "Completion rate", "rate_cur", "rate_prev"),
+    ]
+    union = "\nUNION ALL ".join(
+        f"SELECT as_of, {pos} AS position, '{title}' AS title, {c} AS cur_value, {p} AS prev_value, {c} - {p} AS delta FROM v"
+        for pos, title, c, p in cards
+    )
+    return f"""WITH {TYPED_EXPORTS},
+span AS (SELECT min(start_date) AS first_start, (SELECT anchor_date FROM anchor) AS anchor_date FROM eng_clean),
+cal AS (
+  SELECT last_day(m::DATE) AS as_of FROM span,
+    generate_series(date_trunc('month', first_start)::TIMESTAMP,
+                    date_trunc('month', anchor_date - INTERVAL 1 MONTH)::TIMESTAMP, INTERVAL 1 MONTH) AS g(m)
+  UNION SELECT anchor_date FROM span),
+rows AS (SELECT c.as_of, (c.as_of - INTERVAL 1 MONTH)::DATE AS cur_start, (c.as_of - INTERVAL 2 MONTH)::DATE AS prev_start,
+                e.status, e.start_date, e.close_date, e.fee_kEUR
+         FROM cal c CROSS JOIN eng_clean e),
+agg AS (SELECT as_of, {sums} FROM rows GROUP BY as_of),
+v AS (SELECT *, {values} FROM agg)
+{union}"""
+
+
+MONTHLY_KPI_HISTORY_SQL = _monthly_history()
+
+
 def scorecards_reference_sql() -> dict[str, str]:
-    return {"kpi_scorecard_as_of": KPI_SCORECARD_AS_OF_SQL, "kpi_scorecard_all_slices": KPI_SCORECARD_ALL_SLICES_SQL}
+    return {
+        "kpi_scorecard_as_of": KPI_SCORECARD_AS_OF_SQL,
+        "kpi_scorecard_all_slices": KPI_SCORECARD_ALL_SLICES_SQL,
+        "monthly_kpi_history": MONTHLY_KPI_HISTORY_SQL,
+    }
