@@ -7,9 +7,11 @@ import pytest
 
 from compare import assert_same
 from conftest import data_root
-from mandatelens.plans import changes, dashboard, scorecards
+from mandatelens.plans import changes, dashboard, dataset, report, scorecards
 from mandatelens.plans.changes_sql import changes_reference_sql
 from mandatelens.plans.dashboard_sql import dashboard_reference_sql
+from mandatelens.plans.dataset_sql import dataset_reference_sql
+from mandatelens.plans.report_sql import report_reference_sql
 from mandatelens.plans.scorecards_sql import scorecards_reference_sql
 
 JOBS = {
@@ -19,8 +21,16 @@ JOBS = {
     "kpi_scorecard_as_of": scorecards.kpi_scorecard_as_of,
     "kpi_scorecard_all_slices": scorecards.kpi_scorecard_all_slices,
     "monthly_kpi_history": scorecards.monthly_kpi_history,
+    "load_dataset": dataset.startup_job,
+    "report_request_validation": report.report_request_validation,
+}
+SQL = {
+    **dashboard_reference_sql(),
+    **changes_reference_sql(),
+    **scorecards_reference_sql(),
+    **dataset_reference_sql(),
+    **report_reference_sql(),
 }
-SQL = {**dashboard_reference_sql(), **changes_reference_sql(), **scorecards_reference_sql()}
 CASES = [(name, folder) for folder in ("sf0.001", "odd") for name in sorted(SQL)]
 
 
