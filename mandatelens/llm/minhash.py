@@ -6,11 +6,11 @@ shingles, the second, shifted by one more place for every coordinate, orders
 them. Eight coordinates form a band, and documents that share a band are
 candidates; at a similarity of 0.85 a pair misses all 32 bands once in 25,000.
 
-Links are confirmed on the full sets. Candidates are met in two steps, so that
-a large group of near copies never becomes all of its pairs:
+Links are confirmed on the full sets. Candidates are met in steps, so that a
+large group of near copies never becomes all of its pairs:
 
-1. Each document is compared with its neighbour in every bucket, and the links
-   found are contracted to components.
+1. Each document is compared with its two neighbours in every bucket, and the
+   links found are contracted to components.
 2. Documents that share a bucket but not yet a component are compared if their
    signatures agree well enough to leave a link possible.
 """
@@ -28,7 +28,7 @@ from .components import connected_components
 
 SHINGLE_WORDS = 5
 BANDS, ROWS = 32, 8
-COORDINATES = BANDS * ROWS
+COORDINATES = 384  # those beyond the bands sharpen the estimate of a similarity
 SKETCH_LONGS = COORDINATES // 16  # four bits a coordinate
 # A pair at the least similarity agrees in this share of 4-bit coordinates at
 # least, but for about one pair in a million.
@@ -83,7 +83,7 @@ def _features(texts: pa.Array) -> pa.Array:
             continue
         keys.append(xxhash.xxh3_128_digest(shingles.tobytes()))
         least = signature(shingles)
-        bands.append([xxhash.xxh3_64_intdigest(row.tobytes(), k) - 2**63 for k, row in enumerate(least.reshape(BANDS, ROWS))])
+        bands.append([xxhash.xxh3_64_intdigest(row.tobytes(), k) - 2**63 for k, row in enumerate(least[: BANDS * ROWS].reshape(BANDS, ROWS))])
         nibbles = (least >> np.uint32(7)).astype(np.uint8) & 15
         sketches.append((nibbles[::2] << 4 | nibbles[1::2]).view("<i8").tolist())
     return pa.StructArray.from_arrays(
@@ -154,14 +154,15 @@ def _links(rows: DataFrame, made: DataFrame, percent: int) -> DataFrame:
     one = checkpointed(one.select("set_key", "s.*"), "sets")
     member = one.select("bands", F.struct("set_key", "n", "text_hash").alias("b"), F.posexplode("bands").alias("band", "bucket"))
     order = Window.partitionBy("band", "bucket").orderBy(F.get("bands", (F.col("band") + 1) % BANDS), "b")
-    pairs = member.select("b", F.lag("b").over(order).alias("a")).where("a IS NOT NULL").distinct()
+    member = member.select("b", F.array_compact(F.array(F.lag("b").over(order), F.lag("b", 2).over(order))).alias("before"))
+    pairs = member.select("b", F.explode("before").alias("a")).distinct()
     neighbours = checkpointed(pairs, "neighbours")
 
     # The texts of all documents that share a bucket with another one.
     needed = neighbours.select("a.*").union(neighbours.select("b.*")).select("set_key", "text_hash").distinct()
     needed = checkpointed(needed, "needed")
     texts = rows.withColumn("text_hash", F.xxhash64("text")).select("text_hash", "text")
-    texts = texts.join(needed, "text_hash").dropDuplicates(["set_key"])
+    texts = texts.join(needed.hint("merge"), "text_hash").dropDuplicates(["set_key"])  # grows with the corpus: never broadcast
     sets = checkpointed(texts.select("set_key", F.arrow_udf(_sets, "array<long>")("text").alias("shingles")), "shingles")
 
     close = neighbours.where(100 * F.least("a.n", "b.n") >= percent * F.greatest("a.n", "b.n"))
@@ -170,10 +171,8 @@ def _links(rows: DataFrame, made: DataFrame, percent: int) -> DataFrame:
     groups = connected_components(first).select(F.col("node").alias("set_key"), "component")
 
     # Pairs of different components in a bucket; each pair in its first bucket.
-    open_ = one.join(needed.select("set_key"), "set_key").join(groups, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
-    open_ = open_.select("set_key", "component", "n", "sketch", "bands", F.posexplode("bands").alias("band", "bucket"))
-    mixed = open_.groupBy("band", "bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo <> hi").select("band", "bucket")
-    open_ = checkpointed(open_.join(mixed, ["band", "bucket"], "left_semi"), "open")
+    members = one.join(needed.select("set_key"), "set_key").select("set_key", "n", "sketch", "bands")
+    open_ = checkpointed(_open(members, groups), "open")
     agree = percent / 100 + (1 - percent / 100) / 16
     share = agree - SLACK * (agree * (1 - agree) / COORDINATES) ** 0.5
     rest = open_.alias("x").join(
@@ -187,3 +186,10 @@ def _links(rows: DataFrame, made: DataFrame, percent: int) -> DataFrame:
     rest = checkpointed(rest.select(F.col("x.set_key").alias("a"), F.col("y.set_key").alias("b")), "rest")
     return first.union(_confirmed(rest, sets, percent))
 
+
+def _open(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The members of every bucket that holds more than one component."""
+    rows = members.join(groups, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
+    rows = rows.select("*", F.posexplode("bands").alias("band", "bucket"))
+    mixed = rows.groupBy("band", "bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo <> hi")
+    return rows.join(mixed.select("band", "bucket"), ["band", "bucket"], "left_semi")
