@@ -45,6 +45,14 @@ def strict_date(c: str | Column, name: str = "date") -> Column:
     ).otherwise(parsed)
 
 
+def is_date_or_null(c: str | Column, name: str = "date") -> Column:
+    """True for a null cell or a date; any other cell fails the job."""
+    c = _col(c)
+    return F.when(c.isNull() | lenient_date(c).isNotNull(), True).otherwise(
+        F.raise_error(F.concat(F.lit(f"invalid {name} value: '"), c, F.lit("'"))).cast("boolean")
+    )
+
+
 def decimal_fee(c: str | Column) -> Column:
     """Fee text as decimal(18,2), null when it is not a number."""
     return _col(c).try_cast(FEE_TYPE)

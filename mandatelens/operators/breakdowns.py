@@ -226,3 +226,14 @@ def status_breakdown(sliced: DataFrame, keys=(), weight: str | None = None) -> D
         (F.col("n").cast("double") / F.sum("n").over(w_total).cast("double")).alias("share"),
         F.row_number().over(w_rank).cast("int").alias("rank"),
     )
+
+
+def revenue_by_status(rows: DataFrame) -> DataFrame:
+    """Fee sums per status of rows with period bounds: closings in the current
+    and the previous period, and active rows. A null status is one of its own."""
+    period = periods.period_of(F.col("close_date"))
+    active = F.col("close_date").isNull() & ~F.col("status").eqNullSafe(CLOSED)
+    total = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("fee_kEUR"))), F.lit(0)).cast("double")
+    return rows.where(period.isNotNull() | active).groupBy("status").agg(
+        total(period == "current").alias("cur_revenue"), total(period == "previous").alias("prev_revenue"), total(active).alias("waiting_revenue")
+    )

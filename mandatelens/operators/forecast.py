@@ -61,52 +61,42 @@ def monthly_revenue(engagements: DataFrame, keys=()) -> DataFrame:
     )
 
 
-def forecast_revenue(history: DataFrame, horizon: int = 3, window_months: int = 36, keys=()) -> DataFrame:
+def whole_months(history: DataFrame, until) -> DataFrame:
+    """`history` without the month that the date `until`, a one-row column
+    `anchor_date`, has not finished."""
+    end = F.broadcast(until.select(F.trunc(F.date_add("anchor_date", 1), "month").alias("_end")))
+    return history.join(end, F.col("month") < F.col("_end")).drop("_end")
+
+
+def forecast_revenue(history: DataFrame, horizon: int = 3, keys=()) -> DataFrame:
     """Forecast `horizon` months after the last month of each series.
 
-    `history` is `(keys..., month, revenue)`. The trend is fitted on the last
-    `window_months` months; seasonal indices come from the same months. A
-    series with fewer than two months repeats its last value.
+    `history` is `(keys..., month, revenue)`. The forecast is the straight line
+    fitted to all months plus the mean distance of its calendar month from that
+    line, and never below zero. The line of a single month is its own value.
     """
     keys = list(keys)
     last = history.groupBy(*keys).agg(F.max("month").alias("_last"))
     h = history.join(last, keys, "inner") if keys else history.crossJoin(F.broadcast(last))
     t = F.months_between(F.col("month"), F.col("_last")).cast("double")  # 0 at the last month
-    recent = h.where(t > -window_months).select(*keys, "month", "revenue", t.alias("t"))
-    fit = recent.groupBy(*keys).agg(
-        F.regr_slope("revenue", "t").alias("_b"),
-        F.regr_intercept("revenue", "t").alias("_a"),
-        F.max_by("revenue", "t").alias("_last_value"),
-        F.count(F.lit(1)).alias("_n"),
-    )
-    fitted = recent.join(fit, keys, "inner") if keys else recent.crossJoin(F.broadcast(fit))
-    trend = F.col("_a") + F.col("_b") * F.col("t")
-    season = (
-        fitted.where(trend > 0)
-        .groupBy(*keys, F.month("month").alias("moy"))
-        .agg(F.avg(F.col("revenue") / trend).alias("season"))
-    )
-    steps = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon")
-    ahead = fit.join(last, keys, "inner") if keys else fit.crossJoin(F.broadcast(last))
-    future = ahead.select(*keys, "_a", "_b", "_last_value", "_n", "_last", steps).select(
-        *keys,
-        "horizon",
-        F.add_months("_last", F.col("horizon")).alias("month"),
-        F.when(F.col("_n") >= 2, F.col("_a") + F.col("_b") * F.col("horizon").cast("double"))
-        .otherwise(F.col("_last_value"))
-        .alias("_trend"),
-    )
-    joined = future.withColumn("moy", F.month("month")).join(season, [*keys, "moy"], "left")
-    forecast = F.greatest(F.col("_trend") * F.coalesce(F.col("season"), F.lit(1.0)), F.lit(0.0))
-    return joined.select(*keys, F.col("month").alias("month_start"), "horizon", forecast.alias("forecast_revenue"))
+    h = h.select(*keys, "month", "revenue", "_last", t.alias("t"))
+    slope = F.coalesce(F.regr_slope("revenue", "t"), F.lit(0.0))
+    fit = h.groupBy(*keys).agg(slope.alias("_b"), F.avg("revenue").alias("_mean"), F.avg("t").alias("_t"), F.max("_last").alias("_last"))
+    line = lambda t: F.col("_mean") + F.col("_b") * (t - F.col("_t"))
+    fitted = h.drop("_last").join(fit, keys, "inner") if keys else h.drop("_last").crossJoin(F.broadcast(fit))
+    season = fitted.groupBy(*keys, F.month("month").alias("moy")).agg(F.avg(F.col("revenue") - line(F.col("t"))).alias("season"))
+    ahead = fit.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon"))
+    ahead = ahead.withColumn("month", F.add_months("_last", F.col("horizon"))).withColumn("moy", F.month("month"))
+    forecast = F.greatest(line(F.col("horizon").cast("double")) + F.coalesce("season", F.lit(0.0)), F.lit(0.0))
+    return ahead.join(season, [*keys, "moy"], "left").select(*keys, F.col("month").alias("month_start"), "horizon", forecast.alias("forecast_revenue"))
 
 
-def backtest(history: DataFrame, holdout: int = 6, window_months: int = 36) -> DataFrame:
+def backtest(history: DataFrame, holdout: int = 6) -> DataFrame:
     """Forecast the last `holdout` months from the months before them and
     return `(month_start, actual, forecast, abs_pct_error)`."""
     last = history.agg(F.max("month").alias("_m"))
     cut = history.crossJoin(F.broadcast(last)).where(F.col("month") <= F.add_months("_m", -holdout)).drop("_m")
-    fc = forecast_revenue(cut, holdout, window_months)
+    fc = forecast_revenue(cut, holdout)
     actual = history.select(F.col("month").alias("month_start"), F.col("revenue").alias("actual"))
     return fc.join(actual, "month_start").select(
         "month_start",

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..schema import CLOSED, OPEN
+from ..schema import CLOSED, OPEN, STAGES
 
 
 @dataclass(frozen=True)
@@ -175,3 +175,12 @@ def id_preview(findings: DataFrame, summary: DataFrame, visible: int = 12) -> Da
         .otherwise(F.col("_ids"))
     )
     return summary.join(first, "rule", "left").select("rule", preview.alias("preview"))
+
+
+def undated_milestones(milestones: DataFrame, stages=STAGES) -> DataFrame:
+    """`(stage, findings, milestones)`: all rows of each stage and those without
+    a date; the known stages are always there."""
+    known = milestones.sparkSession.createDataFrame([(s,) for s in stages], "stage string")
+    rows = milestones.select(F.col("milestone").alias("stage"), F.col("milestone_date").isNull().cast("bigint").alias("f"), F.lit(1).cast("bigint").alias("n"))
+    rows = rows.union(known.select("stage", F.lit(0).cast("bigint"), F.lit(0).cast("bigint")))
+    return rows.groupBy("stage").agg(F.sum("f").alias("findings"), F.sum("n").alias("milestones"))

@@ -312,11 +312,24 @@ def time_to_close_quantiles(spark: SparkSession, data_dir: str, timeframe="month
 def revenue_forecast(
     spark: SparkSession, data_dir: str, horizon: int = 3, region=None, practice=None, by: str | None = None
 ) -> DataFrame:
-    """Monthly revenue of the next `horizon` months after the last closing
-    month, from trend and seasonality of the clean closings; one series per
+    """Monthly revenue of the `horizon` months after the last finished one, from trend and seasonality of the clean closings; one series per
     value of `by` ('region' or 'practice') when given."""
-    sliced = _sliced(load_dataset(spark, data_dir), region, practice)
+    ds = load_dataset(spark, data_dir)
+    sliced = _sliced(ds, region, practice)
     keys = [by] if by else []
     if by:
         sliced = sliced.where(F.col(by).isNotNull())
-    return forecast.forecast_revenue(forecast.monthly_revenue(sliced, keys), horizon, keys=keys)
+    history = forecast.whole_months(forecast.monthly_revenue(sliced, keys), ds.anchor)
+    return forecast.forecast_revenue(history, horizon, keys=keys)
+
+
+def revenue_by_status(spark: SparkSession, data_dir: str, timeframe="month", region=None, practice=None) -> DataFrame:
+    """Revenue of the period and the one before it per exact status, and the
+    fees of engagements that are still active, whatever the timeframe."""
+    ds = load_dataset(spark, data_dir)
+    return breakdowns.revenue_by_status(periods.with_bounds(_sliced(ds, region, practice), ds.bounds(timeframe)))
+
+
+def milestone_date_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Milestone rows without a valid date, per stage, before any exclusion."""
+    return quality.undated_milestones(exports.type_milestones(exports.read_table(spark, data_dir, "milestones")))

@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,7 +28,7 @@ from ..functions.labels import slug, slug_text
 from ..operators import breakdowns, kpis, periods, stages, trends
 from ..schema import CANCELLED, CLIENT_SIZES, CLOSED, FEE_TYPE, LEVELS, TIMEFRAMES
 from ..sources import commits
-from ..session import checkpointed, path_exists
+from ..session import checkpointed
 from .dataset import Dataset, load_dataset
 
 KEYS = ["report_name", "timeframe"]
@@ -75,18 +75,20 @@ def validate_requests(requests: DataFrame) -> DataFrame:
 
 
 def specs_from_requests(requests: DataFrame) -> DataFrame:
-    """Distinct valid reports. Requests whose names are equal share a report,
-    computed with the parameters of the earliest request of that name."""
+    """Distinct valid reports: one for each timeframe, region and practice that
+    select rows differently.
+
+    Names ignore case and punctuation, so 'EMEA' and 'emea' share one. The
+    variant asked for most keeps the plain name; the others are stored under the
+    name and a checksum of their parameters.
+    """
     v = validate_requests(requests).where("valid").join(requests.select("request_id", "timeframe", "region", "practice"), "request_id")
-    first = v.groupBy("report_name").agg(
-        F.min_by(F.struct("timeframe", "region", "practice"), F.col("request_id")).alias("p")
-    )
-    return first.select(
-        "report_name",
-        F.col("p.timeframe").alias("timeframe"),
-        _slice_value(F.col("p.region")).alias("region"),
-        _slice_value(F.col("p.practice")).alias("practice"),
-    )
+    params = [F.col("timeframe"), _slice_value(F.col("region")).alias("region"), _slice_value(F.col("practice")).alias("practice")]
+    asked = v.select("report_name", *params).groupBy("report_name", "timeframe", "region", "practice").agg(F.count("*").alias("n"))
+    order = Window.partitionBy("report_name").orderBy(F.desc("n"), "region", "practice")
+    variant = F.concat_ws("-", "report_name", F.lower(F.hex(F.crc32(F.to_json(F.struct("region", "practice")).cast("binary")))))
+    name = F.when(F.row_number().over(order) == 1, F.col("report_name")).otherwise(variant)
+    return asked.select(name.alias("report_name"), "timeframe", "region", "practice")
 
 
 def single_spec(spark: SparkSession, timeframe: str, region: str | None, practice: str | None) -> DataFrame:
@@ -438,25 +440,30 @@ def batch_report_export(
     data_dir: str,
     report_date: dt.date | None = None,
     out_dir: str | None = None,
-    batch_id: str = "batch",
+    batch_id: str | None = None,
 ) -> DataFrame:
     """Serve all report requests: quarantine invalid ones, export each
     distinct report once in one pass, record the outcome per request.
 
-    Reports already published by an earlier attempt of the same `batch_id`
-    are not exported again, so a stopped batch resumes where it stopped.
+    Every call is a new batch unless `batch_id` names an earlier one. Reports
+    already published under that id are not exported again, so a stopped batch
+    resumes where it stopped.
     """
     from ..session import work_dir
     from ..sources.exports import read_table
 
     out_dir = out_dir or work_dir(spark, "reports")
+    batch_id = batch_id or commits.new_run_id()
     requests = read_table(spark, data_dir, "report_requests")
     checked = validate_requests(requests)
-    quarantine = f"{out_dir.rstrip('/')}/_rejected/batch_id={batch_id}"
-    if not path_exists(spark, quarantine):  # a resumed batch keeps its first quarantine
+    published = commits.commits(spark, out_dir).where(F.col("batch_id") == batch_id)
+    rejected = f"{out_dir.rstrip('/')}/_rejected"
+    if not commits.commits(spark, rejected).where(F.col("batch_id") == batch_id).take(1):  # a resumed batch keeps its first
+        quarantine = f"{rejected}/batch_id={batch_id}/attempt={commits.new_run_id()}"
         checked.where(~F.col("valid")).join(requests, "request_id").write.parquet(quarantine)
+        commits.publish_one(spark, rejected, "requests", quarantine, batch_id)
     ds = load_dataset(spark, data_dir)
-    done = commits.commits(spark, out_dir).where(F.col("batch_id") == batch_id).select(F.col("item").alias("report_name"))
+    done = published.select(F.col("item").alias("report_name"))
     todo = specs_from_requests(requests).join(done, "report_name", "left_anti")
     report_date = report_date or ds.anchor.first()["anchor_date"] or dt.date.today()
     if todo.take(1):

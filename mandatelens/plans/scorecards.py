@@ -60,10 +60,14 @@ def monthly_kpi_history(spark: SparkSession, data_dir: str, region=None, practic
     calendar = span.select(
         F.explode(
             F.concat(
-                F.transform(
-                    F.sequence(F.trunc("_first", "month"), F.trunc(last_full, "month"), F.expr("INTERVAL 1 MONTH")),
-                    lambda m: F.last_day(m),
-                ),
+                # Empty if all data lies in the anchor's month.
+                F.when(
+                    F.trunc("_first", "month") <= F.trunc(last_full, "month"),
+                    F.transform(
+                        F.sequence(F.trunc("_first", "month"), F.trunc(last_full, "month"), F.expr("INTERVAL 1 MONTH")),
+                        lambda m: F.last_day(m),
+                    ),
+                ).otherwise(F.array().cast("array<date>")),
                 F.array(F.col("anchor_date")),
             )
         ).alias("as_of")
@@ -88,7 +92,8 @@ def monthly_kpi_history(spark: SparkSession, data_dir: str, region=None, practic
 def kpi_scorecard_all_slices(spark: SparkSession, data_dir: str, timeframes=REPORT_TIMEFRAMES) -> DataFrame:
     """The six cards for every timeframe, region choice and practice choice
     ('all' included), zeros for empty slices, from one pass over the cube."""
-    cube = kpis.kpi_cube(load_dataset(spark, data_dir).engagements)
+    engagements = load_dataset(spark, data_dir).engagements
+    cube = kpis.kpi_cube(engagements)
     anchored = cube.withColumn("_anchor", F.max("d").over(Window.partitionBy()))
     # One copy of each (small) cube row per timeframe, with its bounds.
     per_tf = F.array(*[F.struct(F.lit(tf).alias("timeframe"), *periods.bounds_columns(F.col("_anchor"), tf)) for tf in timeframes])
@@ -105,12 +110,13 @@ def kpi_scorecard_all_slices(spark: SparkSession, data_dir: str, timeframes=REPO
         F.col("_r").isNotNull() & F.col("_p").isNotNull()
     ).drop("region", "practice", "_gr", "_gp").withColumnRenamed("_r", "region").withColumnRenamed("_p", "practice")
     tfs = spark.createDataFrame([(t,) for t in timeframes], "timeframe string")
-    # Selector choices are the values of the roll-up cells themselves (no
-    # further pass over the rows). The output is the full grid of choices,
-    # which is what the precomputed cards must cover; both sides are
-    # distinct-value lists of one dimension.
-    regions = cells.where(F.col("practice") == "all").select("region").distinct()
-    practices = cells.where(F.col("region") == "all").select("practice").distinct()
+    # Selector choices are the values of all clean rows, dated or not. The
+    # output is the full grid of choices, which is what the precomputed cards
+    # must cover; both sides are distinct-value lists of one dimension.
+    every = spark.createDataFrame([("all",)], "choice string")
+    regions, practices = (
+        engagements.where(F.col(c).isNotNull()).select(c).union(every).distinct() for c in ("region", "practice")
+    )
     grid = tfs.crossJoin(regions).crossJoin(practices)
     keys = ["timeframe", "region", "practice"]
     aggs = grid.join(cells, keys, "left")

@@ -11,11 +11,12 @@ Columns always bind by name, never by position.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.cells import decimal_fee, lenient_date, null_tokens, strict_date, whole_number
+from ..functions.cells import decimal_fee, is_date_or_null, lenient_date, null_tokens, strict_date, whole_number
 from ..schema import (
     ENGAGEMENT_TEXT_COLUMNS,
     MILESTONE_TEXT_COLUMNS,
@@ -40,6 +41,8 @@ def type_engagements(raw: DataFrame, tokens=MISSING_TOKENS, strict_dates: bool =
     def tok(c):
         return null_tokens(F.col(c), tokens)
 
+    if strict_dates:  # in a filter, so that no query can leave the check out
+        raw = raw.where(is_date_or_null(tok("start_date"), "start_date") & is_date_or_null(tok("close_date"), "close_date"))
     return raw.select(
         tok("engagement_id").alias("engagement_id"),
         tok("status").alias("status"),
@@ -58,6 +61,8 @@ def type_milestones(raw: DataFrame, tokens=MISSING_TOKENS, strict_dates: bool =
     def tok(c):
         return null_tokens(F.col(c), tokens)
 
+    if strict_dates:
+        raw = raw.where(is_date_or_null(tok("milestone_date"), "milestone_date"))
     return raw.select(
         tok("engagement_id").alias("engagement_id"),
         tok("milestone").alias("milestone"),
@@ -116,9 +121,14 @@ def read_csv_export(
     as many files.
     """
     opts = dict(CSV_OPTIONS, multiLine="true" if multiline else "false")
-    # Reading without a schema and without inference types every column as
-    # string and takes names from the header.
-    df = spark.read.options(**opts).option("inferSchema", "false").csv(path)
+    # Spark takes the names from one file and binds the others by position, so
+    # files are read together only if their header lines are equal. Without a
+    # schema and without inference every column is text.
+    lines = spark.read.text(path).select(F.input_file_name().alias("file"), F.monotonically_increasing_id().alias("n"), "value")
+    headers = lines.groupBy("file").agg(F.min_by("value", "n").alias("header")).groupBy("header").agg(F.collect_list("file").alias("files"))
+    groups = [r["files"] for r in headers.collect()] or [path]
+    reader = spark.read.options(**opts).option("inferSchema", "false")
+    df = reduce(DataFrame.unionByName, (reader.csv(files).select(*columns, "row_seq") for files in groups))
     return df.select(
         *[_text(c, tokens) for c in columns],
         F.col("row_seq").cast("bigint").alias("row_seq"),

@@ -6,11 +6,10 @@ import pytest
 ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 if ROOT not in sys.path:
     sys.path.insert(0, ROOT)
+# Python workers of Spark import the library too.
+os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [ROOT, os.environ.get("PYTHONPATH")]))
 
-
-def data_root() -> str:
-    """Folder holding the sf0.001, sf0.01 and sf0.1 test tables."""
-    return os.environ["TEST_DATA_DIR"]
+from data_folder import data_root
 
 
 @pytest.fixture(scope="session")

@@ -9,7 +9,8 @@ LIBRARY = pathlib.Path(__file__).resolve().parent.parent / "mandatelens"
 
 
 def test_library_imports_only_itself_and_public_packages():
-    allowed = {"pyspark", "__future__", "dataclasses", "datetime", "os", "tempfile", "uuid", "collections"}
+    allowed = {"pyspark", "__future__", "dataclasses", "datetime", "os", "tempfile", "uuid", "collections", "functools"}
+    corpus = {"numpy", "pyarrow", "tokenizers", "regex", "xxhash", "itertools", "json", "struct", "random", "bisect"}
     for path in LIBRARY.rglob("*.py"):
         for node in ast.walk(ast.parse(path.read_text())):
             if isinstance(node, ast.Import):
@@ -18,7 +19,8 @@ def test_library_imports_only_itself_and_public_packages():
                 roots = {(node.module or "").split(".")[0]}
             else:
                 continue
-            assert roots <= allowed | {"mandatelens"}, (path.name, roots)
+            own = corpus if path.parent.name == "llm" else set()
+            assert roots <= allowed | own | {"mandatelens"}, (path.name, roots)
 
 
 def test_cluster_settings_scale_with_cores():

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from conftest import data_root
+from data_folder import data_root
 from mandatelens.plans import dashboard as D
 from mandatelens.plans import scorecards as S
 

@@ -6,7 +6,7 @@ import os
 import pytest
 
 from compare import assert_same
-from conftest import data_root
+from data_folder import data_root
 from mandatelens.plans import changes, dashboard, dataset, report, scorecards
 from mandatelens.plans.changes_sql import changes_reference_sql
 from mandatelens.plans.dashboard_sql import dashboard_reference_sql

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import rows_of
-from conftest import data_root
+from data_folder import data_root
 from mandatelens.plans import dashboard as D
 from mandatelens.plans import report as R
 from mandatelens.plans.dataset import load_dataset
@@ -107,12 +107,14 @@ def test_batch_exports_each_report_once_and_resumes(spark, small, tmp_path):
     first = R.batch_report_export(spark, small, out_dir=out, batch_id="b1").collect()
     names = {r.report_name for r in first if r.status == "written"}
     published = commits.commits(spark, out).where("batch_id = 'b1'")
-    assert published.count() == len(names)
-    assert {r.item for r in published.collect()} == names
+    # Requests whose slices differ only in spelling share a name, not a report.
+    reports = {r.report_name for r in R.specs_from_requests(spark.read.parquet(f"{small}/report_requests.parquet")).collect()}
+    assert sorted(r.item for r in published.collect()) == sorted(reports)
+    assert names <= reports
     assert all(r.report_name is None for r in first if r.status == "rejected")
     rejected = spark.read.parquet(f"{out}/_rejected").where("batch_id = 'b1'").count()
     assert rejected == sum(1 for r in first if r.status == "rejected")
     again = R.batch_report_export(spark, small, out_dir=out, batch_id="b1").collect()
     assert spark.read.parquet(f"{out}/_rejected").where("batch_id = 'b1'").count() == rejected
-    assert commits.commits(spark, out).where("batch_id = 'b1'").count() == len(names)  # nothing redone
+    assert commits.commits(spark, out).where("batch_id = 'b1'").count() == len(reports)  # nothing redone
     assert rows_of(first) == rows_of(again)

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from data_folder import data_root
 from mandatelens.operators import forecast, periods
 from mandatelens.plans.dataset import load_dataset
 
@@ -55,3 +55,11 @@ def test_forecast_per_region(spark):
     assert {r.region for r in rows} == regions
     assert len(rows) == 2 * len(regions)
     assert all(r.forecast_revenue >= 0 for r in rows)
+
+
+def test_forecast_ignores_an_unfinished_month_and_keeps_old_ones(spark):
+    months = [(dt.date(2020 + k // 12, k % 12 + 1, 1), 100.0) for k in range(48)] + [(dt.date(2024, 1, 1), 4.0)]
+    hist = spark.createDataFrame(months, "month date, revenue double")
+    until = spark.createDataFrame([(dt.date(2024, 1, 2),)], "anchor_date date")
+    rows = forecast.forecast_revenue(forecast.whole_months(hist, until), 2).orderBy("horizon").collect()
+    assert [(r.month_start, round(r.forecast_revenue, 6)) for r in rows] == [(dt.date(2024, 1, 1), 100.0), (dt.date(2024, 2, 1), 100.0)]
