@@ -22,6 +22,7 @@ CELLS = 256  # per shard
 LARGE = 64  # a group is large above 1/64 of a shard in any measure
 SLICES = 8  # pieces of a shard's size into which larger groups are cut
 MEASURES = ["bytes", "tokens", "rows"]
+WEIGHTS = np.array([4.0, 1.0, 1.0])  # bytes are to be nearest to equal
 
 
 def place(sizes: np.ndarray, shards: int) -> list[int]:
@@ -30,7 +31,7 @@ def place(sizes: np.ndarray, shards: int) -> list[int]:
     left = np.full((shards, share.shape[1]), 1 / shards)
     placed = [0] * len(share)
     for i in np.argsort(-share.max(axis=1), kind="stable"):
-        placed[i] = int(np.argmax(left @ share[i]))
+        placed[i] = int(np.argmax(left @ (WEIGHTS * share[i])))
         left[placed[i]] -= share[i]
     return placed
 
