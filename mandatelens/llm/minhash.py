@@ -11,8 +11,8 @@ large group of near copies never becomes all of its pairs:
 
 1. Each document is compared with its two neighbours in every bucket, and the
    links found are contracted to components.
-2. Documents that share a bucket but not yet a component are compared if their
-   signatures agree well enough to leave a link possible.
+2. Documents that share a bucket but not yet a component are compared if longer
+   signatures, made only for documents with a candidate, leave a link possible.
 """
 
 from __future__ import annotations
@@ -28,15 +28,14 @@ from .components import connected_components
 
 SHINGLE_WORDS = 5
 BANDS, ROWS = 32, 8
-COORDINATES = 384  # those beyond the bands sharpen the estimate of a similarity
-SKETCH_LONGS = COORDINATES // 16  # four bits a coordinate
-# A pair at the least similarity agrees in this share of 4-bit coordinates at
-# least, but for about one pair in a million.
+SKETCH = 1024  # coordinates from which a similarity is estimated, two bits of each
+# Standard deviations below the expected agreement at which a pair is given up:
+# about one pair in a million at the least similarity.
 SLACK = 4.8
-FEATURES = "n long, set_key binary, bands array<long>, sketch array<long>"
+FEATURES = "n long, set_key binary, bands array<long>"
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-_SHIFTS = np.arange(COORDINATES, dtype=np.uint32)[:, None]
+_CACHED = 98_304  # values that fit the processor's cache
 
 
 def shingle_set(text: bytes | None) -> np.ndarray:
@@ -55,14 +54,16 @@ def shingle_set(text: bytes | None) -> np.ndarray:
     return np.unique(out)
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
+def signature(shingles: np.ndarray, coordinates: int) -> np.ndarray:
     """Circulant MinHash of a non-empty set: coordinate k is the least value of
     the second permutation, shifted by k, over the scattered shingles."""
     x = (shingles >> np.uint64(32)).astype(np.uint32)
     x = (x ^ (x >> np.uint32(15))) * np.uint32(0x2C1B3C6D)  # first permutation
-    least = np.full(COORDINATES, 0xFFFFFFFF, np.uint32)
-    for start in range(0, len(x), 256):  # blocks that stay in the cache
-        y = x[None, start : start + 256] - _SHIFTS
+    shifts = np.arange(coordinates, dtype=np.uint32)[:, None]
+    least = np.full(coordinates, 0xFFFFFFFF, np.uint32)
+    step = _CACHED // coordinates
+    for start in range(0, len(x), step):
+        y = x[None, start : start + step] - shifts
         y ^= y >> np.uint32(16)  # second permutation
         y *= np.uint32(0x85EBCA6B)
         y ^= y >> np.uint32(13)
@@ -72,36 +73,39 @@ def signature(shingles: np.ndarray) -> np.ndarray:
 
 
 def _features(texts: pa.Array) -> pa.Array:
-    sizes, keys, bands, sketches = [], [], [], []
+    sizes, keys, bands = [], [], []
     for text in texts.cast(pa.binary()).to_pylist():
         shingles = shingle_set(text)
         sizes.append(len(shingles))
         if not len(shingles):
             keys.append(None)
             bands.append(None)
-            sketches.append(None)
             continue
         keys.append(xxhash.xxh3_128_digest(shingles.tobytes()))
-        least = signature(shingles)
-        bands.append([xxhash.xxh3_64_intdigest(row.tobytes(), k) - 2**63 for k, row in enumerate(least[: BANDS * ROWS].reshape(BANDS, ROWS))])
-        nibbles = (least >> np.uint32(7)).astype(np.uint8) & 15
-        sketches.append((nibbles[::2] << 4 | nibbles[1::2]).view("<i8").tolist())
-    return pa.StructArray.from_arrays(
-        [pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(bands, pa.list_(pa.int64())), pa.array(sketches, pa.list_(pa.int64()))],
-        ["n", "set_key", "bands", "sketch"],
-    )
+        least = signature(shingles, BANDS * ROWS).reshape(BANDS, ROWS)
+        bands.append([xxhash.xxh3_64_intdigest(row.tobytes(), k) - 2**63 for k, row in enumerate(least)])
+    return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(bands, pa.list_(pa.int64()))], ["n", "set_key", "bands"])
+
+
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """Two bits of every coordinate of a long signature, 32 to a 64-bit integer."""
+    bits = (signature(shingles, SKETCH) >> np.uint32(7)).astype(np.uint8) & 3
+    return (bits[::4] << 6 | bits[1::4] << 4 | bits[2::4] << 2 | bits[3::4]).view("<i8")
 
 
 def _sets(texts: pa.Array) -> pa.Array:
-    return pa.array([shingle_set(t).view(np.int64) for t in texts.cast(pa.binary()).to_pylist()], pa.list_(pa.int64()))
+    sets = [shingle_set(t) for t in texts.cast(pa.binary()).to_pylist()]
+    longs = pa.list_(pa.int64())
+    return pa.StructArray.from_arrays([pa.array([s.view(np.int64) for s in sets], longs), pa.array([sketch(s) for s in sets], longs)], ["shingles", "sketch"])
 
 
-def _possible(a: str, b: str, share: float) -> str:
-    """SQL: do the 4-bit signatures of `a` and `b` agree in this share?"""
-    x = [f"({a}.sketch[{i}] ^ {b}.sketch[{i}])" for i in range(SKETCH_LONGS)]
-    folded = [f"({v} | shiftrightunsigned({v}, 1) | shiftrightunsigned({v}, 2) | shiftrightunsigned({v}, 3))" for v in x]
-    differ = " + ".join(f"bit_count({v} & {0x1111111111111111}L)" for v in folded)
-    return f"{differ} <= {int((1 - share) * COORDINATES)}"
+def _possible(a: str, b: str, percent: int) -> str:
+    """SQL: do the sketches of `a` and `b` leave this similarity possible?"""
+    agree = percent / 100 + (1 - percent / 100) / 4  # two bits also agree by chance
+    least = agree - SLACK * (agree * (1 - agree) / SKETCH) ** 0.5
+    x = [f"({a}.sketch[{i}] ^ {b}.sketch[{i}])" for i in range(SKETCH // 32)]
+    differ = " + ".join(f"bit_count(({v} | shiftrightunsigned({v}, 1)) & {0x5555555555555555}L)" for v in x)
+    return f"{differ} <= {int((1 - least) * SKETCH)}"
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -150,7 +154,7 @@ def _judged(docs: DataFrame, doc_id: str, text: str, percent: int) -> DataFrame:
 
 
 def _links(rows: DataFrame, made: DataFrame, percent: int) -> DataFrame:
-    one = made.groupBy("set_key").agg(F.min(F.struct("text_hash", "n", "bands", "sketch")).alias("s"))
+    one = made.groupBy("set_key").agg(F.min(F.struct("text_hash", "n", "bands")).alias("s"))
     one = checkpointed(one.select("set_key", "s.*"), "sets")
     member = one.select("bands", F.struct("set_key", "n", "text_hash").alias("b"), F.posexplode("bands").alias("band", "bucket"))
     order = Window.partitionBy("band", "bucket").orderBy(F.get("bands", (F.col("band") + 1) % BANDS), "b")
@@ -163,7 +167,8 @@ def _links(rows: DataFrame, made: DataFrame, percent: int) -> DataFrame:
     needed = checkpointed(needed, "needed")
     texts = rows.withColumn("text_hash", F.xxhash64("text")).select("text_hash", "text")
     texts = texts.join(needed.hint("merge"), "text_hash").dropDuplicates(["set_key"])  # grows with the corpus: never broadcast
-    sets = checkpointed(texts.select("set_key", F.arrow_udf(_sets, "array<long>")("text").alias("shingles")), "shingles")
+    made_sets = F.arrow_udf(_sets, "struct<shingles:array<long>,sketch:array<long>>")("text")
+    sets = checkpointed(texts.select("set_key", made_sets.alias("f")).select("set_key", "f.*"), "shingles")
 
     close = neighbours.where(100 * F.least("a.n", "b.n") >= percent * F.greatest("a.n", "b.n"))
     close = close.select(F.col("a.set_key").alias("a"), F.col("b.set_key").alias("b"))
@@ -171,15 +176,14 @@ def _links(rows: DataFrame, made: DataFrame, percent: int) -> DataFrame:
     groups = connected_components(first).select(F.col("node").alias("set_key"), "component")
 
     # Pairs of different components in a bucket; each pair in its first bucket.
-    members = one.join(needed.select("set_key"), "set_key").select("set_key", "n", "sketch", "bands")
-    open_ = checkpointed(_open(members, groups), "open")
-    agree = percent / 100 + (1 - percent / 100) / 16
-    share = agree - SLACK * (agree * (1 - agree) / COORDINATES) ** 0.5
+    members = one.select("set_key", "n", "bands").join(sets.select("set_key", "sketch"), "set_key").join(groups, "set_key", "left")
+    members = checkpointed(members.withColumn("component", F.coalesce("component", "set_key")), "members")
+    open_ = checkpointed(_open(members), "open")
     rest = open_.alias("x").join(
         open_.alias("y"),
         F.expr(
             "x.band = y.band AND x.bucket = y.bucket AND x.component < y.component"
-            f" AND 100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n) AND {_possible('x', 'y', share)}"
+            f" AND 100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n) AND {_possible('x', 'y', percent)}"
             " AND array_position(zip_with(x.bands, y.bands, (p, q) -> p = q), true) = x.band + 1"
         ),
     )
@@ -187,9 +191,10 @@ def _links(rows: DataFrame, made: DataFrame, percent: int) -> DataFrame:
     return first.union(_confirmed(rest, sets, percent))
 
 
-def _open(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """The members of every bucket that holds more than one component."""
-    rows = members.join(groups, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
-    rows = rows.select("*", F.posexplode("bands").alias("band", "bucket"))
+def _open(members: DataFrame) -> DataFrame:
+    """The members of every bucket that holds more than one component. Buckets
+    are searched by key alone; signatures join only what is found."""
+    rows = members.select("set_key", "component", F.posexplode("bands").alias("band", "bucket"))
     mixed = rows.groupBy("band", "bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo <> hi")
-    return rows.join(mixed.select("band", "bucket"), ["band", "bucket"], "left_semi")
+    found = rows.join(mixed.select("band", "bucket"), ["band", "bucket"], "left_semi")
+    return found.select("set_key", "band", "bucket").join(members, "set_key")

@@ -89,3 +89,11 @@ def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 90), (5, 5), (None, 3)], "a long, b long")
     found = {r.node: r.component for r in connected_components(links).collect()}
     assert found == {**{i: 0 for i in range(41)}, 90: 90, 100: 90}
+
+
+def test_sketches_agree_as_the_sets_do():
+    shared, more = np.random.default_rng(3).integers(0, 2**63, (2, 1000), dtype=np.uint64)
+    a, b = np.union1d(shared, more[:100]), np.union1d(shared, more[100:200])  # similarity 1000 / 1200
+    differ = minhash.sketch(a) ^ minhash.sketch(b)
+    differ = sum(((int(x) | int(x) >> 1) & 0x5555555555555555).bit_count() for x in differ.view(np.uint64))
+    assert abs(1 - differ / minhash.SKETCH - (1000 / 1200 + 200 / 1200 / 4)) < 0.05
