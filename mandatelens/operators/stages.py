@@ -6,12 +6,10 @@ engagement id equals a cohort id (null-safe), each row once even if the id
 repeats in the cohort, whatever the milestones' own dates.
 
 Milestones hold one long-running programme with about a tenth of all rows.
-So the funnel and the stage durations do not join raw milestone rows to the
-cohort: they first reduce the milestones to one row of facts per engagement
-(per stage: candidate sum and count, first dated row) with an aggregation
-that runs partially in every task, which collapses that programme to a few
-rows per task. Only then are the facts joined to the distinct cohort ids,
-so the join moves one row per engagement. Because the facts are sums,
+The funnel and the stage durations first keep the milestones of the cohort,
+then reduce them to one row of facts per engagement (per stage: candidate sum
+and count, first dated row) with an aggregation that runs partially in every
+task, which collapses that programme to a few rows per task. Because the facts are sums,
 counts and "first row" minima, they combine exactly over any set of
 engagements, and the same plan computes one report or many (`keys`).
 """

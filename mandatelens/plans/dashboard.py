@@ -249,7 +249,7 @@ def status_breakdown(spark: SparkSession, data_dir: str, region=None, practice=N
 
 def _cohort_facts(ds: Dataset, timeframe, region, practice) -> DataFrame:
     c = stages.cohort(_rows(ds, timeframe, region, practice))
-    return stages.cohort_facts(stages.cohort_ids(c), stages.milestone_facts(ds.milestones))
+    return stages.milestone_facts(stages.cohort_milestones(ds.milestones, c))
 
 
 def cohort_milestones(spark: SparkSession, data_dir: str, timeframe="month", region=None, practice=None) -> DataFrame:
@@ -284,7 +284,7 @@ def stage_avg_duration(spark: SparkSession, data_dir: str, timeframe="month", re
 def stage_avg_duration_strict(spark: SparkSession, data_dir: str, timeframe="month", region=None, practice=None) -> DataFrame:
     ds = load_dataset(spark, data_dir)
     c = stages.cohort(_rows(ds, timeframe, region, practice))
-    return stages.stage_avg_duration_strict(c, stages.milestone_facts(ds.milestones))
+    return stages.stage_avg_duration_strict(c, stages.milestone_facts(stages.cohort_milestones(ds.milestones, c)))
 
 
 # ------------------------------------------------------------------- trends

@@ -12,6 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import periods, quality
 from ..sources import exports
@@ -61,17 +62,18 @@ def load_dataset(spark: SparkSession, data_dir: str, strict_dates: bool = False)
     folder, or over the published output of the start-up job when `data_dir`
     holds one (typed tables: no re-typing, and date filters apply to real
     date columns)."""
-    from ..session import path_exists
-    from ..sources import commits
-
-    if not strict_dates and path_exists(spark, commits.commit_dir(data_dir)):
+    if not strict_dates and _startup_paths(spark, data_dir):
         return read_startup(spark, data_dir)
+    return load_exports(spark, data_dir, strict_dates)
+
+
+def load_exports(spark: SparkSession, data_dir: str, strict_dates: bool = False) -> Dataset:
+    """Dataset over the exports of a folder, whatever else it holds."""
     eng = exports.type_engagements(exports.read_table(spark, data_dir, "engagements"), strict_dates=strict_dates)
     ms = exports.type_milestones(exports.read_table(spark, data_dir, "milestones"), strict_dates=strict_dates)
     return build_dataset(eng, ms)
 
 
-
 STARTUP_TABLES = ("raw_engagements", "raw_milestones", "engagements", "milestones", "quality_findings", "anchor")
 
 
@@ -98,14 +100,19 @@ def write_startup(ds: Dataset, out_dir: str, run_id: str | None = None) -> str:
     return run
 
 
+def _startup_paths(spark: SparkSession, out_dir: str) -> dict[str, str]:
+    """The current path of each published start-up table. Other jobs may have
+    commit records in the same folder; they don't count."""
+    from ..sources import commits
+
+    items = [f"startup/{t}" for t in STARTUP_TABLES]
+    return {r["item"]: r["path"] for r in commits.latest(spark, out_dir).where(F.col("item").isin(items)).collect()}
+
+
 def read_startup(spark: SparkSession, out_dir: str) -> Dataset:
     """The current published start-up output as a Dataset of stored tables,
     for jobs that should not re-derive the clean tables from the exports."""
-    from pyspark.sql import functions as F
-
-    from ..sources import commits
-
-    latest = {r["item"]: r["path"] for r in commits.latest(spark, out_dir).where(F.col("item").startswith("startup/")).collect()}
+    latest = _startup_paths(spark, out_dir)
     missing = [t for t in STARTUP_TABLES if f"startup/{t}" not in latest]
     if missing:
         raise FileNotFoundError(f"no published start-up output in {out_dir} (missing {missing})")
@@ -127,5 +134,5 @@ def startup_job(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     from ..session import work_dir
 
     out_dir = out_dir or work_dir(spark, "startup")
-    write_startup(load_dataset(spark, data_dir), out_dir)
+    write_startup(load_exports(spark, data_dir), out_dir)
     return read_startup(spark, out_dir).engagements
