@@ -6,15 +6,22 @@ of a table. A vector also goes into the buckets that take the second-closest
 axis of some hashes (multiprobe). Two vectors at a cosine of 0.95 share a bucket
 in a table with a chance of 0.78, so eight tables miss one pair in 200,000.
 
-Neighbours in a bucket are candidates, and their cosine is computed in double
-precision. That gives the components. As every link lies within a component, the
-links are then counted over all of its vectors. Large components are cut into
-blocks that meet pair by pair, so no task holds a whole one, and a task returns
-counts instead of pairs.
+All vectors that share a bucket are compared, by their cosine in double precision,
+but in steps, so that a large group of near copies never becomes all of its pairs:
+
+1. Neighbours in a bucket are compared, and the links are contracted to components.
+2. In every bucket that still holds several components, their members are compared
+   with those of the others. That gives the final components.
+3. As every link lies within a component, the links are counted over all of its
+   vectors.
+
+Large buckets and components are cut into blocks that meet pair by pair, so no task
+holds a whole one, and a task returns components or counts instead of pairs.
 """
 
 from __future__ import annotations
 
+import math
 from itertools import product
 
 import numpy as np
@@ -26,7 +33,7 @@ from ..session import checkpointed
 from .components import connected_components
 
 TABLES, HASHES = 8, 3
-BLOCK = 1024  # vectors of a component on either side of a task
+BLOCK = 1024  # vectors of a component or bucket on either side of a task
 
 
 def hadamard(x: np.ndarray) -> np.ndarray:
@@ -106,6 +113,69 @@ def _count_links(least: float):
     return count
 
 
+def _smallest_reached(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The smallest of `n` nodes that each one reaches by the links `a`-`b`."""
+    label = np.arange(n)
+    while True:
+        low = np.minimum(label[a], label[b])
+        new = label.copy()
+        np.minimum.at(new, a, low)
+        np.minimum.at(new, b, low)
+        new = new[new]
+        if (new == label).all():
+            return label
+        label = new
+
+
+def _join_components(least: float):
+    def join(task: pa.Table) -> pa.Table:
+        x, side, component = _matrix(task["v"]), task["side"].to_numpy(), task["component"].to_numpy()
+        cell = task["cell"].to_numpy()
+        order = np.lexsort((side, cell))
+        found = [np.empty((2, 0), np.int64)]
+        for at in np.split(order, np.flatnonzero(np.diff(cell[order])) + 1):
+            first, second = at[side[at] == side[at[0]]], at[side[at] == side[at[-1]]]
+            close = x[first] @ x[second].T >= least
+            a, b = np.nonzero(close & (component[first][:, None] != component[second]))
+            if len(a):
+                names, ends = np.unique(np.concatenate([component[first[a]], component[second[b]]]), return_inverse=True)
+                found.append(np.stack([names, names[_smallest_reached(len(names), *np.split(ends, 2))]]))
+        a, b = np.concatenate(found, axis=1)
+        return pa.table({"a": a[a != b], "b": b[a != b]})
+
+    return join
+
+
+def _links_across(member: DataFrame, groups: DataFrame, unit: DataFrame, least: float) -> DataFrame:
+    """Links `(a, b)` between the components that meet in a bucket, as many as it
+    takes to join them.
+
+    In a bucket of several blocks, the largest component has blocks of its own,
+    which meet only those of the others."""
+    rows = member.select("vec_id", "width", "bucket").join(groups.withColumnRenamed("node", "vec_id"), "vec_id", "left")
+    rows = rows.withColumn("component", F.coalesce("component", "vec_id"))
+    parts = rows.groupBy("width", "bucket", "component").agg(F.count("*").alias("part"))
+    held = parts.groupBy("width", "bucket").agg(F.sum("part").alias("n"), F.max(F.struct("part", "component")).alias("main"))
+    # Two vectors are neighbours, so they have met.
+    held = held.where("n > 2 AND n > main.part").select("width", "bucket", "n", F.col("main.part").alias("part"), F.col("main.component").alias("main"))
+    rows = rows.join(held, ["width", "bucket"])
+
+    # The blocks of the others have the first numbers.
+    rows = rows.withColumn("others", F.ceil((F.col("n") - F.col("part")) / BLOCK))
+    rows = rows.withColumn("all", F.when(F.col("n") <= BLOCK, 1).otherwise(F.col("others") + F.ceil(F.col("part") / BLOCK)))
+    spread = F.xxhash64("vec_id")
+    side = F.when(F.col("all") == 1, 0).when(F.col("component") != F.col("main"), F.pmod(spread, "others")).otherwise(F.col("others") + F.pmod(spread, F.col("all") - F.col("others")))
+    rows = rows.withColumn("side", side.cast("int"))
+    meets = F.when(F.col("side") < F.col("others"), F.col("all")).otherwise(F.col("others"))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), (meets - 1).cast("int"))))
+    rows = rows.withColumn("cell", F.xxhash64("bucket", F.least("side", "other"), F.greatest("side", "other")))
+    # Small buckets share a task.
+    tasks = math.ceil(unit.count() * TABLES * 2**HASHES / (2 * BLOCK))
+    task = F.when(F.col("all") == 1, F.pmod("cell", F.lit(max(1, tasks)))).otherwise(F.col("cell"))
+    rows = rows.select("vec_id", "width", "component", "side", "cell", task.alias("task")).join(unit, "vec_id").drop("vec_id")
+    return rows.groupBy("width", "task").applyInArrow(_join_components(least), "a long, b long")
+
+
 def near_duplicate_vectors(rows: DataFrame, vec_id: str = "vec_id", vector: str = "embedding", least: float = 0.95) -> DataFrame:
     """`(vec_id, n_links, component_id, kept)`, one row for each of `rows`.
 
@@ -125,6 +195,9 @@ def near_duplicate_vectors(rows: DataFrame, vec_id: str = "vec_id", vector: str
     pairs = pairs.join(unit.select(F.col("vec_id").alias("a"), F.col("v").alias("va")), "a").join(unit.select(F.col("vec_id").alias("b"), F.col("v").alias("vb")), "b")
     cosine = F.aggregate(F.zip_with("va", "vb", lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
     groups = checkpointed(connected_components(pairs.where(cosine >= least).select("a", "b")), "groups")
+    across = checkpointed(_links_across(member, groups, unit, least), "across")
+    if not across.isEmpty():
+        groups = checkpointed(connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(across)), "groups")
 
     sizes = groups.groupBy("component").agg(F.count("*").alias("size"))
     sized = groups.join(sizes, "component")

@@ -85,6 +85,21 @@ def test_blocks_of_a_large_group_count_every_link(spark, monkeypatch):
     assert {(r.n_links, r.component_id) for r in vectors.near_duplicate_vectors(table).collect()} == {(29, 0)}
 
 
+@pytest.mark.parametrize("block", [1024, 64])
+def test_few_links_in_a_dense_cluster_are_all_found(spark, monkeypatch, block):
+    monkeypatch.setattr(vectors, "BLOCK", block)
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=32) / 32**0.5 + rng.normal(size=(600, 32)) * 0.33 / 32**0.5  # most cosines are 0.84 to 0.92
+    x[300:340] = x[:40] + rng.normal(size=(40, 32)) * 0.2 / 32**0.5
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    links = x @ x.T >= 0.95
+    expected = components(len(x), lambda i, j: links[i, j])
+    assert 40 < len(set(expected)) < 600
+    table = spark.createDataFrame(list(enumerate(x.tolist())), "vec_id long, embedding array<double>")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in vectors.near_duplicate_vectors(table).collect()}
+    assert found == {i: (links[i].sum() - 1, expected[i]) for i in range(len(x))}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 90), (5, 5), (None, 3)], "a long, b long")
     found = {r.node: r.component for r in connected_components(links).collect()}
