@@ -69,6 +69,37 @@ def initial_state(base: DataFrame) -> DataFrame:
     )
 
 
+def newer_lines(state: DataFrame, base: DataFrame) -> DataFrame:
+    """The export lines of `base` that a stored `state` doesn't hold yet: those
+    of new ids, and those later by row_seq than the stored line of their id."""
+    stored = state.select("engagement_id", F.col("row_seq").alias("_stored"))
+    joined = base.join(stored, "engagement_id", "left")
+    return joined.where(F.col("_stored").isNull() | (F.col("row_seq") > F.col("_stored"))).drop("_stored")
+
+
+def merge_lines(state: DataFrame, lines: DataFrame) -> DataFrame:
+    """Put newer export `lines`, one per id, into a stored `state`.
+
+    What a change has set stays, as changes win over export lines whenever they
+    are merged; a deleted id stays deleted."""
+    s = state.alias("s")
+    e = lines.alias("e")
+    joined = s.join(e, F.col("s.engagement_id") == F.col("e.engagement_id"), "full_outer")
+    found = F.col("e.engagement_id").isNotNull()
+
+    def pick(name: str) -> Column:
+        taken = found & F.col("s.change_seq").isNull() if name in CHANGED_COLUMNS else found
+        return F.when(taken, F.col(f"e.{name}")).otherwise(F.col(f"s.{name}")).alias(name)
+
+    return joined.select(
+        F.coalesce(F.col("s.engagement_id"), F.col("e.engagement_id")).alias("engagement_id"),
+        *[pick(n) for n in ENGAGEMENT_COLUMNS[1:]],
+        F.col("s.updated_at").alias("updated_at"),
+        F.col("s.change_seq").alias("change_seq"),
+        F.coalesce(F.col("s.deleted"), F.lit(False)).alias("deleted"),
+    )
+
+
 def merge_changes(state: DataFrame, changes: DataFrame) -> DataFrame:
     """Apply per-id latest `changes` to a stored `state`.
 

@@ -3,10 +3,10 @@
 The current-state table and the history table are stored as versions: each
 run writes a new folder and publishes it with a commit record that also
 holds the feed position applied so far (the largest `row_seq` of the change
-feed). A rerun reads the last published version and applies only records
-past that position, so a run stopped before publishing is simply redone, a
-run on an unchanged feed leaves the table as it is, and no change is
-applied twice.
+feed). A rerun reads the last published version, takes over export lines that
+are new since, and applies only records past that position. So a run stopped
+before publishing is simply redone, a run on an unchanged export and feed leaves
+the table as it is, and no change is applied twice.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import changes, kpis
-from ..session import work_dir
+from ..session import checkpointed, work_dir
 from ..sources import commits, exports
 from .dataset import build_dataset
 
@@ -41,22 +41,26 @@ def _publish_version(df: DataFrame, out_dir: str, item: str, position: int) -> s
 
 
 def update_state(spark: SparkSession, typed_engagements: DataFrame, typed_updates: DataFrame, out_dir: str, item: str = "engagement_state") -> DataFrame:
-    """Bring the stored current-state table up to date with the feed and
-    return the stored state (tombstones included)."""
+    """Bring the stored current-state table up to date with the export and the
+    feed, and return the stored state (tombstones included)."""
     path, position = _last_version(spark, out_dir, item)
+    base = changes.base_rows(typed_engagements)
     if path is None:
-        state = changes.initial_state(changes.base_rows(typed_engagements))
-        new = typed_updates
+        state, position = changes.initial_state(base), -1
+        new, stale = typed_updates, True
     else:
         state = spark.read.parquet(path)
         new = typed_updates.where(F.col("row_seq") > F.lit(position))
+        lines = changes.newer_lines(state, base)
+        stale = not lines.isEmpty()
+        if stale:
+            state = changes.merge_lines(state, lines)
     top = new.agg(F.max("row_seq").alias("p")).first()["p"]
-    if top is None:
-        if path is None:
-            path = _publish_version(state, out_dir, item, -1)
-        return spark.read.parquet(path)
-    merged = changes.merge_changes(state, changes.latest_changes(new))
-    return spark.read.parquet(_publish_version(merged, out_dir, item, int(top)))
+    if top is not None:
+        state, position = changes.merge_changes(state, changes.latest_changes(new)), int(top)
+    elif not stale:
+        return state
+    return spark.read.parquet(_publish_version(state, out_dir, item, position))
 
 
 def engagement_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -69,9 +73,9 @@ def engagement_upsert(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def update_history(spark: SparkSession, typed_engagements: DataFrame, typed_updates: DataFrame, out_dir: str, item: str = "engagement_history") -> DataFrame:
     """Bring the stored history up to date: only engagements with records past
-    the stored feed position get their versions rebuilt (a late record can
-    fall between versions already written, so an id's history is rebuilt
-    whole from its own records)."""
+    the stored feed position, or whose export line isn't the stored first version,
+    get their versions rebuilt (a late record can fall between versions already
+    written, so an id's history is rebuilt whole from its own records)."""
     path, position = _last_version(spark, out_dir, item)
     if path is None:
         hist = changes.status_history(typed_engagements, typed_updates)
@@ -80,15 +84,19 @@ def update_history(spark: SparkSession, typed_engagements: DataFrame, typed_upda
     stored = spark.read.parquet(path)
     new = typed_updates.where(F.col("row_seq") > F.lit(position))
     top = new.agg(F.max("row_seq").alias("p")).first()["p"]
-    if top is None:
+    base = changes.base_rows(typed_engagements).alias("e")
+    first = stored.where("version = 0 AND valid_from IS NULL").alias("s")
+    same = [F.col(f"e.{n}").eqNullSafe(F.col(f"s.{n}")) for n in changes.CHANGED_COLUMNS]
+    moved = base.join(first, [F.col("e.engagement_id") == F.col("s.engagement_id"), *same], "left_anti")
+    ids = checkpointed(new.select("engagement_id").union(moved.select("engagement_id")).distinct(), "history-ids")
+    if ids.isEmpty():
         return stored
-    ids = new.select("engagement_id").distinct()
     rebuilt = changes.status_history(
         typed_engagements.join(ids, "engagement_id", "left_semi"),
         typed_updates.join(ids, "engagement_id", "left_semi"),
     )
     merged = stored.join(ids, "engagement_id", "left_anti").unionByName(rebuilt)
-    return spark.read.parquet(_publish_version(merged, out_dir, item, int(top)))
+    return spark.read.parquet(_publish_version(merged, out_dir, item, int(top if top is not None else position)))
 
 
 def engagement_status_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -108,11 +108,19 @@ def start_engagement_state(
 ) -> StreamingQuery:
     """Keep the current engagement table up to date as change records arrive.
 
-    The export lines are the starting state (published once); each batch
-    merges its per-id latest changes into the stored state."""
+    The export lines are the starting state; a later start first takes over
+    those that are new since. Each batch merges its per-id latest changes into
+    the stored state."""
     spark = typed_engagements.sparkSession
-    if commits.latest_path(spark, out_dir, STATE_ITEM) is None:
-        base = changes.initial_state(changes.base_rows(typed_engagements))
+    base = changes.base_rows(typed_engagements)
+    stored = commits.latest_path(spark, out_dir, STATE_ITEM)
+    if stored is None:
+        base = changes.initial_state(base)
+    else:
+        state = spark.read.parquet(stored)
+        lines = changes.newer_lines(state, base)
+        base = None if lines.isEmpty() else changes.merge_lines(state, lines)
+    if base is not None:
         path = f"{out_dir.rstrip('/')}/{STATE_ITEM}/base-{commits.new_run_id()}"
         base.write.parquet(path)
         commits.publish_one(spark, out_dir, STATE_ITEM, path, batch_id="base")

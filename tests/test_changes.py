@@ -9,13 +9,14 @@ from mandatelens.sources import exports
 T = dt.datetime
 
 
-def _eng(spark):
+def _eng(spark, more=()):
     rows = [
         ("A", "Open", "2024-01-01", None, "10", "EMEA", "UK", "Tech", "VP", "Small", "P1", 1),
         ("A", "Open", "2024-01-01", None, "11", "EMEA", "UK", "Tech", "VP", "Small", "P1", 2),
         ("B", "Open", "2024-02-01", None, "20", "APAC", "JP", "Tech", "VP", "Small", "P2", 3),
         ("C", "Closed", "2024-02-01", "2024-03-01", "30", "APAC", "JP", "Tech", "VP", "Small", "P3", 4),
         (None, "Open", "2024-02-01", None, "5", "APAC", "JP", "Tech", "VP", "Small", "P3", 5),
+        *more,
     ]
     schema = ("engagement_id string, status string, start_date string, close_date string, fee_kEUR string, region string, "
               "country string, practice string, level string, client_size string, lead_partner string, row_seq bigint")
@@ -61,6 +62,22 @@ def test_incremental_equals_whole_and_rerun_is_stable(spark, tmp_path):
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, state.collect()))
 
 
+# Made-up lines of a later export: of a changed, a deleted, a feed-only, an unchanged and a new id.
+LATER = [(i, "Open", "2024-03-01", None, "50", "EMEA", "FR", "Tech", "VP", "Large", "P7", 10 + n) for n, i in enumerate("ABDCE")]
+
+
+def test_stored_tables_take_lines_of_a_later_export(spark, tmp_path):
+    feed = _upd(spark, [r for r in FEED if r[0] != "C"])
+    some, full = _upd(spark, [r for r in FEED if r[0] != "C" and r[7] <= 2]), _eng(spark, LATER)
+    rows = lambda df: sorted(map(tuple, df.collect()), key=repr)
+    for seen in (feed, some):  # the feed stays as it is, or grows too
+        out = str(tmp_path / f"out{seen is feed}")
+        jobs.update_state(spark, _eng(spark), seen, out)
+        jobs.update_history(spark, _eng(spark), seen, out)
+        assert rows(changes.current_rows(jobs.update_state(spark, full, feed, out))) == rows(changes.upsert(full, feed))
+        assert rows(jobs.update_history(spark, full, feed, out)) == rows(changes.status_history(full, feed))
+
+
 def test_history_versions(spark):
     hist = changes.status_history(_eng(spark), _upd(spark, FEED))
     by = {}

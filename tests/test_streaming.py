@@ -52,6 +52,20 @@ def test_state_survives_restart(spark, tmp_path):
     assert rows_of(got.collect()) == rows_of(want.select(*got.columns).collect())
 
 
+def test_state_takes_lines_of_a_later_export(spark, tmp_path):
+    src, out, chk = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "chk")
+    # Made-up lines of a changed and a new engagement.
+    later = [(i, "Open", "2024-03-01", None, "50", "APAC", "JP", "Tech", "VP", "Large", "P7", n) for i, n in (("A", 5), ("E", 6))]
+    old, new = (exports.type_engagements(spark.createDataFrame(r, ENG_SCHEMA)) for r in (ENGAGEMENTS, ENGAGEMENTS + later))
+    like = spark.createDataFrame([], UPD_SCHEMA)
+    _arrive(spark, FEED[:2], UPD_SCHEMA, src, 0)
+    for eng in (old, new):
+        jobs.run_to_end(jobs.start_engagement_state(jobs.read_arrivals(spark, src, like), eng, out, chk))
+    got = jobs.engagement_state_table(spark, out)
+    want = changes.upsert(new, exports.type_updates(spark.createDataFrame(FEED[:2], UPD_SCHEMA)))
+    assert rows_of(got.collect()) == rows_of(want.select(*got.columns).collect())
+
+
 def test_findings_exactly_once_across_restart(spark, tmp_path):
     src, out, chk = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "chk")
     like = spark.createDataFrame([], ENG_SCHEMA)
