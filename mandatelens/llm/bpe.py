@@ -3,7 +3,8 @@
 For tokenizers that split at white space and drop it, the ids of a text are
 the ids of its words in order. Tasks therefore keep a table of distinct words:
 a text is split into words, a word is encoded when it is first met, and the
-ids are put back together by position. Decoding joins ids to their pieces.
+ids are put back together by position. Decoding looks ids up in an array of the
+vocabulary's pieces, which is small and the same for every worker.
 
 The table lives in the Python worker, lasts from task to task and is emptied
 when it reaches its size limit, so memory is bounded and a lost executor loses
@@ -132,8 +133,8 @@ def encode(docs: DataFrame, text: str = "text", into: str = "token_ids", tokeniz
 
 
 def decode(docs: DataFrame, ids: str = "token_ids", into: str = "decoded_text", tokenizer_path: str | None = None) -> DataFrame:
-    """`docs` with the text of each id array: every id is joined to its piece
-    and the pieces are put in a row, one space between them, as the tokenizer
+    """`docs` with the text of each id array: every id is looked up in the
+    vocabulary and the pieces are put in a row, one space between them, as the tokenizer
     library decodes a vocabulary without a decoder.
 
     Null arrays and empty arrays give an empty text; ids outside the
