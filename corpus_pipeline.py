@@ -47,9 +47,10 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The sequence and the place in it of every piece of every document. The
-    token ids of a piece are those of `packing.token_pieces`."""
-    return packing.pack(packing.token_pieces(docs.select("doc_id", "text")).select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+    """The token ids of every piece of every document, with its sequence and the
+    place in it."""
+    pieces = packing.token_pieces(docs.select("doc_id", "text")).drop("text")
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")))
 
 
 STAGES = [("quality", keep_good), ("toxicity", drop_toxic), ("near_duplicates", drop_copies), ("packing", pack)]

@@ -17,3 +17,4 @@ def test_every_stage_works_on_what_was_kept(spark):
     assert counts == sorted(counts, reverse=True) and len(set(counts)) == len(counts)
     packed = corpus_pipeline.pack(spark, docs, folder)
     assert packed.select("doc_id").distinct().count() == counts[-1]
+    assert packed.where("octet_length(ids) = 4 * length").count() == packed.count()
