@@ -3,11 +3,15 @@ the folder and returns the whole result of one operator."""
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import checkpointed
-from . import bpe, chat, minhash, packing, quality_classifier, quality_rules, sharding, token_counts, toxicity, vectors
+from . import bpe, chat, licenses, manifest, minhash, packing, quality_classifier, quality_rules, search, sharding, token_counts, toxicity, vectors
+
+COMMON_NOTICES = ("under the mit license", "apache license version 2", "cc by nc")
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -114,3 +118,38 @@ def token_counts_after_edits(docs: DataFrame) -> DataFrame:
         F.length("text").cast("long").alias("n_chars"),
         "encoded_chars",
     )
+
+
+def licence_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence labels of every document, and where its most common notices stand."""
+    rows = licenses.scan(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    common = F.filter("licenses.notices", lambda x: x["phrase"].isin(*COMMON_NOTICES))
+    rows = rows.select("doc_id", "licenses.*", F.transform(common, lambda x: x["word"]).alias("places"), F.transform(common, lambda x: x["label"]).alias("common"))
+    joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+    return rows.select(
+        "doc_id",
+        "n_words",
+        F.size("places").cast("long").alias("n_base"),
+        F.array_min("places").alias("first_word"),
+        F.array_max("places").alias("last_word"),
+        joined("common").alias("base_labels"),
+        joined("labels").alias("labels"),
+        F.col("restriction").alias("score"),
+    )
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that match each benchmark item best."""
+    return search.search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Merkle proof of every document. One in five is proved with a text that
+    has been put in lower case, which must show."""
+    docs = _table(spark, data_dir, "documents")
+    lower = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    digest = lambda text: manifest.record_digest("doc_id", "source", "lang", "n_chars", text)
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    rows = docs.select("doc_id", "source", digest("text").alias("leaf"), F.when(altered, digest(lower)).alias("claimed"))
+    rows = rows.withColumn("claimed", F.coalesce("claimed", "leaf"))
+    return manifest.prove(manifest.build(rows), "claimed").select("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", "verified")
