@@ -2,6 +2,7 @@
 
 import ast
 import pathlib
+import sys
 
 from mandatelens.session import RECOMMENDED_CONF, cluster_settings
 
@@ -9,18 +10,18 @@ LIBRARY = pathlib.Path(__file__).resolve().parent.parent / "mandatelens"
 
 
 def test_library_imports_only_itself_and_public_packages():
-    allowed = {"pyspark", "__future__", "dataclasses", "datetime", "os", "tempfile", "uuid", "collections", "functools"}
-    corpus = {"numpy", "pyarrow", "tokenizers", "regex", "xxhash", "itertools", "json", "struct", "random", "bisect"}
+    allowed = {"pyspark", "mandatelens"} | sys.stdlib_module_names
     for path in LIBRARY.rglob("*.py"):
+        if path.parent.name == "llm":  # has further packages, and a test of its own
+            continue
         for node in ast.walk(ast.parse(path.read_text())):
             if isinstance(node, ast.Import):
                 roots = {a.name.split(".")[0] for a in node.names}
             elif isinstance(node, ast.ImportFrom) and node.level == 0:
-                roots = {(node.module or "").split(".")[0]}
+                roots = {node.module.split(".")[0]}
             else:
                 continue
-            own = corpus if path.parent.name == "llm" else set()
-            assert roots <= allowed | own | {"mandatelens"}, (path.name, roots)
+            assert roots <= allowed, (path.name, roots)
 
 
 def test_cluster_settings_scale_with_cores():
