@@ -7,7 +7,7 @@ ids are put back together by position. Decoding looks ids up in an array of the
 vocabulary's pieces, which is small and the same for every worker.
 
 The table lives in the Python worker, lasts from task to task and is emptied
-when it reaches its size limit, so memory is bounded and a lost executor loses
+when it reaches its size in bytes, so memory is bounded and a lost executor loses
 nothing that its next task cannot rebuild.
 """
 
@@ -25,7 +25,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-WORD_TABLE_LIMIT = 700_000
+from .words import few_at_a_time
+
+TABLE_BYTES = 96 << 20  # of a worker's table of words and pieces together
+ENTRY_BYTES = 180  # of an entry, besides its text and ids
 
 # Characters that Unicode composition leaves alone and that have a one-letter
 # lower case: printable ASCII and the accented Latin letters.
@@ -44,14 +47,13 @@ class PieceTable(dict):
     """Packed ids of each distinct pre-token (a run of letters, a digit, ...)."""
 
     def __init__(self, model):
-        self.model, self.letters = model, byte_letters()
+        self.model, self.letters, self.bytes = model, byte_letters(), 0
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self) >= WORD_TABLE_LIMIT:
-            self.clear()
         mapped = piece if piece.isascii() else "".join(self.letters[b] for b in piece.encode())
         ids = [t.id for t in self.model.tokenize(mapped)]
         packed = self[piece] = struct.pack(f"<{len(ids)}I", *ids)
+        self.bytes += len(piece) + len(packed) + ENTRY_BYTES
         return packed
 
 
@@ -65,10 +67,13 @@ class WordTable(dict):
         split = json.loads(tokenizer_json)["pre_tokenizer"]["pretokenizers"][0]
         self.find_pieces = regex.compile(split["pattern"]["Regex"]).findall
         self.pieces = PieceTable(self.tokenizer.model)
+        self.bytes = 0
 
     def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= WORD_TABLE_LIMIT:
+        if self.bytes + self.pieces.bytes > TABLE_BYTES:
             self.clear()
+            self.pieces.clear()
+            self.bytes = self.pieces.bytes = 0
         text = word.decode()
         if PLAIN_WORD.fullmatch(text) and "<|" not in text:
             text = text.lower()
@@ -76,6 +81,7 @@ class WordTable(dict):
         else:  # special tokens, rare scripts, combining marks
             ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         self[word] = ids
+        self.bytes += len(word) + len(ids) + ENTRY_BYTES
         return ids
 
     def encode(self, text: bytes | None) -> bytes:
@@ -106,12 +112,11 @@ def packed_ids(spark: SparkSession, text: str | Column, tokenizer_path: str | No
     32-bit); null and empty texts give an empty value."""
     tokenizer = spark.sparkContext.broadcast(read_tokenizer(tokenizer_path))
 
-    @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
         table = word_table(tokenizer.value)
         return pa.array([table.encode(t) for t in texts.cast(pa.binary()).to_pylist()], pa.binary())
 
-    return encode(text)
+    return F.arrow_udf(few_at_a_time(encode), "binary")(text)
 
 
 def encode(docs: DataFrame, text: str = "text", into: str = "token_ids", tokenizer_path: str | None = None) -> DataFrame:
@@ -122,14 +127,13 @@ def encode(docs: DataFrame, text: str = "text", into: str = "token_ids", tokeniz
     """
     tokenizer = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
 
-    @F.arrow_udf("array<int>")
     def ids_of(texts: pa.Array) -> pa.Array:
         table = word_table(tokenizer.value)
         packed = [table.encode(t) for t in texts.cast(pa.binary()).to_pylist()]
         ends = np.cumsum([0, *(len(p) // 4 for p in packed)]).astype("int32")
         return pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(packed), "<i4"))
 
-    return docs.withColumn(into, ids_of(text))
+    return docs.withColumn(into, F.arrow_udf(few_at_a_time(ids_of), "array<int>")(text))
 
 
 def decode(docs: DataFrame, ids: str = "token_ids", into: str = "decoded_text", tokenizer_path: str | None = None) -> DataFrame:
@@ -142,7 +146,6 @@ def decode(docs: DataFrame, ids: str = "token_ids", into: str = "decoded_text",
     """
     tokenizer = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
 
-    @F.arrow_udf("string")
     def text_of(arrays: pa.Array) -> pa.Array:
         pieces = id_to_piece(tokenizer.value)
         arrays = pc.fill_null(arrays, pa.scalar([], arrays.type))
@@ -152,7 +155,7 @@ def decode(docs: DataFrame, ids: str = "token_ids", into: str = "decoded_text",
         ends = np.concatenate([[0], np.cumsum(known)])[ends].astype("int32")
         return pc.binary_join(pa.ListArray.from_arrays(ends, pieces.take(pa.array(flat[known]))), " ")
 
-    return docs.withColumn(into, text_of(ids))
+    return docs.withColumn(into, F.arrow_udf(few_at_a_time(text_of), "string")(ids))
 
 
 _pieces: dict[int, pa.Array] = {}

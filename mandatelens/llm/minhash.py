@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from ..session import checkpointed
 from .components import connected_components
+from .words import few_at_a_time
 
 SHINGLE_WORDS = 5
 BANDS, ROWS = 32, 8
@@ -141,7 +142,7 @@ def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
 
 def _judged(docs: DataFrame, doc_id: str, text: str, percent: int) -> DataFrame:
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    made = rows.select("doc_id", F.xxhash64("text").alias("text_hash"), F.arrow_udf(_features, FEATURES)("text").alias("f"))
+    made = rows.select("doc_id", F.xxhash64("text").alias("text_hash"), F.arrow_udf(few_at_a_time(_features), FEATURES)("text").alias("f"))
     made = checkpointed(made.select("doc_id", "text_hash", "f.*"), "signatures")
     links = _links(rows, made.where("set_key IS NOT NULL"), percent)
     groups = connected_components(links).select(F.col("node").alias("set_key"), F.col("component"))
@@ -167,7 +168,7 @@ def _links(rows: DataFrame, made: DataFrame, percent: int) -> DataFrame:
     needed = checkpointed(needed, "needed")
     texts = rows.withColumn("text_hash", F.xxhash64("text")).select("text_hash", "text")
     texts = texts.join(needed.hint("merge"), "text_hash").dropDuplicates(["set_key"])  # grows with the corpus: never broadcast
-    made_sets = F.arrow_udf(_sets, "struct<shingles:array<long>,sketch:array<long>>")("text")
+    made_sets = F.arrow_udf(few_at_a_time(_sets), "struct<shingles:array<long>,sketch:array<long>>")("text")
     sets = checkpointed(texts.select("set_key", made_sets.alias("f")).select("set_key", "f.*"), "shingles")
 
     close = neighbours.where(100 * F.least("a.n", "b.n") >= percent * F.greatest("a.n", "b.n"))

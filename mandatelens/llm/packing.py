@@ -124,10 +124,12 @@ def pack(pieces: DataFrame, length: str = "length", capacity: int = SEQUENCE) ->
     Every row is a piece of its own, also if it repeats another. Lengths must
     lie between 1 and `capacity`; other rows, with a null length say, get no
     sequence. An empty table gives an empty result. Columns with the names of
-    the two new ones are replaced.
+    the two new ones are replaced, all others stay.
     """
-    stored = checkpointed(pieces.drop("sequence_id", "offset").withColumn("_row", F.monotonically_increasing_id()), "pieces")
-    fits = stored.select(F.col("_row").alias("row"), F.col(length).cast("int").alias("length")).where(f"length between 1 and {capacity}")
+    kept = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
+    stored = pieces.select(F.struct(*kept).alias("piece"), F.monotonically_increasing_id().alias("row"))
+    stored = checkpointed(stored, "pieces")
+    fits = stored.select("row", F.col("piece")[length].cast("int").alias("length")).where(f"length between 1 and {capacity}")
     done = fits.where(F.col("length") == capacity).select("row", "length", F.lit(0).alias("round"), F.col("row").alias("block"), F.lit(0).alias("bin"))
     open_, left, round_ = fits.where(F.col("length") < capacity), None, 0
     while (now := open_.count()) and (left is None or now < left):
@@ -140,8 +142,10 @@ def pack(pieces: DataFrame, length: str = "length", capacity: int = SEQUENCE) ->
     if now:  # nothing was well filled any more: the last packing stands
         done = done.union(packed.join(good, ["block", "bin"], "left_anti").select("row", "length", F.lit(round_), "block", "bin"))
     sequence = Window.partitionBy("round", "block", "bin").orderBy("row")
-    placed = done.select("row", F.xxhash64("round", "block", "bin").alias("sequence_id"), (F.sum("length").over(sequence) - F.col("length")).alias("offset"))
-    return stored.join(placed, stored["_row"] == placed["row"], "left").drop("_row", "row")
+    # Whole pieces are numbered down from -1, the others up by round, block and bin.
+    number = F.when(F.col("round") == 0, -1 - F.col("row")).otherwise(F.expr("shiftleft(CAST(round AS long), 56) + shiftleft(CAST(block AS long), 16) + bin"))
+    placed = done.select("row", number.alias("sequence_id"), (F.sum("length").over(sequence) - F.col("length")).alias("offset"))
+    return stored.join(placed, "row", "left").select("piece.*", "sequence_id", "offset")
 
 
 def token_pieces(docs: DataFrame, text: str | Column = "text", capacity: int = SEQUENCE, tokenizer_path: str | None = None) -> DataFrame:
@@ -151,14 +155,16 @@ def token_pieces(docs: DataFrame, text: str | Column = "text", capacity: int = S
     `ids` holds the piece's token ids as little-endian unsigned 32-bit
     integers. Every document ends in `END_ID`, so null and empty texts give a
     piece of one token. Only the last piece of a document is shorter than
-    `capacity`.
+    `capacity`. Columns with the names of the new ones are replaced.
     """
     ids = F.concat(packed_ids(docs.sparkSession, text, tokenizer_path), F.lit(END_ID.to_bytes(4, "little")))
-    rows = docs.withColumn("_ids", ids).withColumn("_n", F.octet_length("_ids") / 4)
-    rows = rows.withColumn("piece", F.explode(F.sequence(F.lit(0), (F.ceil(F.col("_n") / capacity) - 1).cast("int"))))
-    rows = rows.withColumns({"start": (F.col("piece") * capacity).cast("long")})
-    rows = rows.withColumn("length", F.least(F.lit(capacity), F.col("_n") - F.col("start")).cast("long"))
-    return rows.withColumn("ids", F.substring("_ids", (4 * F.col("start") + 1).cast("int"), (4 * F.col("length")).cast("int"))).drop("_ids", "_n")
+    kept = [F.col("doc")[c].alias(c) for c in docs.columns if c not in ("piece", "start", "length", "ids")]
+    rows = docs.select(F.struct("*").alias("doc"), ids.alias("all")).withColumn("n", F.expr("octet_length(all) div 4"))
+    rows = rows.select("*", F.explode(F.sequence(F.lit(0), F.expr(f"CAST((n - 1) div {capacity} AS int)"))).alias("piece"))
+    rows = rows.withColumn("start", F.col("piece").cast("long") * capacity)
+    rows = rows.withColumn("length", F.least(F.lit(capacity).cast("long"), F.col("n") - F.col("start")))
+    part = F.substring("all", (4 * F.col("start") + 1).cast("int"), (4 * F.col("length")).cast("int"))
+    return rows.select(*kept, "piece", "start", "length", part.alias("ids"))
 
 
 def pack_documents(docs: DataFrame, text: str = "text", capacity: int = SEQUENCE, tokenizer_path: str | None = None) -> DataFrame:

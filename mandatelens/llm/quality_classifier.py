@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .words import each_text
+
 FEATURES = (
     "words", "word_length", "capitals", "digits", "symbols", "exclamations", "stops",
     "lines", "distinct_words", "distinct_pairs", "repeated_lines", "accents",
@@ -52,7 +54,7 @@ def statistics(text: str | Column) -> Column:
 
     @F.arrow_udf("array<double>")
     def of(texts: pa.Array) -> pa.Array:
-        return pa.array([text_statistics(t) for t in texts.cast(pa.binary()).to_pylist()], pa.list_(pa.float64()))
+        return pa.array([text_statistics(t) for t in each_text(texts)], pa.list_(pa.float64()))
 
     return of(text)
 
@@ -92,13 +94,16 @@ def fit(rows: DataFrame, vectors: str = "statistics", label: str = "label", pool
     Spark sums the products of the features per class; only these moments
     reach the driver, so nothing there grows with the rows. `pooled` and
     `diagonal` are the shares of the common covariance and of the diagonal in a
-    class's covariance. A class without rows is an error.
+    class's covariance. Rows of one class only are an error; without any rows, the
+    model gives every vector a score of 0.5.
     """
     d = len(FEATURES)
     pairs = [(i, j) for i in range(d) for j in range(i, d)]
     at = lambda i: F.get(vectors, F.lit(i))
     sums = [F.array(*(F.sum(at(i)) for i in range(d))).alias("s"), F.array(*(F.sum(at(i) * at(j)) for i, j in pairs)).alias("p")]
     moments = {r["label"]: r for r in rows.where(F.col(label).isin(0, 1)).groupBy(F.col(label).alias("label")).agg(F.count("*").alias("n"), *sums).collect()}
+    if not moments:
+        return QuadraticDiscriminant(np.zeros((2, d)), np.zeros((2, d, d)), np.zeros(2), 4.0)
     if set(moments) != {0, 1}:
         raise ValueError("rows of both labels are needed")
     n = np.array([moments[k]["n"] for k in (0, 1)], float)

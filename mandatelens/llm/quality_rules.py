@@ -36,9 +36,11 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     in eight-word windows that the text has twice or more, first occurrence
     included; `n_dup_lines` counts lines with a word that equal an earlier one.
     A null text measures zero everywhere. Columns with the names of the
-    measurements are replaced.
+    measurements are replaced, all others stay.
     """
-    both = F.coalesce(F.col(text), F.lit(""))
+    columns = docs.columns
+    docs = docs.select(F.struct("*").alias("_doc"), F.col(text).alias("_text"))
+    both = F.coalesce(F.col("_text"), F.lit(""))
     steps = [
         {"_words": F.array_remove(F.split(both, r"[ \t-\r]+"), ""), "_lines": F.filter(F.split(both, "\n"), lambda x: x.rlike(r"[^ \t-\r]"))},
         {"_words": F.transform("_words", lambda w: F.xxhash64(w)), "word_chars": F.length(F.array_join("_words", "")).cast("long"), "_lines": F.transform("_lines", lambda x: F.xxhash64(x))},
@@ -55,9 +57,9 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
             "n_repeat_words": F.expr(f"coalesce(aggregate(transform(_places, (p, j) -> least({WINDOW}, p - coalesce(get(_places, j - 1), -{WINDOW}))), 0L, (s, x) -> s + x), 0L)"),
         },
     ]
-    for columns in steps:
-        docs = docs.withColumns(columns)
-    return docs.drop("_words", "_lines", "_windows", "_repeats", "_sorted", "_places")
+    for step in steps:
+        docs = docs.withColumns(step)
+    return docs.select(*(F.col("_doc")[c].alias(c) for c in columns if c not in steps[-1] and c != "word_chars"), "word_chars", *steps[-1])
 
 
 def ledger(docs: DataFrame, text: str = "text") -> DataFrame:

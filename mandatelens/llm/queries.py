@@ -109,11 +109,9 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_counts_after_edits(docs: DataFrame) -> DataFrame:
     """Token counts before and after the edits of `(doc_id, text, edits)`."""
-    counted = token_counts.count_tokens(docs).withColumn("n_tokens_before", F.get("token_tree", F.lit(1))["tokens"])
-    after = token_counts.recount_tokens(counted)
-    return after.select(
+    return token_counts.recount_tokens(docs).select(
         "doc_id",
-        F.col("n_tokens_before").cast("long"),
+        F.col("tokens_before").alias("n_tokens_before"),
         F.get("token_tree", F.lit(1))["tokens"].cast("long").alias("n_tokens"),
         F.length("text").cast("long").alias("n_chars"),
         "encoded_chars",

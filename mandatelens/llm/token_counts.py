@@ -9,12 +9,16 @@ to, and updates the sums on the way up. The rest of the text is not read again.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .bpe import WordTable, read_tokenizer, word_table
+from .words import few_at_a_time
 
 LEAF = 512  # characters, up to the next white space
 # A run of text that ends in front of white space or with the text.
@@ -68,37 +72,42 @@ def edit(text: str, tree: list[tuple[int, int]], at: int, removed: int, inserted
     return text[:start] + new + text[end:], len(new)
 
 
+def _tree(text: str, table: WordTable) -> list[tuple[int, int]]:
+    return build([(len(x), len(table.encode(x.encode())) // 4) for x in leaves(text)])
+
+
 def count_tokens(docs: DataFrame, text: str = "text", into: str = "token_tree", tokenizer_path: str | None = None) -> DataFrame:
     """`docs` with the segment tree of each whole text. Its root, `[1].tokens`,
     is the token count. Null and empty texts count no tokens. A column named
     `into` is replaced."""
     tokenizer = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
 
-    @F.arrow_udf(TREE)
     def trees(texts: pa.Array) -> pa.Array:
         table = word_table(tokenizer.value)
-        built = (build([(len(x), len(table.encode(x.encode())) // 4) for x in leaves(t or "")]) for t in texts.to_pylist())
-        return _tree_array(built)
+        return _tree_array([_tree(t or "", table) for t in texts.to_pylist()])
 
-    return docs.withColumn(into, trees(text))
+    return docs.withColumn(into, F.arrow_udf(few_at_a_time(trees), TREE)(text))
 
 
 def recount_tokens(docs: DataFrame, edits: str = "edits", text: str = "text", tree: str = "token_tree", tokenizer_path: str | None = None) -> DataFrame:
-    """`docs` after their edits: `text` and `tree` are replaced, and
-    `encoded_chars` says how much text had to be encoded.
+    """`docs` after their edits: `text` and `tree` are replaced, `tokens_before`
+    is the count before the edits, and `encoded_chars` says how much text had to
+    be encoded for them.
 
     `edits` is an array of `(at, removed, inserted)`, applied in order: from
     character `at` on, `removed` characters give way to `inserted`. Null edits,
     and null fields in them, change nothing. Positions count characters of the
     text as the edits before have left it; those beyond its end mean the end.
+    Documents whose tree is null, or all if there is no such column, have it
+    built in the same pass.
     """
     tokenizer = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
 
-    @F.arrow_udf(f"struct<text:string,tree:{TREE},encoded_chars:long>")
     def edited(texts: pa.Array, trees: pa.Array, lists: pa.Array) -> pa.Array:
-        table, new_texts, new_trees, encoded = word_table(tokenizer.value), [], [], []
-        for now, nodes, changes in zip(texts.to_pylist(), trees.to_pylist(), lists.to_pylist()):
-            nodes, total = [(n["chars"], n["tokens"]) for n in nodes], 0
+        table, new_texts, new_trees, before, encoded = word_table(tokenizer.value), [], [], [], []
+        for now, nodes, changes in zip(texts.to_pylist(), _tree_lists(trees), lists.to_pylist()):
+            nodes, total = nodes or _tree(now or "", table), 0
+            before.append(nodes[1][1])
             for c in changes or []:
                 if c is not None:
                     now, n = edit(now or "", nodes, c["at"] or 0, c["removed"] or 0, c["inserted"] or "", table)
@@ -106,12 +115,22 @@ def recount_tokens(docs: DataFrame, edits: str = "edits", text: str = "text", tr
             new_texts.append(now)
             new_trees.append(nodes)
             encoded.append(total)
-        return pa.StructArray.from_arrays([pa.array(new_texts, pa.string()), _tree_array(new_trees), pa.array(encoded, pa.int64())], ["text", "tree", "encoded_chars"])
+        columns = [pa.array(new_texts, pa.string()), _tree_array(new_trees), pa.array(before, pa.int64()), pa.array(encoded, pa.int64())]
+        return pa.StructArray.from_arrays(columns, ["text", "tree", "tokens_before", "encoded_chars"])
+
+    known = F.col(tree) if tree in docs.columns else F.lit(None).cast(TREE)
+    result = F.arrow_udf(few_at_a_time(edited), f"struct<text:string,tree:{TREE},tokens_before:long,encoded_chars:long>")(text, known, edits)
+    found = docs.select(F.struct("*").alias("doc"), result.alias("after"))
+    new = {text: "text", tree: "tree", "tokens_before": "tokens_before", "encoded_chars": "encoded_chars"}
+    return found.select(*(F.col("doc")[c].alias(c) for c in docs.columns if c not in new), *(F.col("after")[field].alias(c) for c, field in new.items()))
+
 
-    docs = docs.withColumn("_edited", edited(text, tree, edits))
-    return docs.withColumns({text: F.col("_edited.text"), tree: F.col("_edited.tree"), "encoded_chars": F.col("_edited.encoded_chars")}).drop("_edited")
+def _tree_array(trees: list[list[tuple[int, int]]]) -> pa.Array:
+    nodes = np.array([n for t in trees for n in t], np.int32).reshape(-1, 2)
+    ends = np.cumsum([0, *map(len, trees)]).astype(np.int32)
+    return pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays([pa.array(nodes[:, 0]), pa.array(nodes[:, 1])], ["chars", "tokens"]))
 
 
-def _tree_array(trees) -> pa.Array:
-    node = pa.struct([("chars", pa.int32()), ("tokens", pa.int32())])
-    return pa.array([[{"chars": c, "tokens": n} for c, n in t] for t in trees], pa.list_(node))
+def _tree_lists(trees: pa.Array) -> Iterator[list[tuple[int, int]] | None]:
+    for tree in trees:
+        yield list(zip(*(tree.values.field(name).to_pylist() for name in ("chars", "tokens")))) if tree.is_valid else None

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import checkpointed
+from .words import each_text, few_at_a_time
 
 STEM = 5  # characters of a word beginning
 SAMPLE = 6000  # labelled documents of either label that the model is fitted on
@@ -38,6 +39,10 @@ def terms(text: str | None) -> Counter:
     return found
 
 
+def _term_counts(texts: pa.Array) -> pa.Array:
+    return pa.array([list(terms(t).items()) for t in texts.to_pylist()], pa.map_(pa.string(), pa.int64()))
+
+
 @dataclass(frozen=True)
 class OrdinalRegression:
     weights: dict[str, float]
@@ -56,25 +61,35 @@ class OrdinalRegression:
 
         @F.arrow_udf("double")
         def of(texts: pa.Array) -> pa.Array:
-            return pa.array([model.severity(t) for t in texts.to_pylist()], pa.float64())
+            return pa.array([model.severity(t.decode() if t else t) for t in each_text(texts)], pa.float64())
 
         return of(text)
 
 
 def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", toxic: str = "toxic") -> OrdinalRegression:
-    """Fit on a bounded sample of the documents that `labels` marks 0 or 1."""
+    """Fit on a bounded sample of the documents that `labels` marks 0 or 1.
+
+    Null texts count as empty; rows that repeat a document and its label count
+    once, and null ids are left out. Labels of one kind only are an error; if no
+    document is labelled, the model finds nothing toxic.
+    """
     marks = labels.where(F.col(toxic).isin(0, 1)).select(F.col(doc_id).alias("id"), F.col(toxic).alias("label")).distinct()
     total = {r["label"]: r["count"] for r in marks.groupBy("label").count().collect()}
+    if not total:
+        return OrdinalRegression({}, ())
     if set(total) != {0, 1}:
         raise ValueError("documents of both labels are needed")
     # About SAMPLE documents of either label at most, chosen by a hash of the id.
     share = F.when(F.col("label") == 1, min(1.0, SAMPLE / total[1])).otherwise(min(1.0, SAMPLE / total[0]))
     chosen = F.broadcast(marks.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < share * (1 << 20)))
-    counted = F.arrow_udf(lambda texts: pa.array([list(terms(t).items()) for t in texts.to_pylist()], pa.map_(pa.string(), pa.int64())), "map<string,long>")
+    counted = F.arrow_udf(few_at_a_time(_term_counts), "map<string,long>")
     rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(chosen, "id")
+    rows = rows.dropDuplicates(["id", "label", "text"])  # of the sample only
     rows = checkpointed(rows.select("id", "label", counted("text").alias("terms")), "labelled")
 
     n = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
+    if not n:
+        return OrdinalRegression({}, ())
     n_toxic, n_clean = n.get(1, 0), n.get(0, 0)
     if not n_toxic or not n_clean:
         raise ValueError("no labelled document of one label is in the table")

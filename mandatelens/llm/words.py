@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 
@@ -20,6 +20,17 @@ def each_text(texts: pa.Array, at_once: int = 256) -> Iterator[bytes | None]:
         yield from texts.slice(start, at_once).cast(pa.binary()).to_pylist()
 
 
+def few_at_a_time(function: Callable[..., pa.Array], rows: int = 256) -> Callable[..., pa.Array]:
+    """`function`, which turns columns into one of the same length, applied to a
+    few rows at a time. What it holds besides its result stays small."""
+
+    def whole(*columns: pa.Array) -> pa.Array:
+        starts = range(0, max(1, len(columns[0])), rows)
+        return pa.concat_arrays([function(*(c.slice(start, rows) for c in columns)) for start in starts])
+
+    return whole
+
+
 def plain_words(text: bytes | None) -> list[bytes]:
     """Runs of letters and digits, with A-Z in lower case; every character
     beyond ASCII counts as a letter. A null text has no words."""
