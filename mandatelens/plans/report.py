@@ -5,10 +5,10 @@ Reports are computed many at a time. The clean engagements are first reduced
 in one pass to report facts: per section (country, level, client size,
 partner, active status, KPI closings and openings, cohort ids), one row per
 (key, date, region, practice) with counts and sums. A table of report specs
-`(report_name, timeframe, region, practice)` is joined to these facts, so
+`(report_id, timeframe, region, practice)` is joined to these facts, so
 each fact is copied once per report whose slice contains it, carrying that
 report's period bounds; every section is then an aggregation keyed by
-`report_name`. One report is the special case of a one-row spec table. The
+`report_id`. One report is the special case of a one-row spec table. The
 join is split by which slice filters a spec uses (region and practice,
 region only, practice only, none), so each part is an equi-join; only the
 unsliced specs, at most one per timeframe, are attached to every fact, as a
@@ -31,7 +31,7 @@ from ..sources import commits
 from ..session import checkpointed
 from .dataset import Dataset, load_dataset
 
-KEYS = ["report_name", "timeframe"]
+KEYS = ["report_id", "timeframe"]
 
 # Sections of the report in export order, with the column that numbers the
 # rows of each section (item) and the column that identifies them (key).
@@ -74,37 +74,38 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def specs_from_requests(requests: DataFrame) -> DataFrame:
-    """Distinct valid reports: one for each timeframe, region and practice that
-    select rows differently.
+def report_id(timeframe: Column, region: Column, practice: Column) -> Column:
+    """What identifies a report: its timeframe and exactly what it filters by.
+
+    Names can't, as they ignore case ('EMEA' and 'emea' share one) and may hold
+    any character. The id is a digest, which is also safe as a folder name."""
+    parts = [F.coalesce(F.concat(F.octet_length(c).cast("string"), F.lit(":"), c), F.lit("all")) for c in (timeframe, _slice_value(region), _slice_value(practice))]
+    return F.substring(F.sha2(F.concat_ws("/", *parts), 256), 1, 32)
 
-    Names ignore case and punctuation, so 'EMEA' and 'emea' share one. The
-    variant asked for most keeps the plain name; the others are stored under the
-    name and a checksum of their parameters.
-    """
-    v = validate_requests(requests).where("valid").join(requests.select("request_id", "timeframe", "region", "practice"), "request_id")
-    params = [F.col("timeframe"), _slice_value(F.col("region")).alias("region"), _slice_value(F.col("practice")).alias("practice")]
-    asked = v.select("report_name", *params).groupBy("report_name", "timeframe", "region", "practice").agg(F.count("*").alias("n"))
-    order = Window.partitionBy("report_name").orderBy(F.desc("n"), "region", "practice")
-    variant = F.concat_ws("-", "report_name", F.lower(F.hex(F.crc32(F.to_json(F.struct("region", "practice")).cast("binary")))))
-    name = F.when(F.row_number().over(order) == 1, F.col("report_name")).otherwise(variant)
-    return asked.select(name.alias("report_name"), "timeframe", "region", "practice")
+
+def distinct_reports(requests: DataFrame) -> DataFrame:
+    """The reports that `(timeframe, region, practice)` rows ask for, one row for
+    each: `(report_id, report_name, timeframe, region, practice)`."""
+    region, practice = _slice_value(F.col("region")), _slice_value(F.col("practice"))
+    asked = requests.select("timeframe", region.alias("region"), practice.alias("practice")).distinct()
+    columns = [F.col(c) for c in ("timeframe", "region", "practice")]
+    return asked.select(report_id(*columns).alias("report_id"), report_name(*columns).alias("report_name"), *columns)
+
+
+def specs_from_requests(requests: DataFrame) -> DataFrame:
+    """The distinct reports of all valid requests."""
+    return distinct_reports(requests.where(F.col("timeframe").isin(list(TIMEFRAMES))))
 
 
 def single_spec(spark: SparkSession, timeframe: str, region: str | None, practice: str | None) -> DataFrame:
     periods.check_timeframe(timeframe)
-    norm = [None if (v is None or v == "" or v == "all") else v for v in (region, practice)]
-    return spark.createDataFrame(
-        [(report_name_text(timeframe, region, practice), timeframe, *norm)],
-        "report_name string, timeframe string, region string, practice string",
-    )
+    return distinct_reports(spark.createDataFrame([(timeframe, region, practice)], "timeframe string, region string, practice string"))
 
 
 def report_bounds(anchor: DataFrame, specs: DataFrame) -> DataFrame:
     """Specs with their period bounds and slice filters (one row per report)."""
     return specs.crossJoin(F.broadcast(anchor)).select(
-        "report_name",
-        "timeframe",
+        *KEYS,
         F.col("region").alias("_region"),
         F.col("practice").alias("_practice"),
         *periods.bounds_for_timeframe_column(F.col("anchor_date"), F.col("timeframe")),
@@ -228,11 +229,13 @@ def _part(rows: DataFrame, section: str, key_as: str, date_as: str = "close_date
 
 
 def report_sections(ds: Dataset, specs: DataFrame) -> dict[str, DataFrame]:
-    """Every section of every report in `specs`, keyed by report name."""
+    """Every section of every report in `specs`, keyed by report."""
     # Only rows some period can use are reduced to facts, once, and the facts
     # and their copies per report are written to the checkpoint folder
     # (shared storage, lineage cut) because every section reads them.
-    bounded = report_bounds(ds.anchor, specs)
+    # So are the bounds, which would otherwise be derived anew from all
+    # engagements in every job that uses them.
+    bounded = checkpointed(report_bounds(ds.anchor, specs), "report-bounds")
     facts = checkpointed(report_facts(recent_rows(ds.engagements, bounded)), "report-facts")
     rows = checkpointed(expand_to_reports(useful_rows(facts, bounded), bounded), "report-rows")
     tf = F.col("timeframe")
@@ -338,7 +341,7 @@ def _trend_long(df: DataFrame) -> DataFrame:
 
 
 def bundle_long(sections: dict[str, DataFrame]) -> DataFrame:
-    """All sections of all reports as `(report_name, timeframe, section, item,
+    """All sections of all reports as `(report_id, timeframe, section, item,
     key, metric, value, label)`."""
     parts = []
     for name, item, key in SECTIONS:
@@ -360,6 +363,7 @@ def report_bundle(spark: SparkSession, data_dir: str, timeframe="month", region=
 def report_header(specs: DataFrame, report_date: dt.date) -> DataFrame:
     """Header row of each report: name, date, timeframe and slice labels."""
     return specs.select(
+        "report_id",
         "report_name",
         F.lit(report_date).cast("date").alias("report_date"),
         F.date_format(F.lit(report_date).cast("date"), "MMMM dd, yyyy").alias("report_date_label"),
@@ -373,28 +377,38 @@ def _export(ds: Dataset, specs: DataFrame, report_date: dt.date, out_dir: str, b
     """Write headers and sections of all specs under one new run folder and
     publish one commit record per report. Returns the run folder."""
     run = f"{out_dir.rstrip('/')}/_runs/run={commits.new_run_id()}"
-    report_header(specs, report_date).repartition("report_name").write.partitionBy("report_name").parquet(f"{run}/header")
+    report_header(specs, report_date).repartition("report_id").write.partitionBy("report_id").parquet(f"{run}/header")
     long = bundle_long(report_sections(ds, specs)).drop("timeframe")
     # One task per (report, section) writes that folder: one file each, not
     # one small file per task and folder.
-    long.repartition("report_name", "section").write.partitionBy("report_name", "section").parquet(f"{run}/sections")
+    long.repartition("report_id", "section").write.partitionBy("report_id", "section").parquet(f"{run}/sections")
     records = specs.select(
-        F.col("report_name").alias("item"),
+        F.col("report_id").alias("item"),
         F.lit(batch_id).alias("batch_id"),
-        F.concat(F.lit(f"{run}/sections/report_name="), F.col("report_name")).alias("path"),
-        F.concat(F.lit(f"{run}/header/report_name="), F.col("report_name")).alias("detail"),
+        F.concat(F.lit(f"{run}/sections/report_id="), F.col("report_id")).alias("path"),
+        F.concat(F.lit(f"{run}/header/report_id="), F.col("report_id")).alias("detail"),
     )
     commits.publish(records, out_dir)
     return run
 
 
-def read_section(spark: SparkSession, out_dir: str, report: str, section: str) -> DataFrame:
-    """Rows of one exported section of the latest export of a report."""
-    path = commits.latest_path(spark, out_dir, report)
-    if path is None:
-        raise FileNotFoundError(f"no export of {report} in {out_dir}")
-    sections = spark.read.parquet(path)
-    return sections.where(F.col("section") == section).drop("section")
+def _published(spark: SparkSession, out_dir: str, timeframe: str, region: str | None, practice: str | None):
+    item = single_spec(spark, timeframe, region, practice).first()["report_id"]
+    record = commits.latest(spark, out_dir).where(F.col("item") == item).first()
+    if record is None:
+        raise FileNotFoundError(f"no export of {report_name_text(timeframe, region, practice)} for these filters in {out_dir}")
+    return record
+
+
+def read_section(spark: SparkSession, out_dir: str, section: str, timeframe="month", region=None, practice=None) -> DataFrame:
+    """Rows of one section of a report's latest export; empty if it has none."""
+    rows = spark.read.parquet(_published(spark, out_dir, timeframe, region, practice)["path"])
+    return rows.where(F.col("section") == section).drop("section")
+
+
+def read_header(spark: SparkSession, out_dir: str, timeframe="month", region=None, practice=None) -> DataFrame:
+    """The header row of a report's latest export."""
+    return spark.read.parquet(_published(spark, out_dir, timeframe, region, practice)["detail"])
 
 
 def report_export(
@@ -415,16 +429,10 @@ def report_export(
     spec = single_spec(spark, timeframe, region, practice)
     report_date = report_date or ds.anchor.first()["anchor_date"] or dt.date.today()
     run = _export(ds, spec, report_date, out_dir, commits.new_run_id())
+    written = spark.read.parquet(f"{run}/sections").groupBy("section").agg(F.count(F.lit(1)).alias("rows_written"))
     name = report_name_text(timeframe, region, practice)
-    return _section_counts(spark, run, [name])
-
-
-def _section_counts(spark: SparkSession, run: str, names) -> DataFrame:
-    written = spark.read.parquet(f"{run}/sections").groupBy("report_name", "section").agg(
-        F.count(F.lit(1)).cast("bigint").alias("rows_written")
-    )
-    frame = spark.createDataFrame([(n, s) for n in names for s in SECTION_NAMES], "report_name string, section string")
-    return frame.join(written, ["report_name", "section"], "left").select(
+    frame = spark.createDataFrame([(name, s) for s in SECTION_NAMES], "report_name string, section string")
+    return frame.join(written, "section", "left").select(
         "report_name", "section", F.coalesce("rows_written", F.lit(0)).cast("bigint").alias("rows_written")
     )
 
@@ -463,8 +471,8 @@ def batch_report_export(
         checked.where(~F.col("valid")).join(requests, "request_id").write.parquet(quarantine)
         commits.publish_one(spark, rejected, "requests", quarantine, batch_id)
     ds = load_dataset(spark, data_dir)
-    done = published.select(F.col("item").alias("report_name"))
-    todo = specs_from_requests(requests).join(done, "report_name", "left_anti")
+    done = published.select(F.col("item").alias("report_id"))
+    todo = checkpointed(specs_from_requests(requests).join(done, "report_id", "left_anti"), "reports")
     report_date = report_date or ds.anchor.first()["anchor_date"] or dt.date.today()
     if todo.take(1):
         _export(ds, todo, report_date, out_dir, batch_id)

@@ -63,14 +63,14 @@ def test_bundle_equals_single_jobs(spark, small, tf, region, practice):
 
 def test_many_reports_in_one_pass_equal_one_at_a_time(spark, small):
     ds = load_dataset(spark, small)
-    specs = spark.createDataFrame(
-        [(R.report_name_text(*p), p[0], (p[1] or None) if p[1] != "all" else None, p[2] or None) for p in PARAMS],
-        "report_name string, timeframe string, region string, practice string",
-    )
+    specs = R.distinct_reports(spark.createDataFrame(PARAMS, "timeframe string, region string, practice string"))
+    names = {r.report_id: r.report_name for r in specs.collect()}
+    assert sorted(names.values()) == sorted(R.report_name_text(*p) for p in PARAMS)
     together = R.bundle_long(R.report_sections(ds, specs))
     for p in PARAMS:
         alone = R.report_bundle(spark, small, *p)
-        one = together.where(F.col("report_name") == R.report_name_text(*p)).drop("report_name", "timeframe")
+        (key,) = (k for k, name in names.items() if name == R.report_name_text(*p))
+        one = together.where(F.col("report_id") == key).drop("report_id", "timeframe")
         assert rows_of(one.collect()) == rows_of(alone.collect()), p
 
 
@@ -80,14 +80,57 @@ def test_export_reads_back_and_replaces(spark, small, tmp_path):
     assert set(counts) == set(R.SECTION_NAMES)
     bundle = R.report_bundle(spark, small, "quarter", "EMEA", None)
     for name in R.SECTION_NAMES:
-        back = R.read_section(spark, out, "quarter_emea_all", name)
+        back = R.read_section(spark, out, name, "quarter", "EMEA")
         want = _section(bundle, name).drop("section")
         assert rows_of(back.select(*want.columns).collect()) == rows_of(want.collect())
         assert counts[name] == want.count()
-    first = commits.latest_path(spark, out, "quarter_emea_all")
-    R.report_export(spark, small, "quarter", "EMEA", None, out_dir=out)
-    assert commits.latest_path(spark, out, "quarter_emea_all") != first
-    assert os.path.exists(first.replace("file:", ""))  # the earlier export is left in place
+    (first,) = commits.latest(spark, out).collect()
+    R.report_export(spark, small, "quarter", "EMEA", "all", out_dir=out)  # the same report
+    (second,) = commits.latest(spark, out).collect()
+    assert first.item == second.item and first.path != second.path
+    assert os.path.exists(first.path.replace("file:", ""))  # the earlier export is left in place
+
+
+@pytest.fixture(scope="module")
+def spellings(spark, tmp_path_factory):
+    """A folder of made-up exports whose regions share a name but not their rows,
+    or hold characters that file systems treat in a special way."""
+    folder = tmp_path_factory.mktemp("spellings")
+    regions = ["EMEA"] * 3 + ["emea"] * 2 + ["A/B", "50% =x", None]
+    lines = [(f"E{i}", "Closed", "2024-01-01", "2024-03-01", "10", r, "UK", "Tech", "VP", "Small", "P", i) for i, r in enumerate(regions)]
+    schema = "engagement_id string, status string, start_date string, close_date string, fee_kEUR string, region string, country string, practice string, level string, client_size string, lead_partner string, row_seq bigint"
+    spark.createDataFrame(lines, schema).write.parquet(f"{folder}/engagements.parquet")
+    milestones = "engagement_id string, milestone string, milestone_date string, candidate_count string, notes string, row_seq bigint"
+    spark.createDataFrame([("E0", "Kickoff", "2024-01-02", "5", None, 1)], milestones).write.parquet(f"{folder}/milestones.parquet")
+    return str(folder)
+
+
+def closings(spark, out, region):
+    cards = R.read_section(spark, out, "kpis", "month", region)
+    assert R.read_header(spark, out, "month", region).first().region_label == region
+    return cards.where("item = '3' AND metric = 'cur_value'").first()["value"]
+
+
+EXPECTED = {"EMEA": 3, "emea": 2, "A/B": 1, "50% =x": 1}
+
+
+def test_reports_that_share_a_name_are_kept_apart(spark, spellings, tmp_path):
+    out = str(tmp_path / "single")
+    for region in ("EMEA", "emea", "A/B"):
+        R.report_export(spark, spellings, "month", region, out_dir=out)
+    assert {r: closings(spark, out, r) for r in ("EMEA", "emea", "A/B")} == {"EMEA": 3, "emea": 2, "A/B": 1}
+    with pytest.raises(FileNotFoundError):
+        R.read_section(spark, out, "kpis", "month", "Emea")
+
+
+def test_later_batches_leave_other_reports_alone(spark, spellings, tmp_path):
+    out = str(tmp_path / "batches")
+    for batch, regions in enumerate((["EMEA", "EMEA", "A/B", "50% =x"], ["emea", "emea", "emea"])):
+        requests = [(i, None, "month", r, None, "user") for i, r in enumerate(regions)]
+        spark.createDataFrame(requests, "request_id bigint, requested_at timestamp, timeframe string, region string, practice string, requested_by string").write.mode("overwrite").parquet(f"{spellings}/report_requests.parquet")
+        found = R.batch_report_export(spark, spellings, out_dir=out, batch_id=str(batch)).collect()
+        assert {r.report_name for r in found} == {R.report_name_text("month", r, None) for r in regions}
+    assert {r: closings(spark, out, r) for r in EXPECTED} == EXPECTED
 
 
 def test_request_validation(spark):
@@ -108,9 +151,9 @@ def test_batch_exports_each_report_once_and_resumes(spark, small, tmp_path):
     names = {r.report_name for r in first if r.status == "written"}
     published = commits.commits(spark, out).where("batch_id = 'b1'")
     # Requests whose slices differ only in spelling share a name, not a report.
-    reports = {r.report_name for r in R.specs_from_requests(spark.read.parquet(f"{small}/report_requests.parquet")).collect()}
+    reports = {r.report_id: r.report_name for r in R.specs_from_requests(spark.read.parquet(f"{small}/report_requests.parquet")).collect()}
     assert sorted(r.item for r in published.collect()) == sorted(reports)
-    assert names <= reports
+    assert names == set(reports.values())
     assert all(r.report_name is None for r in first if r.status == "rejected")
     rejected = spark.read.parquet(f"{out}/_rejected").where("batch_id = 'b1'").count()
     assert rejected == sum(1 for r in first if r.status == "rejected")
