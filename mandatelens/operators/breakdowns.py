@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.labels import round_whole
-from ..schema import CLOSED, COUNTRIES, PERIOD_LABELS, period_labels
+from ..schema import CANCELLED, CLOSED, COUNTRIES, PERIOD_LABELS, period_labels
 from . import periods
 
 
@@ -202,6 +202,30 @@ def period_frequency(rows: DataFrame, dimensions=("level", "client_size", "lead_
     return counts.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
+def partner_efficiency(rows: DataFrame) -> DataFrame:
+    """Closings, completion rate, days to close and revenue of each lead partner
+    and period: in total, by level, by client size and by both.
+
+    All four splits are grouping sets of one aggregation, so the rows are read
+    once and a partner with very many of them is summed up in every task."""
+    status, close = F.col("status"), F.col("close_date")
+    kept = rows.where(F.col("lead_partner").isNotNull()).withColumn("period", periods.period_of(close)).where("period IS NOT NULL")
+    always, by = ["period", "lead_partner"], ["level", "client_size"]
+    days = F.when(status == CLOSED, F.datediff(close, F.col("start_date")))
+    sums = kept.groupingSets([always, [*always, "level"], [*always, "client_size"], [*always, *by]], *always, *by).agg(
+        F.count(F.when(status == CLOSED, 1)).alias("closed"),
+        F.count(F.when(status == CANCELLED, 1)).alias("cancelled"),
+        F.coalesce(F.avg(days), F.lit(0.0)).alias("avg_days"),
+        F.coalesce(F.sum("fee_kEUR"), F.lit(0)).cast("double").alias("revenue"),
+        *(F.grouping(c).alias(f"no_{c}") for c in by),
+    )
+    names = F.concat_ws(" and ", *(F.when(F.col(f"no_{c}") == 0, F.lit(c)) for c in by))
+    ended = F.col("closed") + F.col("cancelled")
+    rate = F.when(ended > 0, F.col("closed") / ended).otherwise(0.0)
+    split = F.when(names == "", F.lit("total")).otherwise(names)
+    return sums.select(*always, split.alias("split"), *by, "closed", "cancelled", rate.alias("completion_rate"), "avg_days", "revenue")
+
+
 def active_engagements(sliced: DataFrame) -> DataFrame:
     """Rows with no close date whose status is not exactly 'Closed' (a null
     status or an undated cancellation counts as active)."""

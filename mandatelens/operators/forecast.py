@@ -91,6 +91,33 @@ def forecast_revenue(history: DataFrame, horizon: int = 3, keys=()) -> DataFrame
     return ahead.join(season, [*keys, "moy"], "left").select(*keys, F.col("month").alias("month_start"), "horizon", forecast.alias("forecast_revenue"))
 
 
+def finished_months(engagements: DataFrame, anchor: DataFrame) -> DataFrame:
+    """`(month, revenue)` of every month from the first closing to the one before
+    the anchor's, months without closings included."""
+    sums = engagements.where("close_date IS NOT NULL").groupBy(F.trunc("close_date", "month").alias("month")).agg(F.sum("fee_kEUR").alias("fees"))
+    span = sums.agg(F.min("month").alias("first")).crossJoin(F.broadcast(anchor))
+    last = F.trunc(F.add_months("anchor_date", -1), "month")
+    months = span.where(F.col("first") <= last).select(F.explode(F.sequence("first", last, F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    return months.join(sums, "month", "left").select("month", F.coalesce("fees", F.lit(0)).cast("double").alias("revenue"))
+
+
+def rolling_backtest(history: DataFrame, least: int = 12) -> DataFrame:
+    """Each month's revenue as `forecast_revenue` predicts it from the months
+    before: `(month_start, actual, forecast, error)`.
+
+    `history` must be without gaps. Every month is handed to the fits of all later
+    ones, and all fits are made in one aggregation. That multiplies rows by months
+    only, however many engagements stand behind them. The first `least` months are
+    not predicted.
+    """
+    span = F.broadcast(history.agg(F.min("month").alias("first"), F.max("month").alias("last")))  # one row
+    known = history.crossJoin(span).withColumn("from", F.greatest(F.add_months("month", 1), F.add_months("first", least)))
+    known = known.where(F.col("from") <= F.col("last")).select("month", "revenue", F.explode(F.sequence("from", "last", F.expr("INTERVAL 1 MONTH"))).alias("target"))
+    predicted = forecast_revenue(known, 1, ["target"]).select(F.col("target").alias("month"), F.col("forecast_revenue").alias("forecast"))
+    error = F.col("forecast") - F.col("revenue")
+    return history.join(predicted, "month").select(F.col("month").alias("month_start"), F.col("revenue").alias("actual"), "forecast", error.alias("error"))
+
+
 def backtest(history: DataFrame, holdout: int = 6) -> DataFrame:
     """Forecast the last `holdout` months from the months before them and
     return `(month_start, actual, forecast, abs_pct_error)`."""

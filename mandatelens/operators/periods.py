@@ -72,6 +72,22 @@ def all_timeframe_bounds(anchor: DataFrame, timeframes=tuple(TIMEFRAMES)) -> Dat
     return anchor.select("anchor_date", F.inline(rows)).select("timeframe", "anchor_date", "cur_start", "prev_start")
 
 
+def month_ends(engagements: DataFrame) -> DataFrame:
+    """`as_of`: the last day of every month from that of the first start date to
+    the month before the anchor's, and then the anchor itself."""
+    return month_ends_between(
+        engagements.agg(F.min("start_date").alias("first"), F.greatest(F.max("start_date"), F.max("close_date")).alias("anchor_date"))
+    )
+
+
+def month_ends_between(span: DataFrame) -> DataFrame:
+    """`month_ends` of one row `(first, anchor_date)`."""
+    first, last = F.trunc("first", "month"), F.trunc(F.add_months("anchor_date", -1), "month")
+    months = F.when(first <= last, F.transform(F.sequence(first, last, F.expr("INTERVAL 1 MONTH")), lambda m: F.last_day(m)))
+    days = F.concat(F.coalesce(months, F.array().cast("array<date>")), F.array("anchor_date"))
+    return span.select(F.explode(days).alias("as_of")).where("as_of IS NOT NULL").distinct()
+
+
 def literal_bounds(spark: SparkSession, as_of: dt.date, timeframe: str) -> DataFrame:
     """Bounds from a literal date, capped at that date."""
     a = F.lit(as_of).cast("date")

@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..operators import breakdowns, forecast, kpis, periods, quality, stages, trends
+from ..operators import backlog, breakdowns, forecast, kpis, periods, quality, stages, trends
 from ..schema import CLIENT_SIZES, LEVELS, TIMEFRAMES
+from ..session import checkpointed
 from ..sources import exports
 from .dataset import Dataset, load_dataset
 
@@ -333,3 +334,29 @@ def revenue_by_status(spark: SparkSession, data_dir: str, timeframe="month", reg
 def milestone_date_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Milestone rows without a valid date, per stage, before any exclusion."""
     return quality.undated_milestones(exports.type_milestones(exports.read_table(spark, data_dir, "milestones")))
+
+
+def revenue_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the revenue forecast would have been off in each finished month."""
+    ds = load_dataset(spark, data_dir)
+    return forecast.rolling_backtest(checkpointed(forecast.finished_months(ds.engagements, ds.anchor), "months"))
+
+
+# ------------------------------------------------------- backlog, partners
+
+
+def open_backlog_history(spark: SparkSession, data_dir: str, region=None, practice=None) -> DataFrame:
+    """Number, age and waiting fees of the engagements open at each month end."""
+    ds = load_dataset(spark, data_dir)
+    return backlog.open_backlog_history(ds.engagements, _sliced(ds, region, practice))
+
+
+def active_engagement_progress(spark: SparkSession, data_dir: str, region=None, practice=None) -> DataFrame:
+    """How far each active engagement has come and how long it has stood still."""
+    ds = load_dataset(spark, data_dir)
+    return backlog.active_progress(breakdowns.active_engagements(_sliced(ds, region, practice)), ds.milestones, ds.anchor)
+
+
+def partner_efficiency(spark: SparkSession, data_dir: str, timeframe="month", region=None, practice=None) -> DataFrame:
+    """Lead partners compared by what they closed in the period and the one before."""
+    return breakdowns.partner_efficiency(_rows(load_dataset(spark, data_dir), timeframe, region, practice))

@@ -406,9 +406,56 @@ REVENUE_TREND_MONTHLY_SQL = _trend("month", "1 MONTH", "month_start", True)
 REVENUE_TREND_MONTH_END_SQL = _trend("month", "1 MONTH", "month_start", False, relabel="month_end")
 
 
+OPEN_BACKLOG_HISTORY_SQL = f"""WITH {TYPED_EXPORTS},
+span AS (SELECT min(start_date) AS first_start, (SELECT anchor_date FROM anchor) AS anchor_date FROM eng_clean),
+cal AS (
+  SELECT last_day(m::DATE) AS as_of FROM span,
+    generate_series(date_trunc('month', first_start)::TIMESTAMP,
+                    date_trunc('month', anchor_date - INTERVAL 1 MONTH)::TIMESTAMP, INTERVAL 1 MONTH) AS g(m)
+  UNION SELECT anchor_date FROM span)
+SELECT c.as_of, count(e.row_seq)::BIGINT AS open_engagements, coalesce(sum(e.fee_kEUR), 0)::DOUBLE AS waiting_revenue,
+       avg(c.as_of - e.start_date)::DOUBLE AS avg_age_days
+FROM cal c LEFT JOIN eng_clean e
+  ON e.start_date <= c.as_of AND (e.close_date > c.as_of OR (e.close_date IS NULL AND e.status IS DISTINCT FROM 'Closed'))
+GROUP BY c.as_of"""
+
+ACTIVE_ENGAGEMENT_PROGRESS_SQL = f"""WITH {TYPED_EXPORTS},
+order_of(stage, place) AS (VALUES ('Kickoff', 1), ('Longlist', 2), ('Shortlist', 3), ('Offer', 4), ('Accepted', 5)),
+found AS (
+  SELECT e.row_seq, e.engagement_id, e.lead_partner, e.fee_kEUR,
+         (SELECT arg_max(o.stage, o.place) FROM ms_clean m JOIN order_of o ON o.stage = m.milestone WHERE m.engagement_id = e.engagement_id) AS stage,
+         coalesce((SELECT max(m.milestone_date) FROM ms_clean m WHERE m.engagement_id = e.engagement_id), e.start_date) AS last_activity
+  FROM eng_clean e WHERE e.close_date IS NULL AND e.status IS DISTINCT FROM 'Closed')
+SELECT *, ((SELECT anchor_date FROM anchor) - last_activity)::BIGINT AS idle_days FROM found"""
+
+
+def _partner_split(name: str, level: str, client_size: str) -> str:
+    keys = [c for c in (level, client_size) if c != "NULL"]
+    return f"""SELECT period, lead_partner, '{name}' AS split, {level} AS level, {client_size} AS client_size,
+  count(*) FILTER (WHERE status = 'Closed') AS closed, count(*) FILTER (WHERE status = 'Cancelled') AS cancelled,
+  CASE WHEN closed + cancelled = 0 THEN 0 ELSE closed / (closed + cancelled) END AS completion_rate,
+  coalesce(avg(close_date - start_date) FILTER (WHERE status = 'Closed'), 0) AS avg_days,
+  coalesce(sum(fee_kEUR), 0)::DOUBLE AS revenue
+FROM closing GROUP BY {', '.join(['period', 'lead_partner', *keys])}"""
+
+
+_SPLITS = [("total", "NULL", "NULL"), ("level", "level", "NULL"), ("client_size", "NULL", "client_size"), ("level and client_size", "level", "client_size")]
+PARTNER_EFFICIENCY_SQL = (
+    _with()
+    + f""", closing AS (
+  SELECT *, CASE WHEN {CUR} THEN 'current' ELSE 'previous' END AS period
+  FROM rows WHERE lead_partner IS NOT NULL AND close_date >= prev_start)
+"""
+    + "\nUNION ALL ".join(_partner_split(*x) for x in _SPLITS)
+)
+
+
 def dashboard_reference_sql() -> dict[str, str]:
     """Job name -> reference SQL, for the jobs' default parameters."""
     return {
+        "open_backlog_history": OPEN_BACKLOG_HISTORY_SQL,
+        "active_engagement_progress": ACTIVE_ENGAGEMENT_PROGRESS_SQL,
+        "partner_efficiency": PARTNER_EFFICIENCY_SQL,
         "parse_dates_lenient": PARSE_DATES_LENIENT_SQL,
         "quality_findings": QUALITY_FINDINGS_SQL,
         "dq_status_mismatch": DQ_STATUS_MISMATCH_SQL,

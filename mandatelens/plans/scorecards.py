@@ -53,25 +53,8 @@ def monthly_kpi_history(spark: SparkSession, data_dir: str, region=None, practic
     Works on the daily cube: each cube row goes only to the month ends whose
     periods can contain its date (at most three) and to the anchor."""
     cube = kpis.kpi_cube(load_dataset(spark, data_dir).engagements)
-    span = cube.agg(
-        F.min(F.when(F.col("kind") == "start", F.col("d"))).alias("_first"), F.max("d").alias("anchor_date")
-    )
-    last_full = F.last_day(F.add_months(F.col("anchor_date"), -1))
-    calendar = span.select(
-        F.explode(
-            F.concat(
-                # Empty if all data lies in the anchor's month.
-                F.when(
-                    F.trunc("_first", "month") <= F.trunc(last_full, "month"),
-                    F.transform(
-                        F.sequence(F.trunc("_first", "month"), F.trunc(last_full, "month"), F.expr("INTERVAL 1 MONTH")),
-                        lambda m: F.last_day(m),
-                    ),
-                ).otherwise(F.array().cast("array<date>")),
-                F.array(F.col("anchor_date")),
-            )
-        ).alias("as_of")
-    ).where(F.col("as_of").isNotNull()).distinct()
+    first = F.min(F.when(F.col("kind") == "start", F.col("d")))
+    calendar = periods.month_ends_between(cube.agg(first.alias("first"), F.max("d").alias("anchor_date")))
     bounds_cols = [
         F.add_months(F.col("as_of"), -1).alias("cur_start"),
         F.add_months(F.col("as_of"), -2).alias("prev_start"),

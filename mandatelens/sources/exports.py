@@ -11,6 +11,7 @@ Columns always bind by name, never by position.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -93,6 +94,8 @@ def type_updates(raw: DataFrame, tokens=MISSING_TOKENS) -> DataFrame:
 
 # ---------------------------------------------------------------- CSV files
 
+HEADER_READS = 32  # files whose first lines are read at once
+
 CSV_OPTIONS = {
     "header": "true",
     "multiLine": "true",
@@ -124,10 +127,10 @@ def read_csv_export(
     # Spark takes the names from one file and binds the others by position, so
     # files are read together only if their header lines are equal. Without a
     # schema and without inference every column is text.
-    lines = spark.read.text(path).select(F.input_file_name().alias("file"), F.monotonically_increasing_id().alias("n"), "value")
-    headers = lines.groupBy("file").agg(F.min_by("value", "n").alias("header")).groupBy("header").agg(F.collect_list("file").alias("files"))
-    groups = [r["files"] for r in headers.collect()] or [path]
+    headers = _header_lines(spark, path)
     reader = spark.read.options(**opts).option("inferSchema", "false")
+    groups = [[f for f, header in headers.items() if header == h] for h in dict.fromkeys(headers.values())]
+    groups = groups if len(groups) > 1 else [path]
     df = reduce(DataFrame.unionByName, (reader.csv(files).select(*columns, "row_seq") for files in groups))
     return df.select(
         *[_text(c, tokens) for c in columns],
@@ -135,6 +138,22 @@ def read_csv_export(
     )
 
 
+def _header_lines(spark: SparkSession, path: str) -> dict[str, str]:
+    """The first line of every file under `path`, of which nothing else is read."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+
+    def read(file: str) -> tuple[str, str]:
+        where = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file))
+        stream = where.getFileSystem(conf).open(where)
+        try:
+            return where.toString(), jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine() or ""
+        finally:
+            stream.close()
+
+    with ThreadPoolExecutor(HEADER_READS) as pool:
+        return dict(pool.map(read, sorted(spark.read.text(path).inputFiles())))
+
+
 def write_csv_export(df: DataFrame, path: str) -> None:
     """Write a table as headed, quoted CSV files that keep spaces, commas,
     quotes and line breaks inside cells exactly."""

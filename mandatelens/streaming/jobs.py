@@ -7,10 +7,12 @@ finished micro-batch:
 
 * quality findings go to Spark's parquet file sink, whose own commit log
   makes the output exactly-once;
-* the engagement state and the daily status counts are merged into a
-  stored table in `foreachBatch`; each micro-batch publishes a new version
-  with a commit record named after the batch id, and a replayed batch whose
-  record already exists is skipped, so nothing is lost or applied twice;
+* the engagement state and the daily status changes are kept in a
+  stored table in `foreachBatch`; each micro-batch publishes what it wrote
+  with a commit record named after the stream and the batch, and a replayed
+  batch whose record already exists is skipped. A new checkpoint folder makes
+  a new stream, whose records may all have been seen: both jobs give the same
+  result when records come again, so nothing is lost or counted twice;
 * the funnel is a running aggregation (state kept by Spark) of candidate
   sums and counts per stage, written out whole after each batch.
 
@@ -72,25 +74,37 @@ def quality_findings_table(spark: SparkSession, out_dir: str) -> DataFrame:
 # ---------------------------------------------------------- stored versions
 
 
-def _merge_batch(out_dir: str, item: str, merge):
-    """foreachBatch body: merge one micro-batch into the latest stored version
-    and publish the result under the batch id, once."""
+def _stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Spark gave the stream when it made its checkpoint folder."""
+    return spark.read.json(f"{checkpoint.rstrip('/')}/metadata").first()["id"]
+
+
+def _publish_batch(out_dir: str, item: str, checkpoint: str, result):
+    """foreachBatch body: write `result(spark, batch)` and publish it under the
+    ids of the stream and the batch, once."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        log = commits.latest(spark, out_dir).where(F.col("item") == item)
-        if commits.commits(spark, out_dir).where((F.col("item") == item) & (F.col("batch_id") == str(batch_id))).take(1):
+        name = f"{_stream_id(spark, checkpoint)}/{batch_id}"
+        if commits.commits(spark, out_dir).where((F.col("item") == item) & (F.col("batch_id") == name)).take(1):
             return  # replay of a batch that was already published
-        row = log.select("path").first()
-        current = spark.read.parquet(row["path"]) if row else None
-        merged = merge(current, batch)
         path = f"{out_dir.rstrip('/')}/{item}/batch={batch_id}-{commits.new_run_id()}"
-        merged.write.parquet(path)
-        commits.publish_one(spark, out_dir, item, path, batch_id=str(batch_id))
+        result(spark, batch).write.parquet(path)
+        commits.publish_one(spark, out_dir, item, path, batch_id=name)
 
     return run
 
 
+def _merge_batch(out_dir: str, item: str, checkpoint: str, merge):
+    """foreachBatch body: merge one micro-batch into the latest stored version."""
+
+    def result(spark: SparkSession, batch: DataFrame) -> DataFrame:
+        path = commits.latest_path(spark, out_dir, item)
+        return merge(spark.read.parquet(path) if path else None, batch)
+
+    return _publish_batch(out_dir, item, checkpoint, result)
+
+
 def latest_table(spark: SparkSession, out_dir: str, item: str) -> DataFrame:
     path = commits.latest_path(spark, out_dir, item)
     if path is None:
@@ -129,7 +143,7 @@ def start_engagement_state(
         return changes.merge_changes(current, changes.latest_changes(exports.type_updates(batch)))
 
     return (
-        change_records.writeStream.foreachBatch(_merge_batch(out_dir, STATE_ITEM, merge))
+        change_records.writeStream.foreachBatch(_merge_batch(out_dir, STATE_ITEM, checkpoint, merge))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -166,7 +180,7 @@ def start_funnel(
     )
     return (
         running.writeStream.outputMode("complete")
-        .foreachBatch(_merge_batch(out_dir, FUNNEL_ITEM, lambda current, batch: stages.means_from_sums(batch)))
+        .foreachBatch(_merge_batch(out_dir, FUNNEL_ITEM, checkpoint, lambda current, batch: stages.means_from_sums(batch)))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -178,43 +192,45 @@ def start_funnel(
 DAILY_ITEM = "daily_status_changes"
 
 
-def start_daily_status_changes(change_records: DataFrame, out_dir: str, checkpoint: str, lateness: str = "31 days") -> StreamingQuery:
-    """Distinct engagements moved to each status per extraction day.
-
-    Spark de-duplicates (day, status, engagement) and passes on only the
-    first sighting of each, so every batch adds its new sightings to the
-    stored counts. The watermark on the day lets Spark drop that state once
-    a day can no longer receive records (records up to 30 days late still
-    count)."""
-    typed = exports.type_updates(change_records)
-    sightings = (
-        typed.where((F.col("change_type") == "upsert") & F.col("status").isNotNull())
-        .select(F.date_trunc("day", "extracted_at").alias("day_ts"), "status", "engagement_id")
-        .withWatermark("day_ts", lateness)
-        .dropDuplicates(["day_ts", "status", "engagement_id"])
-    )
+def start_daily_status_changes(change_records: DataFrame, out_dir: str, checkpoint: str) -> StreamingQuery:
+    """Collect which engagements moved to each status on each extraction day.
 
-    def merge(current: DataFrame, batch: DataFrame) -> DataFrame:
-        fresh = batch.groupBy(F.to_date("day_ts").alias("day"), "status").agg(
-            F.count(F.lit(1)).cast("bigint").alias("_new")
-        )
-        if current is None:
-            return fresh.select("day", "status", F.col("_new").alias("engagements"))
-        return current.join(fresh, ["day", "status"], "full_outer").select(
-            "day",
-            "status",
-            (F.coalesce("engagements", F.lit(0)) + F.coalesce("_new", F.lit(0))).cast("bigint").alias("engagements"),
-        )
+    Every batch adds the (day, status, engagement) triples that aren't stored
+    yet. Records count however late they arrive, and once however often: what has
+    been seen is kept in the output, not in streaming state that has to expire.
+    A batch is compared only with stored rows of its own days."""
+
+    def unseen(spark: SparkSession, batch: DataFrame) -> DataFrame:
+        typed = exports.type_updates(batch).where((F.col("change_type") == "upsert") & F.col("status").isNotNull())
+        moved = typed.select(F.to_date("extracted_at").alias("day"), "status", "engagement_id").distinct()
+        stored = _sightings(spark, out_dir)
+        if stored is None:
+            return moved
+        span = moved.agg(F.min("day").alias("first"), F.max("day").alias("last")).first()
+        return moved.join(stored.where(F.col("day").between(span["first"], span["last"])), ["day", "status", "engagement_id"], "left_anti")
 
     return (
-        sightings.writeStream.outputMode("append")
-        .foreachBatch(_merge_batch(out_dir, DAILY_ITEM, merge))
+        change_records.writeStream.foreachBatch(_publish_batch(out_dir, DAILY_ITEM, checkpoint, unseen))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
 
 
+def _sightings(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    """The published triples of all batches; none of them is there twice."""
+    paths = [r["path"] for r in commits.commits(spark, out_dir).where(F.col("item") == DAILY_ITEM).select("path").collect()]
+    return spark.read.parquet(*paths) if paths else None
+
+
+def daily_status_changes_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Engagements moved to each status per day, over all batches so far."""
+    stored = _sightings(spark, out_dir)
+    if stored is None:
+        raise FileNotFoundError(f"nothing published for {DAILY_ITEM} in {out_dir}")
+    return stored.groupBy("day", "status").agg(F.count("*").alias("engagements"))
+
+
 def run_to_end(query: StreamingQuery) -> StreamingQuery:
     """Wait for an available-now query to process everything present."""
     return _finish(query)

@@ -11,10 +11,12 @@ from mandatelens.sources import exports
 
 def test_csv_files_with_other_column_orders(spark, tmp_path):
     names = [*ENGAGEMENT_TEXT_COLUMNS, "row_seq"]
+    folder = tmp_path / "exports of May, 100%"
+    folder.mkdir()
     for k, order in enumerate((names, names[::-1])):
         cells = {n: f"{n}{k}" for n in names} | {"row_seq": str(k)}
-        (tmp_path / f"{k}.csv").write_text(",".join(order) + "\n" + ",".join(cells[n] for n in order) + "\n")
-    rows = exports.read_csv_export(spark, str(tmp_path)).orderBy("row_seq").collect()
+        (folder / f"part {k}.csv").write_text(",".join(order) + "\n" + ",".join(cells[n] for n in order) + "\n")
+    rows = exports.read_csv_export(spark, str(folder)).orderBy("row_seq").collect()
     assert [(r.row_seq, r.status, r.country) for r in rows] == [(0, "status0", "country0"), (1, "status1", "country1")]
 
 
@@ -29,8 +31,8 @@ def test_strict_dates_fail_a_count_and_pass_good_rows(spark):
 def test_requests_that_share_a_name_keep_their_own_reports(spark):
     rows = [(1, "month", "emea", None), (2, "month", "EMEA", ""), (3, "month", "EMEA", "all"), (4, "never", "EMEA", None)]
     specs = specs_from_requests(spark.createDataFrame(rows, "request_id long, timeframe string, region string, practice string")).collect()
-    assert {r.region for r in specs} == {"EMEA", "emea"} and len({r.report_name for r in specs}) == 2
-    assert next(r.report_name for r in specs if r.region == "EMEA") == "month_emea_all"
+    assert {r.region for r in specs} == {"EMEA", "emea"} and len({r.report_id for r in specs}) == 2
+    assert {r.report_name for r in specs} == {"month_emea_all"}
 
 
 def test_revenue_by_status_and_undated_milestones(spark):

@@ -66,6 +66,20 @@ def test_state_takes_lines_of_a_later_export(spark, tmp_path):
     assert rows_of(got.collect()) == rows_of(want.select(*got.columns).collect())
 
 
+def test_state_with_a_new_checkpoint(spark, tmp_path):
+    src, out = str(tmp_path / "in"), str(tmp_path / "out")
+    eng = exports.type_engagements(spark.createDataFrame(ENGAGEMENTS, ENG_SCHEMA))
+    like = spark.createDataFrame([], UPD_SCHEMA)
+    _arrive(spark, FEED[:2], UPD_SCHEMA, src, 0)
+    jobs.run_to_end(jobs.start_engagement_state(jobs.read_arrivals(spark, src, like), eng, out, str(tmp_path / "first")))
+    later = str(tmp_path / "later")
+    _arrive(spark, FEED[2:], UPD_SCHEMA, later, 0)
+    jobs.run_to_end(jobs.start_engagement_state(jobs.read_arrivals(spark, later, like, 2), eng, out, str(tmp_path / "second")))
+    got = jobs.engagement_state_table(spark, out)
+    want = changes.upsert(eng, exports.type_updates(spark.createDataFrame(FEED, UPD_SCHEMA)))
+    assert rows_of(got.collect()) == rows_of(want.select(*got.columns).collect())
+
+
 def test_findings_exactly_once_across_restart(spark, tmp_path):
     src, out, chk = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "chk")
     like = spark.createDataFrame([], ENG_SCHEMA)
@@ -86,8 +100,13 @@ def test_daily_status_counts_distinct_engagements(spark, tmp_path):
     jobs.run_to_end(jobs.start_daily_status_changes(jobs.read_arrivals(spark, src, like), out, chk))
     _arrive(spark, FEED[4:], UPD_SCHEMA, src, 4)
     jobs.run_to_end(jobs.start_daily_status_changes(jobs.read_arrivals(spark, src, like), out, chk))
-    got = {(r.day.isoformat(), r.status): r.engagements for r in jobs.latest_table(spark, out, jobs.DAILY_ITEM).collect()}
+    very_late = ("A", "On Hold", None, "12", "P1", "upsert", T(2021, 1, 1, 9), 7)  # made up, like the feed
+    _arrive(spark, [very_late], UPD_SCHEMA, src, 7)
+    for checkpoint in (chk, chk + "-new"):  # the new checkpoint reads everything again
+        jobs.run_to_end(jobs.start_daily_status_changes(jobs.read_arrivals(spark, src, like), out, checkpoint))
+    got = {(r.day.isoformat(), r.status): r.engagements for r in jobs.daily_status_changes_table(spark, out).collect()}
     assert got == {
+        ("2021-01-01", "On Hold"): 1,
         ("2024-05-02", "Closed"): 1,  # the repeated record counts once
         ("2024-04-03", "Open"): 1,  # 29 days late, still counted
         ("2024-04-20", "Open"): 1,
