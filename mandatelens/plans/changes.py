@@ -1,12 +1,12 @@
 """Jobs over the engagement change feed.
 
-The current-state table and the history table are stored as versions: each
-run writes a new folder and publishes it with a commit record that also
-holds the feed position applied so far (the largest `row_seq` of the change
-feed). A rerun reads the last published version, takes over export lines that
-are new since, and applies only records past that position. So a run stopped
-before publishing is simply redone, a run on an unchanged export and feed leaves
-the table as it is, and no change is applied twice.
+The current-state table and the history table are stored in buckets by
+engagement id. Each run rewrites the buckets that its changes touch and publishes
+them with a commit record that also holds the feed position applied so far (the
+largest `row_seq` of the change feed). A rerun takes over export lines that are new
+since, and applies only records past that position. So a run stopped before
+publishing is simply redone, a run on an unchanged export and feed leaves the table
+as it is, and no change is applied twice.
 """
 
 from __future__ import annotations
@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from ..operators import changes, kpis
 from ..session import checkpointed, work_dir
-from ..sources import commits, exports
+from ..sources import exports
+from ..sources.buckets import BucketedTable
 from .dataset import build_dataset
 
 
@@ -26,41 +27,28 @@ def _typed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return eng, upd
 
 
-def _last_version(spark: SparkSession, out_dir: str, item: str):
-    row = commits.latest(spark, out_dir).where(F.col("item") == item).select("path", "detail").first()
-    if row is None:
-        return None, None
-    return row["path"], int(row["detail"])
-
-
-def _publish_version(df: DataFrame, out_dir: str, item: str, position: int) -> str:
-    path = f"{out_dir.rstrip('/')}/{item}/v={commits.new_run_id()}"
-    df.write.parquet(path)
-    commits.publish_one(df.sparkSession, out_dir, item, path, detail=str(position))
-    return path
+def _last_position(updates: DataFrame, before: int = -1) -> int:
+    last = updates.agg(F.max("row_seq")).first()[0]
+    return before if last is None else int(last)
 
 
 def update_state(spark: SparkSession, typed_engagements: DataFrame, typed_updates: DataFrame, out_dir: str, item: str = "engagement_state") -> DataFrame:
     """Bring the stored current-state table up to date with the export and the
     feed, and return the stored state (tombstones included)."""
-    path, position = _last_version(spark, out_dir, item)
-    base = changes.base_rows(typed_engagements)
-    if path is None:
-        state, position = changes.initial_state(base), -1
-        new, stale = typed_updates, True
-    else:
-        state = spark.read.parquet(path)
-        new = typed_updates.where(F.col("row_seq") > F.lit(position))
-        lines = changes.newer_lines(state, base)
-        stale = not lines.isEmpty()
-        if stale:
-            state = changes.merge_lines(state, lines)
-    top = new.agg(F.max("row_seq").alias("p")).first()["p"]
-    if top is not None:
-        state, position = changes.merge_changes(state, changes.latest_changes(new)), int(top)
-    elif not stale:
-        return state
-    return spark.read.parquet(_publish_version(state, out_dir, item, position))
+    table = BucketedTable(spark, out_dir, item)
+    base, last = changes.base_rows(typed_engagements), table.last_record()
+    if last is None:
+        state = changes.merge_changes(changes.initial_state(base), changes.latest_changes(typed_updates))
+        table.replace(state, detail=str(_last_position(typed_updates)))
+        return table.read()
+    position = int(last["detail"])
+    new = typed_updates.where(F.col("row_seq") > F.lit(position))
+    lines = checkpointed(changes.newer_lines(table.read(), base), "newer-lines")
+    touched = table.touched(new.select("engagement_id").union(lines.select("engagement_id")))
+    if touched:
+        state = changes.merge_changes(changes.merge_lines(table.read(touched), lines), changes.latest_changes(new))
+        table.replace(state, touched, detail=str(_last_position(new, position)))
+    return table.read()
 
 
 def engagement_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -76,27 +64,27 @@ def update_history(spark: SparkSession, typed_engagements: DataFrame, typed_upda
     the stored feed position, or whose export line isn't the stored first version,
     get their versions rebuilt (a late record can fall between versions already
     written, so an id's history is rebuilt whole from its own records)."""
-    path, position = _last_version(spark, out_dir, item)
-    if path is None:
-        hist = changes.status_history(typed_engagements, typed_updates)
-        top = typed_updates.agg(F.max("row_seq").alias("p")).first()["p"]
-        return spark.read.parquet(_publish_version(hist, out_dir, item, int(top if top is not None else -1)))
-    stored = spark.read.parquet(path)
+    table = BucketedTable(spark, out_dir, item)
+    last = table.last_record()
+    if last is None:
+        table.replace(changes.status_history(typed_engagements, typed_updates), detail=str(_last_position(typed_updates)))
+        return table.read()
+    position = int(last["detail"])
     new = typed_updates.where(F.col("row_seq") > F.lit(position))
-    top = new.agg(F.max("row_seq").alias("p")).first()["p"]
     base = changes.base_rows(typed_engagements).alias("e")
-    first = stored.where("version = 0 AND valid_from IS NULL").alias("s")
+    first = table.read().where("version = 0 AND valid_from IS NULL").alias("s")
     same = [F.col(f"e.{n}").eqNullSafe(F.col(f"s.{n}")) for n in changes.CHANGED_COLUMNS]
     moved = base.join(first, [F.col("e.engagement_id") == F.col("s.engagement_id"), *same], "left_anti")
     ids = checkpointed(new.select("engagement_id").union(moved.select("engagement_id")).distinct(), "history-ids")
-    if ids.isEmpty():
-        return stored
-    rebuilt = changes.status_history(
-        typed_engagements.join(ids, "engagement_id", "left_semi"),
-        typed_updates.join(ids, "engagement_id", "left_semi"),
-    )
-    merged = stored.join(ids, "engagement_id", "left_anti").unionByName(rebuilt)
-    return spark.read.parquet(_publish_version(merged, out_dir, item, int(top if top is not None else position)))
+    touched = table.touched(ids)
+    if touched:
+        rebuilt = changes.status_history(
+            typed_engagements.join(ids, "engagement_id", "left_semi"),
+            typed_updates.join(ids, "engagement_id", "left_semi"),
+        )
+        kept = table.read(touched).join(ids, "engagement_id", "left_anti")
+        table.replace(kept.unionByName(rebuilt), touched, detail=str(_last_position(new, position)))
+    return table.read()
 
 
 def engagement_status_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

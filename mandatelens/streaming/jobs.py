@@ -29,7 +29,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..operators import changes, quality, stages
 from ..schema import STAGES
+from ..session import checkpointed
 from ..sources import commits, exports
+from ..sources.buckets import BucketedTable
 
 
 def read_arrivals(spark: SparkSession, folder: str, like: DataFrame, files_per_batch: int = 1) -> DataFrame:
@@ -95,16 +97,6 @@ def _publish_batch(out_dir: str, item: str, checkpoint: str, result):
     return run
 
 
-def _merge_batch(out_dir: str, item: str, checkpoint: str, merge):
-    """foreachBatch body: merge one micro-batch into the latest stored version."""
-
-    def result(spark: SparkSession, batch: DataFrame) -> DataFrame:
-        path = commits.latest_path(spark, out_dir, item)
-        return merge(spark.read.parquet(path) if path else None, batch)
-
-    return _publish_batch(out_dir, item, checkpoint, result)
-
-
 def latest_table(spark: SparkSession, out_dir: str, item: str) -> DataFrame:
     path = commits.latest_path(spark, out_dir, item)
     if path is None:
@@ -124,34 +116,38 @@ def start_engagement_state(
 
     The export lines are the starting state; a later start first takes over
     those that are new since. Each batch merges its per-id latest changes into
-    the stored state."""
-    spark = typed_engagements.sparkSession
+    the stored buckets that hold their engagements."""
+    table = _state(typed_engagements.sparkSession, out_dir)
     base = changes.base_rows(typed_engagements)
-    stored = commits.latest_path(spark, out_dir, STATE_ITEM)
-    if stored is None:
-        base = changes.initial_state(base)
+    if table.last_record() is None:
+        table.replace(changes.initial_state(base), batch_id="base")
     else:
-        state = spark.read.parquet(stored)
-        lines = changes.newer_lines(state, base)
-        base = None if lines.isEmpty() else changes.merge_lines(state, lines)
-    if base is not None:
-        path = f"{out_dir.rstrip('/')}/{STATE_ITEM}/base-{commits.new_run_id()}"
-        base.write.parquet(path)
-        commits.publish_one(spark, out_dir, STATE_ITEM, path, batch_id="base")
-
-    def merge(current: DataFrame, batch: DataFrame) -> DataFrame:
-        return changes.merge_changes(current, changes.latest_changes(exports.type_updates(batch)))
+        lines = checkpointed(changes.newer_lines(table.read(), base), "newer-lines")
+        if touched := table.touched(lines):
+            table.replace(changes.merge_lines(table.read(touched), lines), touched, batch_id="base")
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        table = _state(batch.sparkSession, out_dir)
+        name = f"{_stream_id(batch.sparkSession, checkpoint)}/{batch_id}"
+        if not table.has_batch(name):  # else a replay of a published batch
+            latest = checkpointed(changes.latest_changes(exports.type_updates(batch)), "latest-changes")
+            touched = table.touched(latest)
+            table.replace(changes.merge_changes(table.read(touched), latest), touched, batch_id=name)
 
     return (
-        change_records.writeStream.foreachBatch(_merge_batch(out_dir, STATE_ITEM, checkpoint, merge))
+        change_records.writeStream.foreachBatch(merge)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
 
 
+def _state(spark: SparkSession, out_dir: str) -> BucketedTable:
+    return BucketedTable(spark, out_dir, STATE_ITEM)
+
+
 def engagement_state_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    return changes.current_rows(latest_table(spark, out_dir, STATE_ITEM))
+    return changes.current_rows(_state(spark, out_dir).read())
 
 
 # ------------------------------------------------------------------- funnel
@@ -180,7 +176,7 @@ def start_funnel(
     )
     return (
         running.writeStream.outputMode("complete")
-        .foreachBatch(_merge_batch(out_dir, FUNNEL_ITEM, checkpoint, lambda current, batch: stages.means_from_sums(batch)))
+        .foreachBatch(_publish_batch(out_dir, FUNNEL_ITEM, checkpoint, lambda spark, batch: stages.means_from_sums(batch)))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

@@ -4,7 +4,7 @@ import datetime as dt
 
 from mandatelens.operators import changes
 from mandatelens.plans import changes as jobs
-from mandatelens.sources import exports
+from mandatelens.sources import commits, exports
 
 T = dt.datetime
 
@@ -62,6 +62,25 @@ def test_incremental_equals_whole_and_rerun_is_stable(spark, tmp_path):
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, state.collect()))
 
 
+def test_a_small_change_rewrites_few_buckets(spark, tmp_path):
+    out, ids = str(tmp_path / "state"), [f"E{i}" for i in range(500)]
+    upserts = lambda ids, n: _upd(spark, [(i, "Open", None, str(n), "P", "upsert", T(2024, 1, n), 1000 * n + k) for k, i in enumerate(ids)])
+    jobs.update_state(spark, _eng(spark), upserts(ids, 1), out)
+    before = {r.item: r.path for r in commits.latest(spark, out).collect()}
+    both = upserts(ids, 1).union(upserts(ids[:2], 2))
+    state = jobs.update_state(spark, _eng(spark), both, out)
+    assert sorted(map(tuple, changes.current_rows(state).collect()), key=repr) == sorted(map(tuple, changes.upsert(_eng(spark), both).collect()), key=repr)
+    after = {r.item: r.path for r in commits.latest(spark, out).collect()}
+    assert len(after) > 64 and after.keys() == before.keys()
+    assert sum(after[k] != before[k] for k in after) <= 3  # two buckets, and the table's own record
+
+
+def test_empty_exports_are_stored(spark, tmp_path):
+    none = _eng(spark).limit(0), _upd(spark, FEED).limit(0)
+    assert jobs.update_state(spark, *none, str(tmp_path / "out")).count() == 0
+    assert jobs.update_state(spark, _eng(spark), none[1], str(tmp_path / "out")).count() == 3
+
+
 # Made-up lines of a later export: of a changed, a deleted, a feed-only, an unchanged and a new id.
 LATER = [(i, "Open", "2024-03-01", None, "50", "EMEA", "FR", "Tech", "VP", "Large", "P7", 10 + n) for n, i in enumerate("ABDCE")]
 
