@@ -27,7 +27,7 @@ from tokenizers import Tokenizer
 
 from .words import few_at_a_time
 
-TABLE_BYTES = 96 << 20  # of a worker's table of words and pieces together
+TABLE_BYTES = 256 << 20  # of a worker's table of words and pieces together
 ENTRY_BYTES = 180  # of an entry, besides its text and ids
 
 # Characters that Unicode composition leaves alone and that have a one-letter
