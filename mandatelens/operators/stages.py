@@ -199,6 +199,26 @@ def stage_avg_duration(gaps: DataFrame, keys=()) -> DataFrame:
     )
 
 
+def stage_durations_by_level(gaps: DataFrame, members: DataFrame) -> DataFrame:
+    """Mean gap per transition, split by seniority level, by client size and by both.
+
+    `members` are the cohort's `(engagement_id, level, client_size)`. An
+    engagement counts once under each distinct value or pair of its rows, so
+    repeated rows change nothing; null is a value like any other.
+    """
+    none = F.lit(None).cast("string")
+    split = lambda name, level, size: F.struct(F.lit(name).alias("split"), level.alias("level"), size.alias("client_size"))
+    level, size = F.col("level"), F.col("client_size")
+    splits = F.array(split("level", level, none), split("client_size", none, size), split("level and client_size", level, size))
+    groups = members.select("engagement_id", F.inline(splits)).distinct()
+    return (
+        gaps.where(F.col("days").isNotNull())
+        .join(groups, "engagement_id")
+        .groupBy("split", "level", "client_size", "transition", "position")
+        .agg(F.count(F.lit(1)).alias("engagements"), F.floor(F.avg("days")).cast("bigint").alias("avg_days"))
+    )
+
+
 def stage_avg_duration_strict(cohort_rows: DataFrame, facts: DataFrame, stages=STAGES) -> DataFrame:
     """Stage durations weighted once per cohort row, from the first row of each
     stage even when its date is null; fails if a cohort row lacks a stage.

@@ -282,6 +282,15 @@ def stage_avg_duration(spark: SparkSession, data_dir: str, timeframe="month", re
     return stages.stage_avg_duration(stage_gaps(spark, data_dir, timeframe, region, practice))
 
 
+def stage_durations_by_level(spark: SparkSession, data_dir: str, timeframe="month", region=None, practice=None) -> DataFrame:
+    """Whether searches for some seniority levels or client sizes take longer between stages."""
+    ds = load_dataset(spark, data_dir)
+    cohort = stages.cohort(_rows(ds, timeframe, region, practice)).select("engagement_id", "level", "client_size").distinct()
+    members = checkpointed(cohort, "cohort")  # read for its milestones and for its groups
+    facts = stages.milestone_facts(stages.cohort_milestones(ds.milestones, members))
+    return stages.stage_durations_by_level(stages.stage_gaps(stages.milestone_pivot(facts)), members)
+
+
 def stage_avg_duration_strict(spark: SparkSession, data_dir: str, timeframe="month", region=None, practice=None) -> DataFrame:
     ds = load_dataset(spark, data_dir)
     c = stages.cohort(_rows(ds, timeframe, region, practice))

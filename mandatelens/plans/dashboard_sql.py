@@ -450,6 +450,16 @@ PARTNER_EFFICIENCY_SQL = (
 )
 
 
+def _duration_split(name: str, level: str, client_size: str) -> str:
+    return f"""SELECT '{name}' AS split, level, client_size, transition, position::INT AS position,
+  count(*) AS engagements, floor(avg(days))::BIGINT AS avg_days
+FROM gaps JOIN (SELECT DISTINCT engagement_id, {level} AS level, {client_size} AS client_size FROM rows WHERE {CUR}) USING (engagement_id)
+WHERE days IS NOT NULL GROUP BY ALL"""
+
+
+STAGE_DURATIONS_BY_LEVEL_SQL = _with() + f", {_COHORT}, {_PIVOT}, {_GAPS} " + "\nUNION ALL ".join(_duration_split(*x) for x in _SPLITS[1:])
+
+
 def dashboard_reference_sql() -> dict[str, str]:
     """Job name -> reference SQL, for the jobs' default parameters."""
     return {
@@ -501,6 +511,7 @@ def dashboard_reference_sql() -> dict[str, str]:
         "milestone_pivot": MILESTONE_PIVOT_SQL,
         "stage_gaps": STAGE_GAPS_SQL,
         "stage_avg_duration": STAGE_AVG_DURATION_SQL,
+        "stage_durations_by_level": STAGE_DURATIONS_BY_LEVEL_SQL,
         "revenue_trend_weekly": REVENUE_TREND_WEEKLY_SQL,
         "revenue_trend_monthly": REVENUE_TREND_MONTHLY_SQL,
         "revenue_trend_month_end": REVENUE_TREND_MONTH_END_SQL,

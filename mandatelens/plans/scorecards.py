@@ -1,12 +1,12 @@
 """Scorecards for many parameters at once: as of a date, as of every month
-end, and for every slice choice.
+end, per business quarter, and for every slice choice.
 
 None of these loops over parameters on the driver. The as-of history gives
 each daily cube row the few month ends whose trailing periods can contain
 its dates (at most three per date, plus the anchor) and aggregates by as-of
 date, so the work is a bounded fan-out of rows instead of one pass per
 month. The all-slices cards aggregate every (region, practice) cell and its
-roll-ups with grouping sets in one pass. All three work on the daily cube
+roll-ups with grouping sets in one pass. All of them work on the daily cube
 of `operators.kpis`, so the engagement rows are read once.
 """
 
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ..operators import kpis, periods
 from ..schema import REPORT_TIMEFRAMES
+from ..session import checkpointed
 from .dataset import load_dataset
 
 RAW_CARD_COLUMNS = ("position", "title", "cur_value", "prev_value", "delta")
@@ -72,6 +73,28 @@ def monthly_kpi_history(spark: SparkSession, data_dir: str, region=None, practic
     return cards.select("as_of", *RAW_CARD_COLUMNS)
 
 
+def business_quarter_scorecard(spark: SparkSession, data_dir: str, region=None, practice=None) -> DataFrame:
+    """The KPI cards of every calendar quarter against the quarter before, from
+    the first start date to the anchor. The last quarter may be unfinished.
+
+    The calendar covers all clean engagements, so a slice keeps its empty
+    quarters. The cube is written once, as the calendar and the cards both read
+    it; each of its rows counts in its own quarter and as the past of the next."""
+    cube = checkpointed(kpis.kpi_cube(load_dataset(spark, data_dir).engagements), "kpi-cube")
+    span = cube.agg(F.min(F.when(F.col("kind") == "start", F.col("d"))).alias("first"), F.max("d").alias("last"))
+    quarters = F.sequence(F.trunc("first", "quarter"), F.trunc("last", "quarter"), F.expr("INTERVAL 3 MONTH"))
+    calendar = span.select(F.explode(quarters).alias("quarter_start"))
+    own = F.trunc("d", "quarter")
+    fanned = (
+        kpis.cube_slice(cube, region, practice)
+        .select("*", F.explode(F.array(own, F.add_months(own, 3))).alias("quarter_start"))
+        .select("*", F.col("quarter_start").alias("cur_start"), F.add_months("quarter_start", -3).alias("prev_start"))
+    )
+    keys = ["quarter_start"]
+    aggs = calendar.join(kpis.cube_kpi_aggregates(fanned, keys), keys, "left")
+    return kpis.kpi_cards(kpis.kpi_values(aggs, keep=keys), keep=keys, labels=False)
+
+
 def kpi_scorecard_all_slices(spark: SparkSession, data_dir: str, timeframes=REPORT_TIMEFRAMES) -> DataFrame:
     """The six cards for every timeframe, region choice and practice choice
     ('all' included), zeros for empty slices, from one pass over the cube."""

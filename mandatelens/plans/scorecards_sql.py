@@ -48,12 +48,12 @@ v AS (SELECT *, {values} FROM agg)
 KPI_SCORECARD_ALL_SLICES_SQL = _all_slices()
 
 
-def _monthly_history() -> str:
-    # Brute force: every as-of date against every clean row, with the
-    # current period capped at the as-of date.
+def _history(key: str, calendar: str, until: str) -> str:
+    # Brute force: every period of the calendar against every clean row, with
+    # the current period ending as `until` says.
     sums = _kpi_values().split("agg AS (SELECT", 1)[1].split("FROM rows)", 1)[0]
-    sums = sums.replace("close_date >= cur_start", "close_date >= cur_start AND close_date <= as_of")
-    sums = sums.replace("start_date >= cur_start", "start_date >= cur_start AND start_date <= as_of")
+    for day in ("close_date", "start_date"):
+        sums = sums.replace(f"{day} >= cur_start", f"{day} >= cur_start AND {day} {until}")
     values = _kpi_values().split("v AS (SELECT *,", 1)[1].split("FROM agg)", 1)[0]
     cards = [
         ("1", "Revenue", "revenue_cur", "revenue_prev"),
@@ -64,25 +64,34 @@ def _monthly_history() -> str:
         ("6", "Completion rate", "rate_cur", "rate_prev"),
     ]
     union = "\nUNION ALL ".join(
-        f"SELECT as_of, {pos} AS position, '{title}' AS title, {c} AS cur_value, {p} AS prev_value, {c} - {p} AS delta FROM v"
+        f"SELECT {key}, {pos} AS position, '{title}' AS title, {c} AS cur_value, {p} AS prev_value, {c} - {p} AS delta FROM v"
         for pos, title, c, p in cards
     )
     return f"""WITH {TYPED_EXPORTS},
 span AS (SELECT min(start_date) AS first_start, (SELECT anchor_date FROM anchor) AS anchor_date FROM eng_clean),
-cal AS (
-  SELECT last_day(m::DATE) AS as_of FROM span,
-    generate_series(date_trunc('month', first_start)::TIMESTAMP,
-                    date_trunc('month', anchor_date - INTERVAL 1 MONTH)::TIMESTAMP, INTERVAL 1 MONTH) AS g(m)
-  UNION SELECT anchor_date FROM span),
-rows AS (SELECT c.as_of, (c.as_of - INTERVAL 1 MONTH)::DATE AS cur_start, (c.as_of - INTERVAL 2 MONTH)::DATE AS prev_start,
-                e.status, e.start_date, e.close_date, e.fee_kEUR
-         FROM cal c CROSS JOIN eng_clean e),
-agg AS (SELECT as_of, {sums} FROM rows GROUP BY as_of),
+cal AS ({calendar}),
+rows AS (SELECT c.*, e.status, e.start_date, e.close_date, e.fee_kEUR FROM cal c CROSS JOIN eng_clean e),
+agg AS (SELECT {key}, {sums} FROM rows GROUP BY {key}),
 v AS (SELECT *, {values} FROM agg)
 {union}"""
 
 
-MONTHLY_KPI_HISTORY_SQL = _monthly_history()
+BUSINESS_QUARTER_SCORECARD_SQL = _history(
+    "quarter_start",
+    """SELECT q::DATE AS quarter_start, q::DATE AS cur_start, (q - INTERVAL 3 MONTH)::DATE AS prev_start FROM span,
+    generate_series(date_trunc('quarter', first_start)::TIMESTAMP, date_trunc('quarter', anchor_date)::TIMESTAMP, INTERVAL 3 MONTH) AS g(q)""",
+    "< cur_start + INTERVAL 3 MONTH",
+)
+
+MONTHLY_KPI_HISTORY_SQL = _history(
+    "as_of",
+    """SELECT as_of, (as_of - INTERVAL 1 MONTH)::DATE AS cur_start, (as_of - INTERVAL 2 MONTH)::DATE AS prev_start FROM (
+    SELECT last_day(m::DATE) AS as_of FROM span,
+      generate_series(date_trunc('month', first_start)::TIMESTAMP,
+                      date_trunc('month', anchor_date - INTERVAL 1 MONTH)::TIMESTAMP, INTERVAL 1 MONTH) AS g(m)
+    UNION SELECT anchor_date FROM span)""",
+    "<= as_of",
+)
 
 
 def scorecards_reference_sql() -> dict[str, str]:
@@ -90,4 +99,5 @@ def scorecards_reference_sql() -> dict[str, str]:
         "kpi_scorecard_as_of": KPI_SCORECARD_AS_OF_SQL,
         "kpi_scorecard_all_slices": KPI_SCORECARD_ALL_SLICES_SQL,
         "monthly_kpi_history": MONTHLY_KPI_HISTORY_SQL,
+        "business_quarter_scorecard": BUSINESS_QUARTER_SCORECARD_SQL,
     }

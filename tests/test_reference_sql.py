@@ -21,6 +21,7 @@ JOBS = {
     "kpi_scorecard_as_of": scorecards.kpi_scorecard_as_of,
     "kpi_scorecard_all_slices": scorecards.kpi_scorecard_all_slices,
     "monthly_kpi_history": scorecards.monthly_kpi_history,
+    "business_quarter_scorecard": scorecards.business_quarter_scorecard,
     "load_dataset": dataset.startup_job,
     "report_request_validation": report.report_request_validation,
 }

@@ -47,3 +47,14 @@ def test_all_slices_equal_single_slices(spark, d):
         want = rows_of(D.kpi_scorecard(spark, d, tf, region, practice).select(*S.RAW_CARD_COLUMNS).collect())
         got = rows_of([r[3:] for r in rows if (r.timeframe, r.region, r.practice) == (tf, region, practice)])
         assert got == want
+
+
+def test_business_quarters_chain_and_keep_their_calendar_when_sliced(spark, d):
+    whole = {(r.quarter_start, r.position): r for r in S.business_quarter_scorecard(spark, d).collect()}
+    starts = sorted({q for q, _ in whole})
+    assert starts[0] == dt.date(2018, 1, 1) and starts[-1] == dt.date(2024, 10, 1) and len(starts) == 28
+    for before, after in zip(starts, starts[1:]):
+        assert all(whole[before, p].cur_value == whole[after, p].prev_value for p in range(1, 7))
+    nobody = S.business_quarter_scorecard(spark, d, region="no such region").collect()
+    assert {(r.quarter_start, r.position) for r in nobody} == set(whole)
+    assert all(r.cur_value == r.prev_value == r.delta == 0 for r in nobody)
