@@ -184,3 +184,54 @@ def undated_milestones(milestones: DataFrame, stages=STAGES) -> DataFrame:
     rows = milestones.select(F.col("milestone").alias("stage"), F.col("milestone_date").isNull().cast("bigint").alias("f"), F.lit(1).cast("bigint").alias("n"))
     rows = rows.union(known.select("stage", F.lit(0).cast("bigint"), F.lit(0).cast("bigint")))
     return rows.groupBy("stage").agg(F.sum("f").alias("findings"), F.sum("n").alias("milestones"))
+
+
+def follow_up(before: DataFrame, after: DataFrame, rules: list[QualityRule] | None = None) -> DataFrame:
+    """What later changes did to the findings: `(rule, engagement_id, outcome,
+    lead_partner)`, outcome being 'resolved', 'open' or 'new'.
+
+    `after` holds one typed row per engagement, whose lead partner is the one to
+    ask. Both states meet in one aggregation per engagement. Rows without an id
+    can't be followed, so their findings stay open.
+    """
+    columns = ["engagement_id", "status", "close_date", "lead_partner"]
+    rows = before.select(*columns, F.lit(False).alias("later")).union(after.select(*columns, F.lit(True)))
+    later = F.col("later")
+    broken = lambda rule, when: F.coalesce(F.bool_or(F.when(when, rule.predicate)), F.lit(False))
+    states = [F.struct(F.lit(r.name).alias("rule"), broken(r, ~later).alias("was"), broken(r, later).alias("still")) for r in rules or default_rules()]
+    found = rows.groupBy("engagement_id").agg(F.array(*states).alias("states"), F.max(F.when(later, F.col("lead_partner"))).alias("lead_partner"))
+    found = found.select("engagement_id", "lead_partner", F.inline("states")).where("was OR still")
+    outcome = F.when(F.col("engagement_id").isNull() | (F.col("was") & F.col("still")), "open").when(F.col("was"), "resolved").otherwise("new")
+    return found.select("rule", "engagement_id", outcome.alias("outcome"), "lead_partner")
+
+
+def process_breaks(milestones: DataFrame, stages=STAGES, by_hand: str = "manual review") -> DataFrame:
+    """`(engagement_id, rule, stage)` where milestones break the order of stages.
+
+    'skipped': a later stage exists, this one doesn't. 'backwards': the stage is
+    dated before the nearest earlier dated one, by the first dated row of each in
+    export order. 'more candidates': its largest count exceeds that of the nearest
+    earlier stage with a count, and no row says that candidates were added by hand.
+    """
+    facts = []
+    for i, s in enumerate(stages):
+        own = F.col("milestone") == s
+        facts += [
+            F.count_if(own).alias(f"rows_{i}"),
+            F.min(F.when(own & F.col("milestone_date").isNotNull(), F.struct("row_seq", "milestone_date")))["milestone_date"].alias(f"day_{i}"),
+            F.max(F.when(own, F.col("candidate_count"))).alias(f"most_{i}"),
+            F.count_if(own & (F.col("notes") == by_hand)).alias(f"by_hand_{i}"),
+        ]
+    per_engagement = milestones.where("engagement_id IS NOT NULL").groupBy("engagement_id").agg(*facts)
+
+    breaks = []
+    for i, s in enumerate(stages):
+        before = lambda name: F.coalesce(*[F.col(f"{name}_{j}") for j in range(i - 1, -1, -1)])
+        hit = lambda rule, broken: F.when(broken, F.struct(F.lit(rule).alias("rule"), F.lit(s).alias("stage")))
+        if i + 1 < len(stages):
+            later = F.greatest(F.lit(0), *[F.col(f"rows_{j}") for j in range(i + 1, len(stages))])
+            breaks.append(hit("skipped", (F.col(f"rows_{i}") == 0) & (later > 0)))
+        if i:
+            breaks.append(hit("backwards", F.col(f"day_{i}") < before("day")))
+            breaks.append(hit("more candidates", (F.col(f"most_{i}") > before("most")) & (F.col(f"by_hand_{i}") == 0)))
+    return per_engagement.select("engagement_id", F.inline(F.array_compact(F.array(*breaks))))

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import changes, kpis
+from ..operators import changes, kpis, quality
 from ..session import checkpointed, work_dir
 from ..sources import exports
 from ..sources.buckets import BucketedTable
@@ -104,3 +104,9 @@ def kpi_scorecard_after_updates(spark: SparkSession, data_dir: str, timeframe="m
     rows = kpis.cube_slice(kpis.cube_with_bounds(kpis.kpi_cube(ds.engagements), timeframe), region, practice)
     values = kpis.kpi_values(kpis.cube_kpi_aggregates(rows))
     return kpis.kpi_cards(values, labels=False)
+
+
+def quality_findings_followup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which quality warnings the change feed has put right, left open or brought."""
+    eng, upd = _typed(spark, data_dir)
+    return quality.follow_up(eng, changes.upsert(eng, upd))

@@ -53,5 +53,23 @@ KPI_SCORECARD_AFTER_UPDATES_SQL = (
 )
 
 
+_RULES_BROKEN = """SELECT DISTINCT 'status_mismatch' AS rule, engagement_id FROM {0} WHERE status = 'Open' AND close_date IS NOT NULL
+  UNION ALL SELECT DISTINCT 'missing_close_date', engagement_id FROM {0} WHERE status = 'Closed' AND close_date IS NULL
+  UNION ALL SELECT DISTINCT 'missing_lead', engagement_id FROM {0} WHERE lead_partner IS NULL"""
+
+QUALITY_FINDINGS_FOLLOWUP_SQL = f"""WITH {TYPED_EXPORTS}, upserted AS ({ENGAGEMENT_UPSERT_SQL}),
+was AS ({_RULES_BROKEN.format('eng_typed')}),
+still AS ({_RULES_BROKEN.format('upserted')})
+SELECT coalesce(w.rule, s.rule) AS rule, coalesce(w.engagement_id, s.engagement_id) AS engagement_id,
+       CASE WHEN w.rule IS NULL THEN 'new' WHEN s.rule IS NULL AND w.engagement_id IS NOT NULL THEN 'resolved' ELSE 'open' END AS outcome,
+       u.lead_partner
+FROM was w FULL OUTER JOIN still s ON w.rule = s.rule AND w.engagement_id = s.engagement_id
+LEFT JOIN upserted u ON u.engagement_id = coalesce(w.engagement_id, s.engagement_id)"""
+
+
 def changes_reference_sql() -> dict[str, str]:
-    return {"engagement_upsert": ENGAGEMENT_UPSERT_SQL, "kpi_scorecard_after_updates": KPI_SCORECARD_AFTER_UPDATES_SQL}
+    return {
+        "engagement_upsert": ENGAGEMENT_UPSERT_SQL,
+        "kpi_scorecard_after_updates": KPI_SCORECARD_AFTER_UPDATES_SQL,
+        "quality_findings_followup": QUALITY_FINDINGS_FOLLOWUP_SQL,
+    }

@@ -345,6 +345,11 @@ def milestone_date_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.undated_milestones(exports.type_milestones(exports.read_table(spark, data_dir, "milestones")))
 
 
+def milestone_process_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Engagements whose milestones break the process, which distorts the funnel and the durations."""
+    return quality.process_breaks(exports.type_milestones(exports.read_table(spark, data_dir, "milestones")))
+
+
 def revenue_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the revenue forecast would have been off in each finished month."""
     ds = load_dataset(spark, data_dir)
@@ -366,6 +371,12 @@ def active_engagement_progress(spark: SparkSession, data_dir: str, region=None,
     return backlog.active_progress(breakdowns.active_engagements(_sliced(ds, region, practice)), ds.milestones, ds.anchor)
 
 
+def opening_cohort_outcomes(spark: SparkSession, data_dir: str, region=None, practice=None) -> DataFrame:
+    """How many engagements of each opening quarter ended, and how, within a number of months."""
+    ds = load_dataset(spark, data_dir)
+    return backlog.opening_cohort_outcomes(_sliced(ds, region, practice), ds.anchor)
+
+
 def partner_efficiency(spark: SparkSession, data_dir: str, timeframe="month", region=None, practice=None) -> DataFrame:
     """Lead partners compared by what they closed in the period and the one before."""
     return breakdowns.partner_efficiency(_rows(load_dataset(spark, data_dir), timeframe, region, practice))

@@ -450,6 +450,33 @@ PARTNER_EFFICIENCY_SQL = (
 )
 
 
+OPENING_COHORT_OUTCOMES_SQL = f"""WITH {TYPED_EXPORTS},
+opened AS (SELECT *, date_trunc('quarter', start_date)::DATE AS quarter_start FROM eng_clean WHERE start_date IS NOT NULL),
+grid AS (
+  SELECT quarter_start, m::INT AS months FROM (SELECT DISTINCT quarter_start FROM opened), generate_series(1, 600) AS g(m)
+  WHERE (quarter_start + INTERVAL 3 MONTH - INTERVAL 1 DAY)::DATE + to_months(m::INT) <= (SELECT anchor_date FROM anchor))
+SELECT quarter_start, months, count(*) AS started,
+  count(*) FILTER (WHERE status = 'Closed' AND close_date <= start_date + to_months(months)) AS completed,
+  count(*) FILTER (WHERE status = 'Cancelled' AND close_date <= start_date + to_months(months)) AS cancelled,
+  completed / started AS completed_share
+FROM grid JOIN opened USING (quarter_start) GROUP BY quarter_start, months"""
+
+MILESTONE_PROCESS_CHECK_SQL = f"""WITH {TYPED_EXPORTS}, {_STAGES},
+found AS (
+  SELECT engagement_id, stage, position, arg_min(milestone_date, row_seq) FILTER (WHERE milestone_date IS NOT NULL) AS day,
+         max(candidate_count) AS most, count(*) FILTER (WHERE notes = 'manual review') AS by_hand
+  FROM ms_typed JOIN stages ON milestone = stage WHERE engagement_id IS NOT NULL GROUP BY ALL),
+reached AS (SELECT engagement_id, max(position) AS last FROM found GROUP BY engagement_id)
+SELECT engagement_id, 'skipped' AS rule, stage FROM reached JOIN stages ON position < last
+WHERE (engagement_id, stage) NOT IN (SELECT (engagement_id, stage) FROM found)
+UNION ALL
+SELECT engagement_id, 'backwards', stage FROM found f WHERE day < (
+  SELECT arg_max(e.day, e.position) FROM found e WHERE e.engagement_id = f.engagement_id AND e.position < f.position AND e.day IS NOT NULL)
+UNION ALL
+SELECT engagement_id, 'more candidates', stage FROM found f WHERE by_hand = 0 AND most > (
+  SELECT arg_max(e.most, e.position) FROM found e WHERE e.engagement_id = f.engagement_id AND e.position < f.position AND e.most IS NOT NULL)"""
+
+
 def _duration_split(name: str, level: str, client_size: str) -> str:
     return f"""SELECT '{name}' AS split, level, client_size, transition, position::INT AS position,
   count(*) AS engagements, floor(avg(days))::BIGINT AS avg_days
@@ -466,6 +493,8 @@ def dashboard_reference_sql() -> dict[str, str]:
         "open_backlog_history": OPEN_BACKLOG_HISTORY_SQL,
         "active_engagement_progress": ACTIVE_ENGAGEMENT_PROGRESS_SQL,
         "partner_efficiency": PARTNER_EFFICIENCY_SQL,
+        "opening_cohort_outcomes": OPENING_COHORT_OUTCOMES_SQL,
+        "milestone_process_check": MILESTONE_PROCESS_CHECK_SQL,
         "parse_dates_lenient": PARSE_DATES_LENIENT_SQL,
         "quality_findings": QUALITY_FINDINGS_SQL,
         "dq_status_mismatch": DQ_STATUS_MISMATCH_SQL,

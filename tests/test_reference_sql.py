@@ -18,6 +18,7 @@ JOBS = {
     **{k: getattr(dashboard, k) for k in dashboard_reference_sql()},
     "engagement_upsert": None,
     "kpi_scorecard_after_updates": changes.kpi_scorecard_after_updates,
+    "quality_findings_followup": changes.quality_findings_followup,
     "kpi_scorecard_as_of": scorecards.kpi_scorecard_as_of,
     "kpi_scorecard_all_slices": scorecards.kpi_scorecard_all_slices,
     "monthly_kpi_history": scorecards.monthly_kpi_history,
