@@ -374,11 +374,17 @@ def report_header(specs: DataFrame, report_date: dt.date) -> DataFrame:
 
 
 def _export(ds: Dataset, specs: DataFrame, report_date: dt.date, out_dir: str, batch_id: str) -> str:
-    """Write headers and sections of all specs under one new run folder and
-    publish one commit record per report. Returns the run folder."""
+    """Compute and publish the reports of all specs. Returns the run folder."""
+    return publish_reports(specs, bundle_long(report_sections(ds, specs)), report_date, out_dir, batch_id)
+
+
+def publish_reports(specs: DataFrame, long: DataFrame, report_date: dt.date, out_dir: str, batch_id: str) -> str:
+    """Write headers and sections (as `bundle_long` gives them) of all specs under
+    one new run folder and publish one commit record per report. Returns the run
+    folder."""
     run = f"{out_dir.rstrip('/')}/_runs/run={commits.new_run_id()}"
     report_header(specs, report_date).repartition("report_id").write.partitionBy("report_id").parquet(f"{run}/header")
-    long = bundle_long(report_sections(ds, specs)).drop("timeframe")
+    long = long.drop("timeframe")
     # One task per (report, section) writes that folder: one file each, not
     # one small file per task and folder.
     long.repartition("report_id", "section").write.partitionBy("report_id", "section").parquet(f"{run}/sections")
