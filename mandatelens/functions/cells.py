@@ -24,8 +24,9 @@ def _col(c: str | Column) -> Column:
 
 
 def null_tokens(c: str | Column, tokens: Iterable[str] = MISSING_TOKENS) -> Column:
-    """The cell, or null when it exactly equals a missing-value token."""
-    c = _col(c)
+    """The cell as text, or null when it exactly equals a missing-value token.
+    Cells that have a type already, as in tables written by a job, pass through."""
+    c = _col(c).cast("string")
     return F.when(~c.isin(list(tokens)), c)
 
 

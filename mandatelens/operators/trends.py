@@ -10,7 +10,7 @@ joined onto it to fill empty buckets with zero.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .stages import cohort
@@ -51,3 +51,34 @@ def revenue_trend_month_end(rows: DataFrame, keys=()) -> DataFrame:
     """
     out = _filled(cohort(rows), F.trunc(F.col("close_date"), "month"), "1 MONTH", "month_start", False, keys)
     return out.select(*keys, F.last_day("month_start").alias("month_end"), "revenue")
+
+
+CALENDAR_MONTHS = {"month": 1, "quarter": 3, "year": 12}
+
+
+def revenue_so_far(engagements: DataFrame, sliced: DataFrame, timeframe: str) -> DataFrame:
+    """`(day, period_start, revenue)`: the fees of `sliced` rows closed from the first
+    day of the calendar period to `day`.
+
+    There is a row for every day from the period of the first closing in all
+    `engagements` to their latest date. Fees are summed per day before that.
+    """
+    if timeframe not in CALENDAR_MONTHS:
+        raise ValueError(f"unknown timeframe {timeframe!r}; expected one of {sorted(CALENDAR_MONTHS)}")
+    period = F.trunc("day", timeframe)
+    fees = sliced.where("close_date IS NOT NULL").groupBy(F.col("close_date").alias("day")).agg(F.sum("fee_kEUR").alias("fees"))
+    span = engagements.agg(F.min("close_date").alias("day"), F.greatest(F.max("start_date"), F.max("close_date")).alias("last"))
+    days = span.select(F.explode(F.sequence(period, "last", F.expr("INTERVAL 1 DAY"))).alias("day"))
+    so_far = F.sum("fees").over(Window.partitionBy("period_start").orderBy("day"))
+    revenue = F.coalesce(so_far, F.lit(0)).cast("double")
+    return days.join(fees, "day", "left").withColumn("period_start", period).select("day", "period_start", revenue.alias("revenue"))
+
+
+def beside_previous(so_far: DataFrame, timeframe: str) -> DataFrame:
+    """`revenue_so_far` with `prev_revenue`, that of the same day of the period before, or
+    of its last day if it was shorter. It is 0 before the first period."""
+    start = F.add_months("period_start", -CALENDAR_MONTHS[timeframe])
+    same_day = F.least(F.date_add(start, F.datediff("day", "period_start")), F.date_sub("period_start", 1))
+    before = so_far.select(F.col("day").alias("same_day"), F.col("revenue").alias("prev_revenue"))
+    out = so_far.withColumn("same_day", same_day).join(before, "same_day", "left")
+    return out.select("day", "period_start", "revenue", F.coalesce("prev_revenue", F.lit(0.0)).alias("prev_revenue"))

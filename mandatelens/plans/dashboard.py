@@ -9,10 +9,12 @@ whole exports.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..operators import backlog, breakdowns, forecast, kpis, periods, quality, stages, trends
+from ..operators import backlog, breakdowns, forecast, kpis, outlook, periods, quality, stages, trends
 from ..schema import CLIENT_SIZES, LEVELS, TIMEFRAMES
 from ..session import checkpointed
 from ..sources import exports
@@ -312,6 +314,14 @@ def revenue_trend_month_end(spark: SparkSession, data_dir: str, timeframe="quart
     return trends.revenue_trend_month_end(_rows(load_dataset(spark, data_dir), timeframe, region, practice))
 
 
+def revenue_to_date(spark: SparkSession, data_dir: str, timeframe="month", region=None, practice=None) -> DataFrame:
+    """Revenue up to each day of a calendar month, quarter or year beside that of the one
+    before, to see early whether a period is ahead."""
+    ds = load_dataset(spark, data_dir)
+    so_far = trends.revenue_so_far(ds.engagements, _sliced(ds, region, practice), timeframe)
+    return trends.beside_previous(checkpointed(so_far, "days"), timeframe)
+
+
 # ------------------------------------------------------ quantiles, forecast
 
 
@@ -371,6 +381,16 @@ def active_engagement_progress(spark: SparkSession, data_dir: str, region=None,
     return backlog.active_progress(breakdowns.active_engagements(_sliced(ds, region, practice)), ds.milestones, ds.anchor)
 
 
+def completion_outlook(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """The chance of each engagement open on `as_of` (default: the anchor) to be completed, and
+    the revenue to expect of it, from what was known on that day."""
+    ds = load_dataset(spark, data_dir)
+    day = ds.anchor if as_of is None else spark.range(1).select(F.lit(as_of).cast("date").alias("anchor_date"))
+    known = checkpointed(outlook.known_on(ds.engagements, day), "known")
+    moves = checkpointed(outlook.progress(known, ds.milestones, day), "progress")
+    return outlook.completion_outlook(known, moves)
+
+
 def opening_cohort_outcomes(spark: SparkSession, data_dir: str, region=None, practice=None) -> DataFrame:
     """How many engagements of each opening quarter ended, and how, within a number of months."""
     ds = load_dataset(spark, data_dir)

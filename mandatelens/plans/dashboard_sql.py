@@ -419,6 +419,18 @@ FROM cal c LEFT JOIN eng_clean e
   ON e.start_date <= c.as_of AND (e.close_date > c.as_of OR (e.close_date IS NULL AND e.status IS DISTINCT FROM 'Closed'))
 GROUP BY c.as_of"""
 
+REVENUE_TO_DATE_SQL = f"""WITH {TYPED_EXPORTS},
+days AS (
+  SELECT d::DATE AS day, date_trunc('month', d)::DATE AS period_start
+  FROM (SELECT date_trunc('month', min(close_date)) AS first_day FROM eng_clean), anchor,
+    generate_series(first_day::TIMESTAMP, anchor_date::TIMESTAMP, INTERVAL 1 DAY) AS g(d))
+SELECT day, period_start,
+  (SELECT coalesce(sum(fee_kEUR), 0)::DOUBLE FROM eng_clean WHERE close_date BETWEEN period_start AND day) AS revenue,
+  (SELECT coalesce(sum(fee_kEUR), 0)::DOUBLE FROM eng_clean
+   WHERE close_date >= period_start - INTERVAL 1 MONTH AND close_date < period_start
+     AND day(close_date) <= day(days.day)) AS prev_revenue
+FROM days"""
+
 ACTIVE_ENGAGEMENT_PROGRESS_SQL = f"""WITH {TYPED_EXPORTS},
 order_of(stage, place) AS (VALUES ('Kickoff', 1), ('Longlist', 2), ('Shortlist', 3), ('Offer', 4), ('Accepted', 5)),
 found AS (
@@ -491,6 +503,7 @@ def dashboard_reference_sql() -> dict[str, str]:
     """Job name -> reference SQL, for the jobs' default parameters."""
     return {
         "open_backlog_history": OPEN_BACKLOG_HISTORY_SQL,
+        "revenue_to_date": REVENUE_TO_DATE_SQL,
         "active_engagement_progress": ACTIVE_ENGAGEMENT_PROGRESS_SQL,
         "partner_efficiency": PARTNER_EFFICIENCY_SQL,
         "opening_cohort_outcomes": OPENING_COHORT_OUTCOMES_SQL,

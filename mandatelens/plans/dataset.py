@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import periods, quality
+from ..operators import periods, quality, spelling
 from ..sources import exports
 
 
@@ -136,3 +136,21 @@ def startup_job(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     out_dir = out_dir or work_dir(spark, "startup")
     write_startup(load_exports(spark, data_dir), out_dir)
     return read_startup(spark, out_dir).engagements
+
+
+def harmonised_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write both exports to `out_dir`, which must not hold them yet, with one spelling
+    per value, and return every text with its new spelling.
+
+    All jobs can read `out_dir` in place of `data_dir`.
+    """
+    from ..session import checkpointed, work_dir
+
+    out_dir = (out_dir or work_dir(spark, "harmonised")).rstrip("/")
+    engagements = exports.type_engagements(exports.read_table(spark, data_dir, "engagements"))
+    milestones = exports.type_milestones(exports.read_table(spark, data_dir, "milestones"))
+    tables = [("engagements", engagements, spelling.ENGAGEMENT_NAMES), ("milestones", milestones, spelling.MILESTONE_NAMES)]
+    found = checkpointed(spelling.spellings(*tables[0][1:]).union(spelling.spellings(*tables[1][1:])), "spellings")
+    for name, typed, columns in tables:
+        spelling.respelled(typed, found, columns).write.parquet(f"{out_dir}/{name}.parquet")
+    return found

@@ -92,6 +92,7 @@ CLIENT_SIZES = ("Small", "Medium", "Large")
 OPEN = "Open"
 CLOSED = "Closed"
 CANCELLED = "Cancelled"
+STATUSES = (OPEN, "On Hold", CANCELLED, CLOSED)
 
 # Country code -> (three-letter map code, display name). The exports use UK
 # for Great Britain. Codes outside this table pass through unchanged.
