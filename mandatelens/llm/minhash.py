@@ -13,6 +13,10 @@ large group of near copies never becomes all of its pairs:
    links found are contracted to components.
 2. Documents that share a bucket but not yet a component are compared if longer
    signatures, made only for documents with a candidate, leave a link possible.
+3. Where that would be many pairs for each document, as with texts made from one
+   template that are all just too different, the bucket is cut into blocks that meet
+   pair by pair. A task compares the full sets of two blocks and returns only
+   links that join components, so these pairs are never stored.
 """
 
 from __future__ import annotations
@@ -24,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import checkpointed
-from .components import connected_components
+from .components import connected_components, smallest_reached
 from .words import few_at_a_time
 
 SHINGLE_WORDS = 5
@@ -33,6 +37,10 @@ SKETCH = 1024  # coordinates from which a similarity is estimated, two bits of e
 # Standard deviations below the expected agreement at which a pair is given up:
 # about one pair in a million at the least similarity.
 SLACK = 4.8
+PARTNERS = 32  # documents of other components that each one in a bucket meets as stored pairs
+BLOCK = 1 << 20  # shingles of a bucket on either side of a task
+LEAST_WEIGHT = 1024  # shingles that a short document counts as, to bound their number
+COLUMNS = 2048  # distinct shingles compared at once
 FEATURES = "n long, set_key binary, bands array<long>"
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -179,7 +187,8 @@ def _links(rows: DataFrame, made: DataFrame, percent: int) -> DataFrame:
     # Pairs of different components in a bucket; each pair in its first bucket.
     members = one.select("set_key", "n", "bands").join(sets.select("set_key", "sketch"), "set_key").join(groups, "set_key", "left")
     members = checkpointed(members.withColumn("component", F.coalesce("component", "set_key")), "members")
-    open_ = checkpointed(_open(members), "open")
+    mixed = checkpointed(_mixed_buckets(members), "mixed")
+    open_ = checkpointed(_open(members, mixed.where("NOT many")), "open")
     rest = open_.alias("x").join(
         open_.alias("y"),
         F.expr(
@@ -189,13 +198,76 @@ def _links(rows: DataFrame, made: DataFrame, percent: int) -> DataFrame:
         ),
     )
     rest = checkpointed(rest.select(F.col("x.set_key").alias("a"), F.col("y.set_key").alias("b")), "rest")
-    return first.union(_confirmed(rest, sets, percent))
+    return first.union(_confirmed(rest, sets, percent)).union(_links_of_blocks(members, mixed.where("many"), sets, percent))
 
 
-def _open(members: DataFrame) -> DataFrame:
-    """The members of every bucket that holds more than one component. Buckets
-    are searched by key alone; signatures join only what is found."""
-    rows = members.select("set_key", "component", F.posexplode("bands").alias("band", "bucket"))
-    mixed = rows.groupBy("band", "bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo <> hi")
-    found = rows.join(mixed.select("band", "bucket"), ["band", "bucket"], "left_semi")
+def _entries(members: DataFrame) -> DataFrame:
+    weight = F.greatest("n", F.lit(LEAST_WEIGHT)).alias("weight")
+    return members.select("set_key", "component", weight, F.posexplode("bands").alias("band", "bucket"))
+
+
+def _mixed_buckets(members: DataFrame) -> DataFrame:
+    """The buckets that hold more than one component, with their weight, their heaviest
+    component, and whether their members have `many` partners of other components."""
+    parts = _entries(members).groupBy("band", "bucket", "component").agg(F.count("*").cast("double").alias("held"), F.sum("weight").alias("part"))
+    whole = parts.groupBy("band", "bucket").agg(
+        F.sum("held").alias("held"), F.sum(F.col("held") * F.col("held")).alias("same"), F.sum("part").alias("whole"), F.max(F.struct("part", "component")).alias("main"), F.count("*").alias("components")
+    )
+    return whole.where("components > 1").select("band", "bucket", "whole", "main", F.expr(f"held * held - same > {2 * PARTNERS} * held").alias("many"))
+
+
+def _open(members: DataFrame, mixed: DataFrame) -> DataFrame:
+    """The members of the `mixed` buckets. Buckets are searched by key alone;
+    signatures join only what is found."""
+    found = _entries(members).join(mixed.select("band", "bucket"), ["band", "bucket"], "left_semi")
     return found.select("set_key", "band", "bucket").join(members, "set_key")
+
+
+def _links_of_blocks(members: DataFrame, mixed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links `(a, b)` between components that meet in the `mixed` buckets, as many as
+    it takes to join them. Blocks of the heaviest component meet only the others'."""
+    rows = _entries(members).join(mixed, ["band", "bucket"])
+    others = F.ceil((F.col("whole") - F.col("main.part")) / BLOCK)  # their blocks have the first numbers
+    rows = rows.withColumn("others", others).withColumn("blocks", F.when(F.col("whole") <= BLOCK, 1).otherwise(others + F.ceil(F.col("main.part") / BLOCK)))
+    spread = F.xxhash64("set_key")
+    main_side = F.col("others") + F.pmod(spread, F.col("blocks") - F.col("others"))
+    rows = rows.withColumn("side", F.when(F.col("blocks") == 1, 0).when(F.col("component") != F.col("main.component"), F.pmod(spread, "others")).otherwise(main_side))
+    meets = F.when(F.col("side") < F.col("others"), F.col("blocks")).otherwise(F.col("others"))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), meets - 1)))
+    cells = rows.select("band", "bucket", F.least("side", "other").alias("i"), F.greatest("side", "other").alias("j"), "side", "component", "set_key")
+    cells = cells.join(sets.select("set_key", "shingles"), "set_key").drop("set_key")
+    return cells.groupBy("band", "bucket", "i", "j").applyInArrow(_join_components(percent), "a binary, b binary")
+
+
+def common_shingles(sets: list[np.ndarray], first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """How many shingles each set of `first` shares with each other one of `second`."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, column, held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    order = np.argsort(column, kind="stable")
+    order = order[held[column[order]] > 1]  # the others are in no two sets
+    owner, column = owner[order], column[order]
+    common = np.zeros((len(first), len(second)), np.int64)
+    start = 0
+    while start < len(column):
+        end = np.searchsorted(column, column[start] + COLUMNS)
+        has = np.zeros((len(sets), COLUMNS), np.float32)
+        has[owner[start:end], column[start:end] - column[start]] = 1
+        common += (has[first] @ has[second].T).astype(np.int64)
+        start = end
+    return common
+
+
+def _join_components(percent: int):
+    def join(cell: pa.Table) -> pa.Table:
+        sets = [s.values.to_numpy() for s in cell["shingles"]]
+        side, sizes = cell["side"].to_numpy(), np.array([len(s) for s in sets])
+        names, component = np.unique(np.array(cell["component"].to_pylist(), object), return_inverse=True)
+        first, second = np.flatnonzero(side == side.min()), np.flatnonzero(side == side.max())
+        common = common_shingles(sets, first, second)
+        together = sizes[first][:, None] + sizes[second] - common
+        a, b = np.nonzero((100 * common >= percent * together) & (component[first][:, None] != component[second]))
+        reached = smallest_reached(len(names), component[first[a]], component[second[b]])
+        moved = np.flatnonzero(reached != np.arange(len(names)))
+        return pa.table({"a": pa.array(names[moved], pa.binary()), "b": pa.array(names[reached[moved]], pa.binary())})
+
+    return join

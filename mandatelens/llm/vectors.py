@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import checkpointed
-from .components import connected_components
+from .components import connected_components, smallest_reached
 
 TABLES, HASHES = 8, 3
 BLOCK = 1024  # vectors of a component or bucket on either side of a task
@@ -113,20 +113,6 @@ def _count_links(least: float):
     return count
 
 
-def _smallest_reached(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The smallest of `n` nodes that each one reaches by the links `a`-`b`."""
-    label = np.arange(n)
-    while True:
-        low = np.minimum(label[a], label[b])
-        new = label.copy()
-        np.minimum.at(new, a, low)
-        np.minimum.at(new, b, low)
-        new = new[new]
-        if (new == label).all():
-            return label
-        label = new
-
-
 def _join_components(least: float):
     def join(task: pa.Table) -> pa.Table:
         x, side, component = _matrix(task["v"]), task["side"].to_numpy(), task["component"].to_numpy()
@@ -139,7 +125,7 @@ def _join_components(least: float):
             a, b = np.nonzero(close & (component[first][:, None] != component[second]))
             if len(a):
                 names, ends = np.unique(np.concatenate([component[first[a]], component[second[b]]]), return_inverse=True)
-                found.append(np.stack([names, names[_smallest_reached(len(names), *np.split(ends, 2))]]))
+                found.append(np.stack([names, names[smallest_reached(len(names), *np.split(ends, 2))]]))
         a, b = np.concatenate(found, axis=1)
         return pa.table({"a": a[a != b], "b": b[a != b]})
 

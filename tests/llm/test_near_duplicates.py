@@ -8,6 +8,7 @@ import pytest
 
 from mandatelens.llm import minhash, vectors
 from mandatelens.llm.components import connected_components
+from mandatelens.session import checkpointed
 
 
 def components(n, linked):
@@ -52,6 +53,46 @@ def test_document_groups_equal_brute_force(spark, texts):
     assert {r.doc_id - 100 for r in kept.collect()} == {i for i, x in enumerate(expected) if i == x}
 
 
+@pytest.mark.parametrize("block", [1 << 20, 20_000])
+def test_texts_of_one_template_are_not_stored_as_pairs(spark, monkeypatch, block):
+    """Made-up texts that differ from a template in a few words: most pairs are just
+    too different to link."""
+    rng = random.Random(5)
+    template = [f"w{i}" for i in range(600)]
+    made = []
+    for i in range(1, 161):  # every fourth is a copy of the one before
+        words = list(template) if i % 4 else made[-1].split()
+        for place in rng.sample(range(600), 6 if i % 4 else 1):
+            words[place] = f"n{i}-{place}"
+        made.append(" ".join(words))
+    numbers = {}
+    sets = [{numbers.setdefault(x, len(numbers)) for x in shingles(t)} for t in made]
+    linked = [[100 * len(a & b) >= 85 * len(a | b) for b in sets] for a in sets]
+    expected = components(len(made), lambda i, j: linked[i][j])
+    assert 20 < len(set(expected)) < 150
+    stored = {}
+
+    def counted(df, name="stage"):
+        df = checkpointed(df, name)
+        stored[name] = df.count()
+        return df
+
+    monkeypatch.setattr(minhash, "checkpointed", counted)
+    monkeypatch.setattr(minhash, "BLOCK", block)
+    found = minhash.near_duplicates(spark.createDataFrame(list(enumerate(made)), "doc_id long, text string"), percent=85)
+    assert {r.doc_id: r.component_id for r in found.collect()} == dict(enumerate(expected))
+    assert stored["rest"] < len(made) * (len(made) - 1) / 2 / 4
+
+
+def test_common_shingles_of_wide_sets():
+    rng = np.random.default_rng(2)
+    sets = [np.unique(rng.integers(0, 9000, n)) for n in (1, 50, 3000, 8000, 8000)]
+    first, second = np.array([0, 4]), np.array([1, 2, 3])
+    common = minhash.common_shingles(sets, first, second)
+    assert common.tolist() == [[len(np.intersect1d(sets[a], sets[b])) for b in second] for a in first]
+    assert minhash.common_shingles([np.array([1]), np.array([2])], np.array([0]), np.array([1])).tolist() == [[0]]
+
+
 def test_empty_table_null_ids_and_repeated_rows(spark):
     schema = "doc_id long, text string"
     assert minhash.near_duplicates(spark.createDataFrame([], schema)).count() == 0
