@@ -6,9 +6,9 @@ a text is split into words, a word is encoded when it is first met, and the
 ids are put back together by position. Decoding looks ids up in an array of the
 vocabulary's pieces, which is small and the same for every worker.
 
-The table lives in the Python worker, lasts from task to task and is emptied
-when it reaches its size in bytes, so memory is bounded and a lost executor loses
-nothing that its next task cannot rebuild.
+The table belongs to one task and is emptied when it reaches its size in bytes.
+So memory is bounded, idle Python workers hold no words while other stages run,
+and a lost executor loses nothing that its next task cannot rebuild.
 """
 
 from __future__ import annotations
@@ -16,18 +16,20 @@ from __future__ import annotations
 import json
 import os
 import struct
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from .words import few_at_a_time
 
-TABLE_BYTES = 256 << 20  # of a worker's table of words and pieces together
+TABLE_BYTES = 256 << 20  # of a task's table of words and pieces together
 ENTRY_BYTES = 180  # of an entry, besides its text and ids
 
 # Characters that Unicode composition leaves alone and that have a one-letter
@@ -61,11 +63,7 @@ class WordTable(dict):
     """Ids of each distinct word as little-endian unsigned 32-bit integers."""
 
     def __init__(self, tokenizer_json: str):
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        split = json.loads(tokenizer_json)["pre_tokenizer"]["pretokenizers"][0]
-        self.find_pieces = regex.compile(split["pattern"]["Regex"]).findall
+        self.tokenizer, self.find_pieces = _loaded(tokenizer_json)
         self.pieces = PieceTable(self.tokenizer.model)
         self.bytes = 0
 
@@ -89,15 +87,33 @@ class WordTable(dict):
         return b"".join(map(self.__getitem__, text.split())) if text else b""
 
 
-_tables: dict[int, WordTable] = {}
+_tokenizers: dict[int, tuple[Tokenizer, Callable[[str], list[str]]]] = {}
 
 
-def word_table(tokenizer_json: str) -> WordTable:
-    """This worker's table for the tokenizer, kept from task to task."""
+def _loaded(tokenizer_json: str) -> tuple[Tokenizer, Callable[[str], list[str]]]:
+    """The tokenizer and the function that splits a word into pre-tokens. They
+    are small and slow to load, so a worker keeps them from task to task."""
     key = hash(tokenizer_json)
-    if key not in _tables:
-        _tables[key] = WordTable(tokenizer_json)
-    return _tables[key]
+    if key not in _tokenizers:
+        tokenizer = Tokenizer.from_str(tokenizer_json)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        split = json.loads(tokenizer_json)["pre_tokenizer"]["pretokenizers"][0]
+        _tokenizers[key] = tokenizer, regex.compile(split["pattern"]["Regex"]).findall
+    return _tokenizers[key]
+
+
+def task_table(tokenizer: Broadcast[str]) -> Callable[[], WordTable]:
+    """A function for use in column functions that gives the task's own table.
+    Every task receives it empty, and the table goes with the task."""
+    made: list[WordTable] = []
+
+    def table() -> WordTable:
+        if not made:
+            made.append(WordTable(tokenizer.value))
+        return made[0]
+
+    return table
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -110,10 +126,10 @@ def read_tokenizer(path: str | None = None) -> str:
 def packed_ids(spark: SparkSession, text: str | Column, tokenizer_path: str | None = None) -> Column:
     """Token ids of a text column as one binary value (little-endian unsigned
     32-bit); null and empty texts give an empty value."""
-    tokenizer = spark.sparkContext.broadcast(read_tokenizer(tokenizer_path))
+    own_table = task_table(spark.sparkContext.broadcast(read_tokenizer(tokenizer_path)))
 
     def encode(texts: pa.Array) -> pa.Array:
-        table = word_table(tokenizer.value)
+        table = own_table()
         return pa.array([table.encode(t) for t in texts.cast(pa.binary()).to_pylist()], pa.binary())
 
     return F.arrow_udf(few_at_a_time(encode), "binary")(text)
@@ -125,10 +141,10 @@ def encode(docs: DataFrame, text: str = "text", into: str = "token_ids", tokeniz
     Null and empty texts, and texts of white space only, give an empty array.
     Repeated rows are encoded alike. A column named `into` is replaced.
     """
-    tokenizer = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
+    own_table = task_table(docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path)))
 
     def ids_of(texts: pa.Array) -> pa.Array:
-        table = word_table(tokenizer.value)
+        table = own_table()
         packed = [table.encode(t) for t in texts.cast(pa.binary()).to_pylist()]
         ends = np.cumsum([0, *(len(p) // 4 for p in packed)]).astype("int32")
         return pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(packed), "<i4"))

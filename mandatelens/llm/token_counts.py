@@ -17,7 +17,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .bpe import WordTable, read_tokenizer, word_table
+from .bpe import WordTable, read_tokenizer, task_table
 from .words import few_at_a_time
 
 LEAF = 512  # characters, up to the next white space
@@ -80,10 +80,10 @@ def count_tokens(docs: DataFrame, text: str = "text", into: str = "token_tree",
     """`docs` with the segment tree of each whole text. Its root, `[1].tokens`,
     is the token count. Null and empty texts count no tokens. A column named
     `into` is replaced."""
-    tokenizer = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
+    own_table = task_table(docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path)))
 
     def trees(texts: pa.Array) -> pa.Array:
-        table = word_table(tokenizer.value)
+        table = own_table()
         return _tree_array([_tree(t or "", table) for t in texts.to_pylist()])
 
     return docs.withColumn(into, F.arrow_udf(few_at_a_time(trees), TREE)(text))
@@ -101,10 +101,10 @@ def recount_tokens(docs: DataFrame, edits: str = "edits", text: str = "text", tr
     Documents whose tree is null, or all if there is no such column, have it
     built in the same pass.
     """
-    tokenizer = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
+    own_table = task_table(docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path)))
 
     def edited(texts: pa.Array, trees: pa.Array, lists: pa.Array) -> pa.Array:
-        table, new_texts, new_trees, before, encoded = word_table(tokenizer.value), [], [], [], []
+        table, new_texts, new_trees, before, encoded = own_table(), [], [], [], []
         for now, nodes, changes in zip(texts.to_pylist(), _tree_lists(trees), lists.to_pylist()):
             nodes, total = nodes or _tree(now or "", table), 0
             before.append(nodes[1][1])

@@ -1,9 +1,11 @@
 """Encoding, decoding and edit-aware counts against the tokenizer library."""
 
+import gc
 import os
 import random
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -44,6 +46,19 @@ def test_random_letters_encode_like_the_library():
         assert np.frombuffer(table.encode(text.encode()), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_workers_keep_no_words_after_a_task(spark):
+    docs = spark.range(0, 400, 1, 4).select(F.concat(F.lit("word"), "id").alias("text"))
+    assert bpe.encode(docs).where(F.size("token_ids") > 0).count() == 400
+    assert token_counts.count_tokens(docs).where("token_tree[1].tokens > 0").count() == 400
+
+    @F.arrow_udf("long")
+    def words_held(texts: pa.Array) -> pa.Array:
+        held = sum(len(x) for x in gc.get_objects() if isinstance(x, bpe.WordTable))
+        return pa.array([held] * len(texts), pa.int64())
+
+    assert docs.select(words_held("text").alias("n")).agg(F.max("n")).first()[0] == 0
+
+
 def test_counts_after_edits_equal_fresh_counts(spark):
     rng = random.Random(5)
     words = " ".join(rng.choice(["alpha", "be", "gamma-ray", "\n", "delta12"]) for _ in range(3000))
