@@ -203,7 +203,9 @@ def start_daily_status_changes(change_records: DataFrame, out_dir: str, checkpoi
         if stored is None:
             return moved
         span = moved.agg(F.min("day").alias("first"), F.max("day").alias("last")).first()
-        return moved.join(stored.where(F.col("day").between(span["first"], span["last"])), ["day", "status", "engagement_id"], "left_anti")
+        stored = stored.where(F.col("day").between(span["first"], span["last"]))
+        # Stored triples grow with the feed and take far more memory than their files: no broadcast.
+        return moved.join(stored.hint("merge"), ["day", "status", "engagement_id"], "left_anti")
 
     return (
         change_records.writeStream.foreachBatch(_publish_batch(out_dir, DAILY_ITEM, checkpoint, unseen))

@@ -115,6 +115,25 @@ def test_daily_status_counts_distinct_engagements(spark, tmp_path):
     }
 
 
+def test_stored_status_changes_are_not_broadcast(spark, tmp_path, monkeypatch):
+    plans, publish = [], jobs._publish_batch
+
+    def noting(out_dir, item, checkpoint, result):
+        def noted(spark, batch):
+            df = result(spark, batch)
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+            return df
+
+        return publish(out_dir, item, checkpoint, noted)
+
+    monkeypatch.setattr(jobs, "_publish_batch", noting)
+    src, out, chk = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "chk")
+    _arrive(spark, [FEED[0], FEED[4]], UPD_SCHEMA, src, 0)
+    jobs.run_to_end(jobs.start_daily_status_changes(jobs.read_arrivals(spark, src, spark.createDataFrame([], UPD_SCHEMA)), out, chk))
+    assert len(plans) == 2
+    assert "SortMergeJoin" in plans[1] and "Broadcast" not in plans[1]
+
+
 def test_funnel_stream_matches_batch(spark, tmp_path):
     from mandatelens.operators import stages
 
