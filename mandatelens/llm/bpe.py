@@ -17,6 +17,7 @@ import json
 import os
 import struct
 from collections.abc import Callable
+from weakref import WeakValueDictionary
 
 import numpy as np
 import pyarrow as pa
@@ -103,17 +104,29 @@ def _loaded(tokenizer_json: str) -> tuple[Tokenizer, Callable[[str], list[str]]]
     return _tokenizers[key]
 
 
+_tables: WeakValueDictionary[int, WordTable] = WeakValueDictionary()
+
+
+def _shared_table(tokenizer_json: str) -> WordTable:
+    """The table that is in use in this worker, or a new one."""
+    key = hash(tokenizer_json)
+    table = _tables.get(key)
+    if table is None:
+        table = _tables[key] = WordTable(tokenizer_json)
+    return table
+
+
 def task_table(tokenizer: Broadcast[str]) -> Callable[[], WordTable]:
     """A function for use in column functions that gives the task's own table.
-    Every task receives it empty, and the table goes with the task."""
+    All column functions of the task share it, and it goes with the last of them."""
     made: list[WordTable] = []
 
-    def table() -> WordTable:
+    def own_table() -> WordTable:
         if not made:
-            made.append(WordTable(tokenizer.value))
+            made.append(_shared_table(tokenizer.value))
         return made[0]
 
-    return table
+    return own_table
 
 
 def read_tokenizer(path: str | None = None) -> str:
