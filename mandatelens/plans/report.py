nightly_report_refresh: sum the rows of each report before its sections read them

Symptom: Renewing the reports read tens of millions of rows for a small export, mostly the same stored rows again and again.
Evidence: Every engagement fact was stored once for each report, whatever its date, and nine sections scanned that table 15 times for each state. On 0.01 GB the run had read 52,841,552 rows when it was stopped for the driver's memory.
Fix: The copies are summed per report, key and period before they are stored, dates outside a report's periods are left out, and the ids of its cohort are stored apart, once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1223 -> 1024 s, shuffle 4.15 -> 4.10 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 1.54 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 189 -> 189 MB; at 6 GB of input CPU 3964 -> 3211 s, shuffle 24.59 -> 24.26 GB, spill 0.00 -> 0.00 GB, read 18.21 -> 9.09 GB, longest task 29 -> 19 s, peak JVM execution memory of a task 554 -> 470 MB; with hot keys, at 1 GB of input CPU 1166 -> 1044 s, shuffle 4.11 -> 4.07 GB, spill 0.00 -> 0.00 GB, read 3.10 -> 1.53 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 189 -> 189 MB.

@@ -7,8 +7,9 @@ partner, active status, KPI closings and openings, cohort ids), one row per
 (key, date, region, practice) with counts and sums. A table of report specs
 `(report_id, timeframe, region, practice)` is joined to these facts, so
 each fact is copied once per report whose slice contains it, carrying that
-report's period bounds; every section is then an aggregation keyed by
-`report_id`. One report is the special case of a one-row spec table. The
+report's period bounds. The copies are summed per key and period at once, so what
+the sections read doesn't grow with the engagements; every section is then an
+aggregation keyed by `report_id`. One report is the special case of a one-row spec table. The
 join is split by which slice filters a spec uses (region and practice,
 region only, practice only, none), so each part is an equi-join; only the
 unsliced specs, at most one per timeframe, are attached to every fact, as a
@@ -214,6 +215,19 @@ def expand_to_reports(useful: DataFrame, bounded: DataFrame) -> DataFrame:
     return out.drop("_region", "_practice")
 
 
+def period_sums(rows: DataFrame) -> DataFrame:
+    """Facts of reports summed per section, key and period; the first day of a period
+    stands for all its dates. `kpi_close` keeps the dates, for the revenue trend.
+    Dates before both periods are left out."""
+    d, cur, prev = F.col("d"), F.col("cur_start"), F.col("prev_start")
+    day = F.when(F.col("section") == "kpi_close", d).when(d >= cur, cur).when(d >= prev, prev)
+    return (
+        rows.where(d.isNull() | (d >= prev))
+        .groupBy(*KEYS, "cur_start", "prev_start", "section", "key", day.alias("d"))
+        .agg(*[F.sum(c).alias(c) for c in ("n", "fee", "days_sum", "days_n")])
+    )
+
+
 def _part(rows: DataFrame, section: str, key_as: str, date_as: str = "close_date") -> DataFrame:
     return rows.where(F.col("section") == section).select(
         *KEYS,
@@ -231,13 +245,14 @@ def _part(rows: DataFrame, section: str, key_as: str, date_as: str = "close_date
 def report_sections(ds: Dataset, specs: DataFrame) -> dict[str, DataFrame]:
     """Every section of every report in `specs`, keyed by report."""
     # Only rows some period can use are reduced to facts, once, and the facts
-    # and their copies per report are written to the checkpoint folder
+    # and their sums per report are written to the checkpoint folder
     # (shared storage, lineage cut) because every section reads them.
     # So are the bounds, which would otherwise be derived anew from all
     # engagements in every job that uses them.
     bounded = checkpointed(report_bounds(ds.anchor, specs), "report-bounds")
     facts = checkpointed(report_facts(recent_rows(ds.engagements, bounded)), "report-facts")
-    rows = checkpointed(expand_to_reports(useful_rows(facts, bounded), bounded), "report-rows")
+    useful, in_cohort = useful_rows(facts, bounded), F.col("section") == "cohort"
+    rows = checkpointed(period_sums(expand_to_reports(useful.where(~in_cohort), bounded)), "report-rows")
     tf = F.col("timeframe")
     spec_keys = specs.select(*KEYS)
 
@@ -263,8 +278,8 @@ def report_sections(ds: Dataset, specs: DataFrame) -> dict[str, DataFrame]:
         .otherwise(F.lit("negative")),
     )
 
-    cohort_rows = _part(rows, "cohort", "engagement_id")
-    ids = stages.cohort_ids(stages.cohort(cohort_rows), KEYS)
+    cohort_rows = _part(expand_to_reports(useful.where(in_cohort), bounded), "cohort", "engagement_id")
+    ids = checkpointed(stages.cohort_ids(stages.cohort(cohort_rows), KEYS), "cohort-ids")
     # Facts only of engagements in some cohort, reduced before the join.
     cohort_ms = stages.cohort_milestones(ds.milestones, ids.select("engagement_id").distinct())
     milestone_facts = checkpointed(stages.milestone_facts(cohort_ms), "milestone-facts")

@@ -1,6 +1,7 @@
 """The report computed many-at-once equals the single-report jobs, exports
 read back exactly, and batches resume without redoing published reports."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -11,6 +12,7 @@ from data_folder import data_root
 from mandatelens.plans import dashboard as D
 from mandatelens.plans import report as R
 from mandatelens.plans.dataset import load_dataset
+from mandatelens.schema import ENGAGEMENT_TEXT_COLUMNS, MILESTONE_TEXT_COLUMNS
 from mandatelens.sources import commits
 
 
@@ -74,6 +76,41 @@ def test_many_reports_in_one_pass_equal_one_at_a_time(spark, small):
         assert rows_of(one.collect()) == rows_of(alone.collect()), p
 
 
+def test_summed_rows_keep_one_row_per_key_and_period(spark):
+    day = lambda n: dt.date(2024, 3, 1) + dt.timedelta(n)
+    facts = [("level", "VP", day(n), 1, None) for n in range(-40, 20)] + [("level", None, day(3), 2, None)]
+    facts += [("status", "Open", None, 4, None), ("status", "Open", None, 5, None), ("kpi_close", "Closed", day(1), 1, 2), ("kpi_close", "Closed", day(1), 1, None), ("kpi_close", "Closed", day(2), 1, None)]
+    rows = spark.createDataFrame(facts, "section string, key string, d date, n bigint, fee bigint").select(
+        "*", *(F.lit(v).alias(c) for c, v in (("report_id", "r"), ("timeframe", "month"), ("cur_start", day(0)), ("prev_start", day(-30)), ("days_sum", 1), ("days_n", 1)))
+    )
+    found = {(r.section, r.key, r.d): (r.n, r.fee) for r in R.period_sums(rows).collect()}
+    assert found == {
+        ("level", "VP", day(0)): (20, None), ("level", "VP", day(-30)): (30, None), ("level", None, day(0)): (2, None),
+        ("status", "Open", None): (9, None), ("kpi_close", "Closed", day(1)): (2, 2), ("kpi_close", "Closed", day(2)): (1, None),
+    }
+
+
+def test_odd_rows_count_as_in_the_single_jobs(spark, tmp_path):
+    # Made-up engagements: ids that are missing or repeated, and cells without a value.
+    rows = [
+        ("E0", "Closed", "2024-01-01", "2024-03-01", "10", "North", "UK", "Tech", "VP", "Small", "P", 0),
+        ("E0", "Closed", "2024-01-05", "2024-02-20", "7", "North", "UK", None, "VP", "Small", "P", 1),
+        (None, "Cancelled", None, "2024-02-28", None, "North", None, "Tech", None, None, None, 2),
+        (None, "Closed", "2024-01-20", "2024-01-15", "3", None, "FR", "Tech", "CxO", "Large", "Q", 3),
+        ("E4", None, "2023-12-01", None, "5", "North", "FR", "Tech", "VP", "Medium", "Q", 4),
+        ("E5", "Open", None, None, None, "North", "FR", "Tech", "VP", "Medium", None, 5),
+    ]
+    milestones = [("E0", "Kickoff", "2024-01-02", "5", None, 0), ("E0", "Longlist", "2024-01-09", "3", None, 1), (None, "Kickoff", "2024-01-02", "8", None, 2), ("E9", "Kickoff", None, "1", None, 3)]
+    for name, table, columns in (("engagements", rows, (*ENGAGEMENT_TEXT_COLUMNS, "row_seq")), ("milestones", milestones, (*MILESTONE_TEXT_COLUMNS, "row_seq"))):
+        schema = ", ".join(f"{c} {'bigint' if c == 'row_seq' else 'string'}" for c in columns)
+        spark.createDataFrame(table, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    for params in (("month", None, None), ("quarter", "North", None), ("year", "South", None)):
+        long = R.report_bundle(spark, str(tmp_path), *params)
+        for name, want in _expected_long(spark, str(tmp_path), *params).items():
+            got = _section(long, name)
+            assert rows_of(got.collect()) == rows_of(want.select(*got.columns).collect()), (params, name)
+
+
 def test_export_reads_back_and_replaces(spark, small, tmp_path):
     out = str(tmp_path / "exports")
     counts = {r.section: r.rows_written for r in R.report_export(spark, small, "quarter", "EMEA", None, out_dir=out).collect()}
