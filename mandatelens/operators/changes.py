engagement_status_history: carry summaries between hours, not all events

Symptom: Writing the history shuffled far more data than the export and the change feed hold.
Evidence: Export lines went through every step of the scan by hour, with eight columns nobody used, and four joins brought summaries back to the events. All of it ran twice, as a new table was counted before it was written. With 702,301 versions, 519 MB were written to shuffles and 829 MB read.
Fix: Export lines now carry only the columns of the history and meet one summary row per engagement and hour, which goes back to the change records in a single join. A new stored table is computed once, then counted and put into its buckets from the stored rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 899 -> 472 s, shuffle 5.49 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.35 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 923 -> 503 MB; at 6 GB of input CPU 3441 -> 1090 s, shuffle 33.66 -> 5.42 GB, spill 0.00 -> 0.00 GB, read 1.99 -> 2.12 GB, longest task 26 -> 11 s, peak JVM execution memory of a task 721 -> 537 MB; with hot keys, at 1 GB of input CPU 974 -> 405 s, shuffle 5.45 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.35 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 923 -> 503 MB.

@@ -14,6 +14,9 @@ state, which is how the incremental and streaming jobs keep it current.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,12 +38,12 @@ CHANGED_COLUMNS = ("status", "close_date", "fee_kEUR", "lead_partner")
 STATE_COLUMNS = (*ENGAGEMENT_COLUMNS, "updated_at")
 
 
-def base_rows(typed_engagements: DataFrame) -> DataFrame:
-    """Per non-null id, its export line with the largest row_seq."""
+def base_rows(typed_engagements: DataFrame, columns=ENGAGEMENT_COLUMNS[1:]) -> DataFrame:
+    """Per non-null id, these columns of its export line with the largest row_seq."""
     return (
         typed_engagements.where(F.col("engagement_id").isNotNull())
         .groupBy("engagement_id")
-        .agg(F.max_by(F.struct(*ENGAGEMENT_COLUMNS[1:]), F.col("row_seq")).alias("_r"))
+        .agg(F.max_by(F.struct(*columns), F.col("row_seq")).alias("_r"))
         .select("engagement_id", "_r.*")
     )
 
@@ -144,89 +147,85 @@ def upsert(typed_engagements: DataFrame, typed_updates: DataFrame) -> DataFrame:
     return current_rows(state)
 
 
+def _starts_version(event: str, before: str) -> Column:
+    """Whether the upsert `event` opens a version after the event `before`, if any."""
+    same = reduce(and_, (F.col(f"{event}.{n}").eqNullSafe(F.col(f"{before}.{n}")) for n in CHANGED_COLUMNS))
+    return (F.col(f"{event}.kind") == "upsert") & (F.col(before).isNull() | (F.col(f"{before}.kind") == "delete") | ~same)
+
+
 def status_history(typed_engagements: DataFrame, typed_updates: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     """Dated versions of status, close date, fee and lead partner per id.
 
     Events of an id are its export line (version 0, if it has one) followed by
-    its distinct change records in (extracted_at, row_seq) order. After an
+    its change records in (extracted_at, row_seq) order. After an
     upsert the open version always holds that upsert's values, so an upsert
     opens a version exactly when the previous event was a delete, there is
-    no previous event, or its values differ from the previous event's. Each
+    no previous event, or its values differ from the previous event's. A repeated
+    record follows its copy, so it opens none. Each
     version closes at the next opening or delete of the same id.
 
     The ordered scan per id is done in two levels so that an id with a huge
     change history is not one task: windows run per (id, time bucket of
-    `bucket_seconds`), and the few facts that cross buckets (the previous
-    bucket's last event, the number of versions opened before a bucket, the
-    next bucket's first boundary) come from windows over one summary row per
-    (id, bucket).
+    `bucket_seconds`), and what crosses buckets comes from windows over one
+    summary row per (id, bucket). Only the first event of a bucket depends on
+    earlier buckets, so the summaries pass through those windows once. Export
+    lines meet the summaries, not the records.
     """
-    base = base_rows(typed_engagements).select(
+    bucket = F.floor(F.unix_micros("extracted_at") / F.lit(bucket_seconds * 1_000_000)).cast("bigint")
+    base = base_rows(typed_engagements, CHANGED_COLUMNS)
+    events = typed_updates.select(
         "engagement_id",
-        F.lit("base").alias("kind"),
-        *CHANGED_COLUMNS,
-        F.lit(None).cast("timestamp").alias("ts"),
-        F.lit(None).cast("bigint").alias("seq"),
-        F.lit(-1).cast("bigint").alias("bucket"),
-    )
-    events = typed_updates.dropDuplicates(["row_seq"]).select(
-        "engagement_id",
-        F.col("change_type").alias("kind"),
-        *CHANGED_COLUMNS,
+        bucket.alias("bucket"),
+        F.struct(F.col("change_type").alias("kind"), *CHANGED_COLUMNS).alias("event"),
         F.col("extracted_at").alias("ts"),
         F.col("row_seq").alias("seq"),
-        F.floor(F.unix_micros("extracted_at") / F.lit(bucket_seconds * 1_000_000)).cast("bigint").alias("bucket"),
     )
-    ev = base.unionByName(events)
-    order = [F.col("ts").asc_nulls_first(), F.col("seq").asc_nulls_first()]
-    w_in = Window.partitionBy("engagement_id", "bucket").orderBy(*order)
+    w_in = Window.partitionBy("engagement_id", "bucket").orderBy("ts", "seq")
     w_across = Window.partitionBy("engagement_id").orderBy("bucket")
-    state = F.struct(F.col("kind").alias("kind"), *[F.col(n).alias(n) for n in CHANGED_COLUMNS])
-
-    # Previous event: inside the bucket, else the last event of the bucket before.
-    last_of_bucket = ev.groupBy("engagement_id", "bucket").agg(
-        F.max_by(state, F.struct(F.col("ts"), F.col("seq"))).alias("_last")
+    w_back = Window.partitionBy("engagement_id").orderBy(F.desc("bucket"))
+    earlier = (Window.unboundedPreceding, -1)
+
+    # Inside a bucket, all is known but whether its first event opens a version.
+    events = events.withColumn("prev", F.lag("event").over(w_in)).withColumn("opens", _starts_version("event", "prev"))
+    leads, deletes = F.col("prev").isNull(), F.col("event.kind") == "delete"
+    buckets = events.groupBy("engagement_id", "bucket").agg(
+        F.min(F.when(leads, F.col("ts"))).alias("first_ts"),
+        F.min_by("event", F.struct("ts", "seq")).alias("first"),
+        F.max_by("event", F.struct("ts", "seq")).alias("last"),
+        F.count_if(~leads & F.col("opens")).alias("more_opens"),
+        F.min(F.when(~leads & (F.col("opens") | deletes), F.col("ts"))).alias("more_ts"),
     )
-    carried = last_of_bucket.select(
-        "engagement_id", "bucket", F.lag("_last").over(w_across).alias("_carried")
-    )
-    prev = F.coalesce(F.lag(state).over(w_in), F.col("_carried"))
-    with_prev = ev.join(carried, ["engagement_id", "bucket"]).withColumn("_prev", prev)
-    same = None
-    for n in CHANGED_COLUMNS:
-        eq = F.col(n).eqNullSafe(F.col(f"_prev.{n}"))
-        same = eq if same is None else (same & eq)
-    prev_kind = F.col("_prev.kind")
-    opens = (F.col("kind") == "base") | (
-        (F.col("kind") == "upsert") & (prev_kind.isNull() | (prev_kind == "delete") | ~same)
-    )
-    boundaries = with_prev.withColumn("_opens", opens).where(F.col("_opens") | (F.col("kind") == "delete"))
 
-    # Version numbers and closing times: inside the bucket, then carried over.
-    local = boundaries.select(
-        "*",
-        F.sum(F.col("_opens").cast("int")).over(w_in).alias("_local_opens"),
-        F.lead("ts").over(w_in).alias("_local_next"),
-    )
-    per_bucket = boundaries.groupBy("engagement_id", "bucket").agg(
-        F.min_by("ts", F.struct(F.col("ts"), F.col("seq"))).alias("_first_ts"),
-        F.sum(F.col("_opens").cast("int")).alias("_n_opens"),
+    # Across buckets: the event before each, the versions opened before it, and
+    # the next opening or delete after it.
+    line = base.select("engagement_id", F.struct(F.lit("base").alias("kind"), *CHANGED_COLUMNS).alias("line"))
+    first_counts = F.col("first_opens") | (F.col("first.kind") == "delete")
+    opened = F.sum(F.col("first_opens").cast("int") + F.col("more_opens")).over(w_across.rowsBetween(*earlier))
+    buckets = (
+        buckets.join(line, "engagement_id", "left")
+        .withColumn("before", F.coalesce(F.lag("last").over(w_across), F.col("line")))
+        .withColumn("first_opens", _starts_version("first", "before"))
+        .withColumn("boundary", F.when(first_counts, F.col("first_ts")).otherwise(F.col("more_ts")))
+        .withColumn("opened_before", F.coalesce(opened, F.lit(0)) + F.col("line").isNotNull().cast("int"))
+        .withColumn("next_ts", F.min("boundary").over(w_back.rowsBetween(*earlier)))
     )
-    carried_counts = per_bucket.select(
-        "engagement_id",
-        "bucket",
-        F.lead("_first_ts").over(w_across).alias("_next_bucket_ts"),
-        F.coalesce(
-            F.sum("_n_opens").over(w_across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_opened_before"),
+
+    boundaries = (
+        events.join(buckets.select("engagement_id", "bucket", "first_opens", "opened_before", "next_ts"), ["engagement_id", "bucket"])
+        .withColumn("opens", F.when(leads, F.col("first_opens")).otherwise(F.col("opens")))
+        .where(F.col("opens") | deletes)
     )
-    versions = local.join(carried_counts, ["engagement_id", "bucket"]).where("_opens")
-    valid_to = F.coalesce(F.col("_local_next"), F.col("_next_bucket_ts"))
-    return versions.select(
+    changed = boundaries.select(
         "engagement_id",
-        (F.col("_opened_before") + F.col("_local_opens") - 1).cast("int").alias("version"),
-        *CHANGED_COLUMNS,
+        (F.col("opened_before") + F.sum(F.col("opens").cast("int")).over(w_in) - 1).cast("int").alias("version"),
+        *[F.col(f"event.{n}").alias(n) for n in CHANGED_COLUMNS],
         F.col("ts").alias("valid_from"),
-        valid_to.alias("valid_to"),
-        valid_to.isNull().alias("is_current"),
+        F.coalesce(F.lead("ts").over(w_in), F.col("next_ts")).alias("valid_to"),
+        "opens",
+    )
+    first_change = buckets.groupBy("engagement_id").agg(F.min("boundary").alias("valid_to"))
+    exported = base.join(first_change, "engagement_id", "left").select(
+        "engagement_id", F.lit(0).alias("version"), *CHANGED_COLUMNS, F.lit(None).cast("timestamp").alias("valid_from"), "valid_to"
     )
+    versions = exported.unionByName(changed.where("opens").drop("opens"))
+    return versions.withColumn("is_current", F.col("valid_to").isNull())

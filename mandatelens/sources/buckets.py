@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import path_exists
+from ..session import checkpointed, path_exists
 from . import commits
 
 LEAST_BUCKETS = 64
@@ -67,7 +67,10 @@ class BucketedTable:
 
     def replace(self, rows: DataFrame, buckets: list[int] | None = None, batch_id: str | None = None, detail: str | None = None) -> None:
         """Store `rows` in place of what these buckets hold, or of the whole table."""
-        n = self._records()[1] or max(LEAST_BUCKETS, -(-rows.count() // BUCKET_ROWS))
+        n = self._records()[1]
+        if not n:
+            rows = checkpointed(rows, "new-table")  # counted and then written, but computed once
+            n = max(LEAST_BUCKETS, -(-rows.count() // BUCKET_ROWS))
         run = f"{self.root.rstrip('/')}/{self.item}/run={commits.new_run_id()}"
         rows.limit(0).write.parquet(f"{run}/columns")  # so that a table without rows can be read
         rows.withColumn("_bucket", self._bucket(n)).repartition("_bucket").write.partitionBy("_bucket").parquet(f"{run}/rows")

@@ -1,10 +1,12 @@
 """Change-feed merge on a made-up feed with late, repeated and deleted records."""
 
 import datetime as dt
+import random
 
 from mandatelens.operators import changes
 from mandatelens.plans import changes as jobs
 from mandatelens.sources import commits, exports
+from mandatelens.sources.buckets import BucketedTable
 
 T = dt.datetime
 
@@ -120,3 +122,52 @@ def test_history_is_the_same_for_any_bucket_width(spark):
     wide = sorted(map(tuple, changes.status_history(eng, upd, bucket_seconds=10**9).collect()), key=repr)
     for width in (1, 3600, 86400):
         assert sorted(map(tuple, changes.status_history(eng, upd, bucket_seconds=width).collect()), key=repr) == wide
+
+
+def _versions(engagements, updates):
+    """The history by its rules, one event after the other."""
+    found = []
+    for i in sorted({r.engagement_id for r in (*engagements, *updates)} - {None}):
+        values = lambda r: (r.status, r.close_date, r.fee_kEUR, r.lead_partner)
+        lines = sorted((r for r in engagements if r.engagement_id == i), key=lambda r: r.row_seq)
+        versions = [[i, 0, *values(lines[-1]), None, None]] if lines else []
+        for r in sorted({r for r in updates if r.engagement_id == i}, key=lambda r: (r.extracted_at, r.row_seq)):
+            current = versions[-1] if versions and versions[-1][7] is None else None
+            if r.change_type == "upsert" and current and tuple(current[2:6]) == values(r):
+                continue
+            if current:
+                current[7] = r.extracted_at
+            if r.change_type == "upsert":
+                versions.append([i, len(versions), *values(r), r.extracted_at, None])
+        found += [(*v, v[7] is None) for v in versions]
+    return sorted(found, key=repr)
+
+
+def test_history_of_a_long_feed_follows_the_rules(spark):
+    # Made-up records: many for few ids, at equal times, repeated, deleted twice, with cells missing.
+    pick = random.Random(3)
+    feed = [(f"E{pick.randrange(9)}", pick.choice(["Open", "Closed", None]), None, pick.choice(["1", None]), "P", pick.choice(["upsert", "upsert", "delete"]), T(2024, 5, 1, pick.randrange(9), 30 * pick.randrange(2)), n) for n in range(200)]
+    lines = [(i, "Open", None, None, "1", "EMEA", "UK", "Tech", "VP", "Small", "P", 10 + n) for n, i in enumerate(["E1", "E1", "E2", None, "E99"])]
+    eng, upd = _eng(spark, lines), _upd(spark, feed + feed[:50])
+    assert sorted(map(tuple, changes.status_history(eng, upd).collect()), key=repr) == _versions(eng.collect(), upd.collect())
+
+
+def test_history_needs_few_shuffles(spark):
+    plan = changes.status_history(_eng(spark), _upd(spark, FEED))._jdf.queryExecution().executedPlan().toString()
+    moved = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    # Lines and records three times each, though they run once, summaries twice, and what they tell the records.
+    assert 0 < len(moved) <= 9
+
+
+def test_a_new_table_is_computed_once(spark, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+
+    def seen(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(300).selectExpr("CAST(id AS string) AS engagement_id").mapInArrow(seen, "engagement_id string")
+    table = BucketedTable(spark, str(tmp_path), "ids")
+    table.replace(rows)
+    assert table.read().distinct().count() == 300 and computed.value == 300
