@@ -14,6 +14,7 @@ state, which is how the incremental and streaming jobs keep it current.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from operator import and_
 
@@ -103,14 +104,29 @@ def merge_lines(state: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def merge_changes(state: DataFrame, changes: DataFrame) -> DataFrame:
+def _merge_gathered(rows: DataFrame) -> DataFrame:
+    """One state row per id of stored rows and changes that lie together by `_bucket`."""
+    latest = F.max_by(F.struct(*CHANGED_COLUMNS, "updated_at", "change_seq", "deleted"), _order("updated_at", "change_seq"))
+    # Changes have none of the other columns, so the largest value is the stored one.
+    kept = [F.max(n).alias(n) for n in ENGAGEMENT_COLUMNS[1:] if n not in CHANGED_COLUMNS]
+    merged = rows.groupBy("_bucket", "engagement_id").agg(latest.alias("_l"), *kept).select("*", "_l.*")
+    return merged.select(*STATE_COLUMNS, "change_seq", "deleted", "_bucket")
+
+
+def merge_changes(state: DataFrame, changes: DataFrame, gathered: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Apply per-id latest `changes` to a stored `state`.
 
     A change wins over the stored row unless the stored row already holds a
     change that is later by (extracted_at, row_seq). Deleted ids stay in the
     state as tombstones, so an older record that arrives late cannot bring
     them back.
+
+    `gathered` brings rows together in the buckets of a stored table. They are then
+    merged where they are stored, so the state moves once, not for a join as well.
     """
+    if gathered is not None:
+        new = changes.withColumnRenamed("extracted_at", "updated_at").withColumn("deleted", F.col("change_type") == "delete")
+        return _merge_gathered(gathered(state.unionByName(new.drop("change_type"), allowMissingColumns=True)))
     s = state.alias("s")
     c = changes.alias("c")
     joined = s.join(c, F.col("s.engagement_id") == F.col("c.engagement_id"), "full_outer")

@@ -59,6 +59,10 @@ class BucketedTable:
         n = self._records()[1]
         return [r[0] for r in keys.select(self._bucket(n)).distinct().collect()]
 
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """`rows` with their bucket in `_bucket`, those of a bucket in one task."""
+        return rows.withColumn("_bucket", self._bucket(self._records()[1])).repartition("_bucket")
+
     def read(self, buckets: list[int] | None = None) -> DataFrame:
         """The stored rows, or those of some buckets."""
         last, _, paths = self._records()
@@ -66,14 +70,17 @@ class BucketedTable:
         return self.spark.read.parquet(last["path"], *wanted)
 
     def replace(self, rows: DataFrame, buckets: list[int] | None = None, batch_id: str | None = None, detail: str | None = None) -> None:
-        """Store `rows` in place of what these buckets hold, or of the whole table."""
+        """Store `rows` in place of what these buckets hold, or of the whole table.
+        Rows that were `gathered` and still have their `_bucket` aren't moved again."""
         n = self._records()[1]
         if not n:
             rows = checkpointed(rows, "new-table")  # counted and then written, but computed once
             n = max(LEAST_BUCKETS, -(-rows.count() // BUCKET_ROWS))
         run = f"{self.root.rstrip('/')}/{self.item}/run={commits.new_run_id()}"
-        rows.limit(0).write.parquet(f"{run}/columns")  # so that a table without rows can be read
-        rows.withColumn("_bucket", self._bucket(n)).repartition("_bucket").write.partitionBy("_bucket").parquet(f"{run}/rows")
+        rows.drop("_bucket").limit(0).write.parquet(f"{run}/columns")  # so that a table without rows can be read
+        if "_bucket" not in rows.columns:
+            rows = rows.withColumn("_bucket", self._bucket(n)).repartition("_bucket")
+        rows.write.partitionBy("_bucket").parquet(f"{run}/rows")
         records = [(self.item, batch_id, f"{run}/columns", detail)]
         for bucket in range(n) if buckets is None else buckets:
             path = f"{run}/rows/_bucket={bucket}"

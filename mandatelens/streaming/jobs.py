@@ -132,7 +132,7 @@ def start_engagement_state(
         if not table.has_batch(name):  # else a replay of a published batch
             latest = checkpointed(changes.latest_changes(exports.type_updates(batch)), "latest-changes")
             touched = table.touched(latest)
-            table.replace(changes.merge_changes(table.read(touched), latest), touched, batch_id=name)
+            table.replace(changes.merge_changes(table.read(touched), latest, table.gathered), touched, batch_id=name)
 
     return (
         change_records.writeStream.foreachBatch(merge)

@@ -7,6 +7,7 @@ from mandatelens.operators import changes
 from mandatelens.plans import changes as jobs
 from mandatelens.sources import commits, exports
 from mandatelens.sources.buckets import BucketedTable
+from mandatelens.streaming import jobs as streams
 
 T = dt.datetime
 
@@ -171,3 +172,34 @@ def test_a_new_table_is_computed_once(spark, tmp_path):
     table = BucketedTable(spark, str(tmp_path), "ids")
     table.replace(rows)
     assert table.read().distinct().count() == 300 and computed.value == 300
+
+
+def test_changes_merged_in_stored_buckets(spark, tmp_path):
+    table = BucketedTable(spark, str(tmp_path), "state")
+    early, late = ([r for r in FEED if (r[7] in (2, 5, 7)) == first] for first in (True, False))
+    bare = [("F", None, None, None, None, "upsert", T(2024, 5, 1), 8), ("D", "Open", None, "7", "P4", "upsert", T(2024, 5, 4), 5)]
+    table.replace(changes.merge_changes(changes.initial_state(changes.base_rows(_eng(spark))), changes.latest_changes(_upd(spark, early))))
+    state, latest = table.read(), changes.latest_changes(_upd(spark, late + bare))  # late, repeated, deleted and empty ones
+    merged = changes.merge_changes(state, latest, table.gathered)
+    rows = lambda df: sorted(map(tuple, df.collect()), key=repr)
+    expected = rows(changes.merge_changes(state, latest))
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(_bucket") == 1
+    assert rows(merged.drop("_bucket")) == expected
+    table.replace(merged)
+    assert rows(table.read().select(*state.columns)) == expected
+
+
+def test_streamed_state_moves_once_a_batch(spark, tmp_path, monkeypatch):
+    plans, replace = [], BucketedTable.replace
+
+    def watched(table, rows, buckets=None, batch_id=None, detail=None):
+        plans.append((batch_id, rows._jdf.queryExecution().executedPlan().toString()))
+        replace(table, rows, buckets, batch_id, detail)
+
+    monkeypatch.setattr(BucketedTable, "replace", watched)
+    schema = "engagement_id string, status string, close_date string, fee_kEUR string, lead_partner string, change_type string, extracted_at timestamp, row_seq bigint"
+    spark.createDataFrame(FEED, schema).coalesce(1).write.parquet(f"{tmp_path}/in/night=1")
+    arrivals = streams.read_arrivals(spark, f"{tmp_path}/in", spark.createDataFrame([], schema))
+    streams.run_to_end(streams.start_engagement_state(arrivals, _eng(spark), f"{tmp_path}/out", f"{tmp_path}/chk"))
+    (batch,) = (plan for name, plan in plans if name != "base")
+    assert batch.count("Exchange ") == 1 and "Join" not in batch
